@@ -35,15 +35,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     It is read from ``spark.checkpoint.dir`` (the cluster's shared storage).
     The SparkContext's checkpoint directory is used when only that is set.
-    There is deliberately no fallback to a machine-local folder: on a cluster
-    every executor must see the same path.
+    Without either, a folder under the SQL warehouse is used. There is never a
+    fallback to a machine-local temporary folder: on a cluster every executor
+    must see the same path.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at shared storage")
+        # The warehouse folder is the cluster's configured shared location
+        # for tables, so it is the next-best shared place.
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_streamlens"
     return root.rstrip("/")
 
 
