@@ -11,6 +11,7 @@ past the lateness go to a side output.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -300,3 +301,94 @@ def first_messages_per_user(spark: SparkSession, folder: str) -> DataFrame:
     w = Window.partitionBy("username").orderBy("ingest_ts", "msg_id")
     return (a.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= 3)
             .select("username", "rank", "msg_id", "type", "area"))
+
+
+def audit_dedup(spark: SparkSession, folder: str, horizon_micros: int = 600 * SECOND) -> DataFrame:
+    """Reader-side removal of re-sent copies: the first copy of each value
+    within ten minutes of arrival is kept (see ``operators.dedup``)."""
+    from streamlens.operators.dedup import drop_resent
+    return drop_resent(read_table(spark, folder, "audit_log"), horizon_micros=horizon_micros)
+
+
+def partition_hash(spark: SparkSession, folder: str, partitions: int | None = None) -> DataFrame:
+    """Audit messages hash-partitioned by moderator, rows unchanged.
+
+    The moderator is read from the message (NULL when absent, which forms its
+    own partition key); all rows of one moderator land in one partition.
+    """
+    raw = read_table(spark, folder, "audit_log")
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    user = J.as_string(J.object_fields(F.col("value"), ("username",))["username"])
+    return (raw.withColumn("_user", user).repartition(n, "_user")
+            .select("msg_id", "ingest_ts", "value"))
+
+
+#: Time attributes a job can window on.
+TIME_ATTRIBUTES = ("event", "ingestion", "processing")
+
+
+def with_time_attribute(accepted: DataFrame, kind: str) -> DataFrame:
+    """Add ``time``: the event time parsed from the message, the broker's
+    arrival time, or the time the query runs (processing time)."""
+    if kind == "event":
+        return accepted.withColumn("time", F.col("event_ts"))
+    if kind == "ingestion":
+        return accepted.withColumn("time", F.col("ingest_ts"))
+    if kind == "processing":
+        return accepted.withColumn("time", F.current_timestamp())
+    raise ValueError(f"unknown time attribute {kind!r}; use one of {TIME_ATTRIBUTES}")
+
+
+def time_attribute(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted actions per one-minute window under each time attribute."""
+    a = read_accepted(spark, folder)
+    out = None
+    for kind in TIME_ATTRIBUTES:
+        w = F.window("time", "1 minute")
+        counts = (with_time_attribute(a, kind).groupBy(w.alias("w"))
+                  .agg(F.count(F.lit(1)).alias("count"))
+                  .select(F.lit(kind).alias("attribute"), F.col("w.start").alias("window_start"),
+                          F.col("w.end").alias("window_end"), "count"))
+        out = counts if out is None else out.unionByName(counts)
+    return out
+
+
+def median_delay_seconds():
+    """A caller-supplied grouped aggregate: median arrival delay in seconds."""
+    return F.pandas_udf(_median, "double")
+
+
+def _median(delay: pd.Series) -> float:
+    return float(delay.median())
+
+
+def apply_to_groups(df: DataFrame, keys, aggregates) -> DataFrame:
+    """Run caller-supplied grouped aggregates (pandas UDFs or built-ins)."""
+    return df.groupBy(*keys).agg(*aggregates)
+
+
+def udf_aggregate(spark: SparkSession, folder: str) -> DataFrame:
+    """Caller logic per area and hourly event-time window: a pandas grouped
+    aggregate (median delay) next to built-in counts. Each group is bounded
+    by one hour of one area."""
+    a = read_accepted(spark, folder).withColumn(
+        "_delay", (F.unix_micros("ingest_ts") - F.unix_micros("event_ts")) / F.lit(1e6))
+    w = F.window("event_ts", "1 hour")
+    out = apply_to_groups(a, ["area", w.alias("w")],
+                          [F.count(F.lit(1)).alias("count"),
+                           median_delay_seconds()(F.col("_delay")).alias("median_delay_s")])
+    return out.select("area", F.col("w.start").alias("window_start"),
+                      F.col("w.end").alias("window_end"), "count", "median_delay_s")
+
+
+def preview(df: DataFrame, rows: int = 20, schema: bool = True) -> DataFrame:
+    """Print the schema and the first ``rows`` rows of ``df``; returns ``df``."""
+    if schema:
+        df.printSchema()
+    df.show(rows, truncate=False)
+    return df
+
+
+def preview_parsed(spark: SparkSession, folder: str) -> DataFrame:
+    """Parsed audit messages, previewed on the console."""
+    return preview(read_accepted(spark, folder))

@@ -115,3 +115,48 @@ def text_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
 def word_count_to_csv(counts: DataFrame, path: str) -> None:
     """Write ``word,count`` rows as comma-separated text."""
     counts.write.mode("errorifexists").option("quote", '"').option("escape", '"').csv(path)
+
+
+def map_partitions(lines: DataFrame, setup, per_batch, schema: str) -> DataFrame:
+    """Run ``per_batch(state, pandas_batch)`` over every partition, with
+    ``state = setup()`` created once per partition (Arrow batches in, pandas
+    frames out)."""
+    def run(batches):
+        state = setup()
+        for pdf in batches:
+            yield per_batch(state, pdf)
+    return lines.mapInPandas(run, schema)
+
+
+def _compile_tokenizer():
+    import re
+    return re.compile(r"[\t\n\x0b\x0c\r ]+")
+
+
+def _count_tokens(pattern, pdf):
+    import pandas as pd
+    counts = pdf["line"].map(lambda s: len([t for t in pattern.split(s) if t]))
+    return pd.DataFrame({"line_id": pdf["line_id"], "file_name": pdf["file_name"],
+                         "words": counts.astype("int64")})
+
+
+def corpus_map_partitions(spark: SparkSession, folder: str) -> DataFrame:
+    """Words per line computed partition by partition; the tokenizer is
+    compiled once per partition, not per row."""
+    lines = read_lines(spark, folder).select("line_id", "file_name", "line")
+    return map_partitions(lines, _compile_tokenizer, _count_tokens,
+                          "line_id long, file_name string, words long")
+
+
+def literal_table(spark: SparkSession, rows, schema: str) -> DataFrame:
+    """A small table from caller-supplied literal rows."""
+    return spark.createDataFrame(rows, schema)
+
+
+def lines_per_file(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """Line and character counts for the files named in ``files``."""
+    stats = lines.groupBy("file_name").agg(F.count(F.lit(1)).alias("lines"),
+                                           F.sum(F.char_length("line")).alias("chars"))
+    return files.join(stats, "file_name", "left").select(
+        "file_name", F.coalesce("lines", F.lit(0)).alias("lines"),
+        F.coalesce("chars", F.lit(0)).alias("chars"))

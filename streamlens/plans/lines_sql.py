@@ -153,3 +153,19 @@ SELECT sensor_id, recent, largest, hourly FROM recent JOIN hourly USING (sensor_
 
 SENSOR_QUEUE_MESSAGES_SQL = SENSORS_CTE + """
 SELECT 'sensor_readings' AS queue, line AS body FROM parsed WHERE reason IS NULL"""
+
+RAW_LINE_UNION_SQL = """
+SELECT 'payment' AS source, line_id, ingest_ts, line FROM payment_lines
+UNION ALL SELECT 'sensor', line_id, ingest_ts, line FROM sensor_lines"""
+
+ACCOUNTS_CTE = r"""
+WITH split AS (SELECT line_id, ingest_ts, string_split(line, ' ') AS f FROM account_lines),
+accounts AS (
+  SELECT line_id, ingest_ts, TRY_CAST(f[1] AS INTEGER) AS id, f[2] AS username, f[3] AS password,
+         TRY_CAST(f[4] AS INTEGER) AS age
+  FROM split
+  WHERE len(f) = 4 AND regexp_full_match(f[1], '[0-9]+') AND TRY_CAST(f[1] AS INTEGER) IS NOT NULL
+    AND regexp_full_match(f[4], '-?[0-9]+') AND TRY_CAST(f[4] AS INTEGER) IS NOT NULL
+)"""
+
+JDBC_ROUNDTRIP_SQL = ACCOUNTS_CTE + "\nSELECT id, username, age FROM accounts WHERE age >= 18"

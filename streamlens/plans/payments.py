@@ -94,3 +94,12 @@ def sort_partitions(spark: SparkSession, folder: str) -> DataFrame:
     """Accepted payments sorted inside each partition by id, then money desc."""
     return (read_payments(spark, folder).select("line_id", "id", "money")
             .sortWithinPartitions(F.col("id").asc(), F.col("money").desc()))
+
+
+def raw_line_union(spark: SparkSession, folder: str) -> DataFrame:
+    """Payment and sensor lines in one table, tagged with their origin."""
+    pay = read_table(spark, folder, "payment_lines").select(
+        F.lit("payment").alias("source"), "line_id", "ingest_ts", "line")
+    sen = read_table(spark, folder, "sensor_lines").select(
+        F.lit("sensor").alias("source"), "line_id", "ingest_ts", "line")
+    return pay.unionByName(sen)
