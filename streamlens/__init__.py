@@ -16,3 +16,18 @@ The library is a set of plain functions from DataFrames to DataFrames:
 """
 
 __version__ = "0.1.0"
+
+
+def _pickle_by_value() -> None:
+    """Serialize this package's functions by value in Spark tasks, so Python
+    workers need no installed copy of the library."""
+    import sys
+
+    try:
+        from pyspark import cloudpickle
+    except ImportError:
+        return
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_pickle_by_value()

@@ -32,18 +32,25 @@ ON_TIME, LATE, DROPPED = "on_time", "late", "dropped"
 def with_watermark_status(df: DataFrame, *, event: str, order: Sequence[str],
                           window_micros: int, disorder_micros: int,
                           lateness_micros: int,
-                          chunk_micros: int = MINUTE_MICROS) -> DataFrame:
+                          chunk_micros: int = MINUTE_MICROS,
+                          carried_max_micros: int | None = None) -> DataFrame:
     """Add ``watermark``, ``window_start``, ``window_end`` and ``status``.
 
     ``event`` is the event-time column (timestamp) and ``order`` the arrival
     columns, the first a timestamp. All rows of ``df`` take part in the
     watermark, so filter to the rows the job accepts first.
+    ``carried_max_micros`` is the largest event time (epoch micros) of rows
+    seen before ``df`` - the high-water mark a streaming job carries from one
+    micro-batch to the next.
     """
     scanned = arrival_scan(
         df.withColumn("_ev_us", F.unix_micros(F.col(event))),
         order=order, chunk_micros=chunk_micros,
         prior_max={"_prior_us": "_ev_us"})
-    wm_us = F.col("_prior_us") - F.lit(disorder_micros)
+    prior = F.col("_prior_us")
+    if carried_max_micros is not None:
+        prior = F.greatest(prior, F.lit(carried_max_micros))
+    wm_us = prior - F.lit(disorder_micros)
     start_us = F.col("_ev_us") - F.pmod(F.col("_ev_us"), F.lit(window_micros))
     last_us = start_us + F.lit(window_micros - MILLI)
     status = (F.when(wm_us.isNull() | (wm_us < last_us), F.lit(ON_TIME))

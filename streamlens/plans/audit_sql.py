@@ -190,3 +190,15 @@ SELECT username, CAST(rank AS INTEGER) AS rank, msg_id, type, area FROM (
   SELECT username, msg_id, type, area,
          row_number() OVER (PARTITION BY username ORDER BY ingest_ts, msg_id) AS rank
   FROM accepted WHERE username IS NOT NULL) WHERE rank <= 3"""
+
+RESUMABLE_AUDIT_COUNTS_SQL = AUDIT_MESSAGES_CTE + """
+SELECT type, area, count(*) AS count FROM accepted GROUP BY type, area"""
+
+AUDIT_COUNTRY_CONNECT_SQL = AUDIT_MESSAGES_CTE + """,
+lv AS (SELECT msg_id, ingest_ts, CASE WHEN json_valid(value) THEN value END AS j FROM country_logs),
+lobj AS (SELECT msg_id, ingest_ts, j FROM lv WHERE json_type(j) = 'OBJECT')
+SELECT 'audit' AS source, msg_id, ingest_ts, type AS label FROM accepted
+UNION ALL
+SELECT 'log', msg_id, ingest_ts,
+       CASE WHEN json_type(j, '$.countryCode') = 'VARCHAR' THEN json_extract_string(j, '$.countryCode') END
+FROM lobj"""

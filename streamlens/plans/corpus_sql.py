@@ -48,3 +48,10 @@ SELECT line_id, line FROM corpus_lines ORDER BY line_id LIMIT 100"""
 
 TEXT_ROUNDTRIP_SQL = r"""
 SELECT line FROM corpus_lines WHERE NOT regexp_matches(line, '[\n\r]')"""
+
+WINDOWED_WORD_COUNT_SQL = f"""
+WITH words AS (SELECT ingest_ts, unnest({WS_TOKENS}) AS word FROM corpus_lines),
+starts AS (SELECT word, date_trunc('second', ingest_ts) - to_seconds(k) AS window_start
+           FROM words, range(5) AS r(k))
+SELECT window_start, window_start + INTERVAL 5 SECOND AS window_end, word, count(*) AS count
+FROM starts GROUP BY window_start, word"""

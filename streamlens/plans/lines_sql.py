@@ -169,3 +169,15 @@ accounts AS (
 )"""
 
 JDBC_ROUNDTRIP_SQL = ACCOUNTS_CTE + "\nSELECT id, username, age FROM accounts WHERE age >= 18"
+
+SPEND_BY_WINDOW_SQL = PAYMENTS_CTE + """
+SELECT id, time_bucket(INTERVAL 10 SECOND, ingest_ts) AS window_start,
+       time_bucket(INTERVAL 10 SECOND, ingest_ts) + INTERVAL 10 SECOND AS window_end,
+       sum(money)::BIGINT AS total, count(*) AS payments
+FROM payments GROUP BY 1, 2, 3"""
+
+LINE_STREAM_REPLAY_SQL = "SELECT line_id, line FROM sensor_lines"
+
+COUNTER_SOURCE_SQL = """
+SELECT CAST(i.instance AS INTEGER) AS instance, v.value
+FROM range(2) AS i(instance), range(1, (SELECT count(*) FROM sensor_lines) + 1) AS v(value)"""
