@@ -8,6 +8,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from streamlens.operators.barrier import evaluate_once
+
 #: A check: (reason, function from the fields array to a Column that is True
 #: when the line passes).
 Check = tuple[str, Callable[[Column], Column]]
@@ -32,8 +34,8 @@ def parse_delimited(df: DataFrame, *, line: str = "line", separator: str = ",",
         reason = reason.when(~F.coalesce(passes(f), F.lit(False)), F.lit(name))
     staged = staged.select(*keep, "_fields", reason.alias("reason"))
     ok = F.col("reason").isNull()
-    return staged.select(*keep, *[F.when(ok, make(f)).alias(name) for name, make in outputs.items()],
-                         "reason")
+    return evaluate_once(staged.select(
+        *keep, *[F.when(ok, make(f)).alias(name) for name, make in outputs.items()], "reason"))
 
 
 def _literal_regex(separator: str) -> str:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from streamlens.functions import jsonfields as J
 from streamlens.functions.times import (SECOND_PATTERN, floor_micros, format_utc,
                                         parse_utc_seconds, utc_date)
+from streamlens.operators.barrier import evaluate_once
 from streamlens.operators.lateness import (DROPPED, LATE, ON_TIME, SECOND,
                                            with_watermark_status)
 from streamlens.operators.sequence import HOUR_MICROS, MINUTE_MICROS
@@ -57,10 +58,10 @@ def parse_messages(raw: DataFrame) -> DataFrame:
               .when(F.col("event_ts").isNull() | (F.unix_micros("event_ts") <= 0), F.lit("bad_dt"))
               .when(F.col("type").isNull(), F.lit("null_type"))
               .when(F.col("area").isNull(), F.lit("null_area")))
-    return parsed.select(
+    return evaluate_once(parsed.select(
         "msg_id", "ingest_ts", "value", "event_ts",
         F.unix_millis("event_ts").alias("event_ms"),
-        "type", "area", "username", reason.alias("reason"))
+        "type", "area", "username", reason.alias("reason")))
 
 
 def accepted_messages(raw: DataFrame) -> DataFrame:

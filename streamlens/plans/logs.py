@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from streamlens.functions import jsonfields as J
 from streamlens.functions.text import comma_items
 from streamlens.functions.times import parse_utc_seconds, utc_date
+from streamlens.operators.barrier import evaluate_once
 from streamlens.operators.joins import broadcast_if_small
 from streamlens.tables import read_table
 
@@ -57,12 +58,12 @@ def parse_logs(raw: DataFrame) -> DataFrame:
     data (the elements when data is a JSON array)."""
     f = J.object_fields(F.col("value"), ("dt", "countryCode", "data"))
     staged = raw.select("msg_id", "ingest_ts", "value", f.alias("_f"))
-    return staged.select(
+    return evaluate_once(staged.select(
         "msg_id", "ingest_ts",
         J.is_json_object(F.col("value")).alias("is_obj"),
         J.as_string(F.col("_f.countryCode")).alias("country"),
         J.as_string(F.col("_f.dt")).alias("dt"),
-        J.as_array(F.col("_f.data")).alias("data"))
+        J.as_array(F.col("_f.data")).alias("data")))
 
 
 def clean_elements(messages: DataFrame) -> DataFrame:

@@ -102,3 +102,21 @@ def test_rebalance_and_sort_keep_rows(spark, sf001):
     for part in parts:
         keys = [(r.id, -r.money) for r in part]
         assert keys == sorted(keys)
+
+
+def test_fold_property_random_sequences(spark):
+    import datetime as dt
+    import random
+    from streamlens.operators.folds import even_odd_fold
+    rng = random.Random(7)
+    base = dt.datetime(2024, 3, 1)
+    rows, want = [], {}
+    for k in range(6):
+        vals = [rng.choice([-3, -2, 0, 1, 2, 3, 5, 2**40 + 1, -(2**33)]) for _ in range(rng.randint(1, 60))]
+        want[k] = _brute_fold(vals)
+        rows += [(k, base + dt.timedelta(seconds=i), i, v) for i, v in enumerate(vals)]
+    df = spark.createDataFrame(rows, "k int, ts timestamp, seq long, v long")
+    for parts in (1, 3, 17):
+        got = {r.k: r.folded for r in even_odd_fold(df, keys=["k"], order=["ts", "seq"], value="v",
+                                                     partitions=parts).collect()}
+        assert got == want
