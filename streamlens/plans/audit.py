@@ -196,16 +196,17 @@ def audit_hourly_area_type(spark: SparkSession, folder: str) -> DataFrame:
 def audit_daily_grid(spark: SparkSession, folder: str) -> DataFrame:
     """Zero-filled daily counts over every (day, type, area) combination.
 
-    The grid is the cross product of three distinct-value lists (days, types,
-    areas), each reduced by aggregation before the product; the counts join
-    onto it by key.
+    The grid is generated by exploding three distinct-value lists (days,
+    types, areas; small sets gathered by one aggregation) rather than joining
+    rows with rows; the counts then join onto it by key.
     """
     a = read_accepted(spark, folder).select(utc_date(F.col("event_ts")).alias("day"), "type", "area")
     counts = a.groupBy("day", "type", "area").agg(F.count(F.lit(1)).alias("count"))
-    days = counts.select("day").distinct()
-    types = counts.select("type").distinct()
-    areas = counts.select("area").distinct()
-    grid = days.crossJoin(types).crossJoin(areas)
+    dims = counts.agg(F.collect_set("day").alias("days"), F.collect_set("type").alias("types"),
+                      F.collect_set("area").alias("areas"))
+    grid = (dims.select(F.explode("days").alias("day"), "types", "areas")
+            .select("day", F.explode("types").alias("type"), "areas")
+            .select("day", "type", F.explode("areas").alias("area")))
     return (grid.join(counts, ["day", "type", "area"], "left")
             .select("day", "type", "area", F.coalesce("count", F.lit(0)).alias("count")))
 
