@@ -191,3 +191,17 @@ def all_topic_messages(spark: SparkSession, folder: str) -> DataFrame:
     logs = read_table(spark, folder, "country_logs").select(
         F.lit("log").alias("topic"), "msg_id", "ingest_ts", "value")
     return audit.unionByName(logs)
+
+
+def log_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Detection-log messages that yield no records, with the reason:
+    ``null_value``, ``bad_json`` (not a JSON object) or ``no_data`` (an object
+    whose ``data`` is missing or not an array)."""
+    raw = read_table(spark, folder, "country_logs")
+    m = parse_logs(raw)
+    reason = (F.when(F.col("value").isNull(), F.lit("null_value"))
+              .when(~F.col("is_obj"), F.lit("bad_json"))
+              .when(F.col("data").isNull(), F.lit("no_data")))
+    return (raw.select("msg_id", "value").join(m.select("msg_id", "is_obj", "data"), "msg_id")
+            .select("msg_id", reason.alias("reason"), "value")
+            .filter(F.col("reason").isNotNull()))

@@ -146,3 +146,14 @@ SELECT line_id, make_timestamp(us) AS event_ts, is_marker,
        make_timestamp(max(CASE WHEN is_marker THEN us END)
                       OVER (ORDER BY ingest_ts, line_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)) AS watermark
 FROM marked"""
+
+LOG_QUARANTINE_SQL = r"""
+WITH v AS (SELECT msg_id, value, CASE WHEN json_valid(value) THEN value END AS j FROM country_logs),
+o AS (SELECT msg_id, value, j, coalesce(json_type(j) = 'OBJECT', false) AS is_obj FROM v)
+SELECT msg_id,
+       CASE WHEN value IS NULL THEN 'null_value' WHEN NOT is_obj THEN 'bad_json'
+            WHEN json_type(CASE WHEN is_obj THEN j END, '$.data') IS DISTINCT FROM 'ARRAY' THEN 'no_data' END AS reason,
+       value
+FROM o
+WHERE value IS NULL OR NOT is_obj
+   OR json_type(CASE WHEN is_obj THEN j END, '$.data') IS DISTINCT FROM 'ARRAY'"""

@@ -5,7 +5,8 @@ from tests.oracle import assert_same
 
 LOG_JOBS = [("log_clean", ()), ("cleaned_log_records", ("value",)), ("log_score_product", ()),
             ("country_log_scores", ()), ("area_code_mapping", ()), ("area_mapping_changes", ()),
-            ("country_area_current", ()), ("all_topic_messages", ())]
+            ("country_area_current", ()), ("all_topic_messages", ()),
+            ("log_quarantine", ())]
 ARCHIVE_JOBS = [("topic_archive", ()), ("archive_counters", ()), ("archive_day_counts", ()),
                 ("archive_documents", ("source",)), ("archive_wide_column", ()),
                 ("archive_punctuated_watermark", ())]
