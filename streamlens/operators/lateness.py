@@ -33,7 +33,8 @@ def with_watermark_status(df: DataFrame, *, event: str, order: Sequence[str],
                           window_micros: int, disorder_micros: int,
                           lateness_micros: int,
                           chunk_micros: int = MINUTE_MICROS,
-                          carried_max_micros: int | None = None) -> DataFrame:
+                          carried_max_micros: int | None = None,
+                          materialize: bool = True) -> DataFrame:
     """Add ``watermark``, ``window_start``, ``window_end`` and ``status``.
 
     ``event`` is the event-time column (timestamp) and ``order`` the arrival
@@ -41,12 +42,13 @@ def with_watermark_status(df: DataFrame, *, event: str, order: Sequence[str],
     watermark, so filter to the rows the job accepts first.
     ``carried_max_micros`` is the largest event time (epoch micros) of rows
     seen before ``df`` - the high-water mark a streaming job carries from one
-    micro-batch to the next.
+    micro-batch to the next. ``materialize`` checkpoints the input once
+    (see :func:`~streamlens.operators.sequence.arrival_scan`).
     """
     scanned = arrival_scan(
         df.withColumn("_ev_us", F.unix_micros(F.col(event))),
         order=order, chunk_micros=chunk_micros,
-        prior_max={"_prior_us": "_ev_us"})
+        prior_max={"_prior_us": "_ev_us"}, materialize=materialize)
     prior = F.col("_prior_us")
     if carried_max_micros is not None:
         prior = F.greatest(prior, F.lit(carried_max_micros))

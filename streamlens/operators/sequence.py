@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamlens.functions.times import bucket_index
+from streamlens.session import ensure_checkpoint_dir
 
 HOUR_MICROS = 3_600_000_000
 MINUTE_MICROS = 60_000_000
@@ -41,7 +42,8 @@ def arrival_scan(df: DataFrame, *, keys: Sequence[str] = (),
                  order: Sequence[str], chunk_micros: int = HOUR_MICROS,
                  ordinal: str | None = None,
                  running_sums: dict[str, str] | None = None,
-                 prior_max: dict[str, str] | None = None) -> DataFrame:
+                 prior_max: dict[str, str] | None = None,
+                 materialize: bool = False) -> DataFrame:
     """Add arrival-order scans to ``df``.
 
     ``order`` lists the arrival columns; they must order each key's rows
@@ -54,15 +56,29 @@ def arrival_scan(df: DataFrame, *, keys: Sequence[str] = (),
       *earlier* rows (NULL for the first row).
 
     Keys may be NULL; a NULL key is a group of its own.
+
+    The rows are read twice (local scans and chunk totals). With
+    ``materialize`` the partitioned rows are checkpointed once to the shared
+    checkpoint folder - use it when producing ``df`` is expensive (parsed
+    JSON); the checkpoint keeps the partitioning, so neither pass shuffles
+    again.
     """
     running_sums = running_sums or {}
     prior_max = prior_max or {}
-    key_col = F.struct(*[F.col(k) for k in keys]) if keys else F.lit(0)
-    staged = (df.withColumn(_KEY, key_col)
-              .withColumn(_CHUNK, bucket_index(F.col(order[0]), chunk_micros))
-              .repartition(_KEY, _CHUNK))
-
-    local_w = Window.partitionBy(_KEY, _CHUNK).orderBy(*[F.col(c) for c in order])
+    staged = df.withColumn(_CHUNK, bucket_index(F.col(order[0]), chunk_micros))
+    if keys:
+        staged = staged.withColumn(_KEY, F.struct(*[F.col(k) for k in keys]))
+    part = [_KEY, _CHUNK] if keys else [_CHUNK]
+    if materialize:
+        # An explicit partition count keeps the hash partitioning known
+        # through the checkpoint, so both passes read it without a shuffle.
+        ensure_checkpoint_dir(df.sparkSession)
+        n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        staged = staged.repartition(n, *part).checkpoint(eager=True)
+    else:
+        staged = staged.repartition(*part)
+
+    local_w = Window.partitionBy(*part).orderBy(*[F.col(c) for c in order])
     upto = local_w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = local_w.rowsBetween(Window.unboundedPreceding, -1)
     local_cols: list[Column] = []
@@ -77,11 +93,13 @@ def arrival_scan(df: DataFrame, *, keys: Sequence[str] = (),
     totals_aggs = [F.count(F.lit(1)).alias("_t_n")]
     totals_aggs += [F.sum(src).alias(f"_t_{out}") for out, src in running_sums.items()]
     totals_aggs += [F.max(src).alias(f"_t_{out}") for out, src in prior_max.items()]
-    totals = staged.groupBy(_KEY, _CHUNK).agg(*totals_aggs)
+    totals = staged.groupBy(*part).agg(*totals_aggs)
 
-    carry_w = (Window.partitionBy(_KEY).orderBy(_CHUNK)
-               .rowsBetween(Window.unboundedPreceding, -1))
-    carry_cols = [F.col(_KEY), F.col(_CHUNK)]
+    # Without keys the carry is one ordered scan over the chunk totals (one
+    # row per chunk, bounded by the time span), so no partitioning is needed.
+    carry_w = (Window.partitionBy(_KEY) if keys else Window.partitionBy()).orderBy(_CHUNK) \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    carry_cols = [F.col(c) for c in part]
     if ordinal:
         carry_cols.append(F.coalesce(F.sum("_t_n").over(carry_w), F.lit(0)).alias(f"_c_{ordinal}"))
     for out in running_sums:
@@ -90,7 +108,7 @@ def arrival_scan(df: DataFrame, *, keys: Sequence[str] = (),
         carry_cols.append(F.max(f"_t_{out}").over(carry_w).alias(f"_c_{out}"))
     carry = totals.select(*carry_cols)
 
-    joined = local.join(carry, [_KEY, _CHUNK], "inner")
+    joined = local.join(carry, part, "inner")
     finals: list[Column] = []
     if ordinal:
         finals.append((F.col(f"_l_{ordinal}") + F.col(f"_c_{ordinal}")).alias(ordinal))
