@@ -89,3 +89,23 @@ def test_windowed_word_count_in_several_batches(spark, sf001, files):
     got = read_upserted(spark, out, ["window_start", "word"]).select(
         "window_start", "window_end", "word", "count")
     assert_same(got, corpus_sql.WINDOWED_WORD_COUNT_SQL, sf001)
+
+
+def test_keyed_pair_sums_stream_equals_batch(spark, sf001):
+    from streamlens.plans import sensors
+    from streamlens.plans.sensors import parse_sensors
+    from streamlens.streaming.io import read_appended, run_available
+    from streamlens.streaming.keyed import count_blocks_stream
+    raw = spark.read.parquet(f"{sf001}/sensor_lines.parquet")
+    drops, out, ckpt = (scratch_path(spark, n) for n in ("pair-drops", "pair-out", "pair-ckpt"))
+    parts = _slices(raw, "ingest_ts", 4)
+    for run_parts in (parts[:2], parts[2:]):
+        for p in run_parts:
+            p.write.mode("append").parquet(drops)
+        readings = parse_sensors(folder_stream(spark, drops, raw.schema, max_files_per_trigger=1))
+        readings = readings.filter(F.col("reason").isNull())
+        stream = count_blocks_stream(readings, key="sensor_id", order=["ingest_ts", "line_id"],
+                                     value="car_count", size=2)
+        run_available(stream, out, ckpt)
+    got = read_appended(spark, out).withColumnRenamed("block", "pair")
+    _same(sensors.sensor_pair_sums(spark, sf001), got.select("sensor_id", "pair", "total"))
