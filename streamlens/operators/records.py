@@ -35,7 +35,8 @@ def parse_delimited(df: DataFrame, *, line: str = "line", separator: str = ",",
     staged = staged.select(*keep, "_fields", reason.alias("reason"))
     ok = F.col("reason").isNull()
     return evaluate_once(staged.select(
-        *keep, *[F.when(ok, make(f)).alias(name) for name, make in outputs.items()], "reason"))
+        *keep, *[F.when(ok, make(f)).alias(name) for name, make in outputs.items()], "reason"),
+        passthrough=tuple(keep))
 
 
 def _literal_regex(separator: str) -> str:

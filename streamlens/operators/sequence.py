@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamlens.functions.times import bucket_index
-from streamlens.session import ensure_checkpoint_dir
+from streamlens.operators.barrier import materialize as materialize_table
 
 HOUR_MICROS = 3_600_000_000
 MINUTE_MICROS = 60_000_000
@@ -58,10 +58,9 @@ def arrival_scan(df: DataFrame, *, keys: Sequence[str] = (),
     Keys may be NULL; a NULL key is a group of its own.
 
     The rows are read twice (local scans and chunk totals). With
-    ``materialize`` the partitioned rows are checkpointed once to the shared
-    checkpoint folder - use it when producing ``df`` is expensive (parsed
-    JSON); the checkpoint keeps the partitioning, so neither pass shuffles
-    again.
+    ``materialize`` they are written once as Parquet to the shared checkpoint
+    folder and both passes read that - use it when producing ``df`` is
+    expensive (parsed JSON).
     """
     running_sums = running_sums or {}
     prior_max = prior_max or {}
@@ -70,13 +69,8 @@ def arrival_scan(df: DataFrame, *, keys: Sequence[str] = (),
         staged = staged.withColumn(_KEY, F.struct(*[F.col(k) for k in keys]))
     part = [_KEY, _CHUNK] if keys else [_CHUNK]
     if materialize:
-        # An explicit partition count keeps the hash partitioning known
-        # through the checkpoint, so both passes read it without a shuffle.
-        ensure_checkpoint_dir(df.sparkSession)
-        n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        staged = staged.repartition(n, *part).checkpoint(eager=True)
-    else:
-        staged = staged.repartition(*part)
+        staged = materialize_table(staged, "scan-input")
+    staged = staged.repartition(*part)
 
     local_w = Window.partitionBy(*part).orderBy(*[F.col(c) for c in order])
     upto = local_w.rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -61,7 +61,8 @@ def parse_messages(raw: DataFrame) -> DataFrame:
     return evaluate_once(parsed.select(
         "msg_id", "ingest_ts", "value", "event_ts",
         F.unix_millis("event_ts").alias("event_ms"),
-        "type", "area", "username", reason.alias("reason")))
+        "type", "area", "username", reason.alias("reason")),
+        passthrough=("msg_id", "ingest_ts", "value"))
 
 
 def accepted_messages(raw: DataFrame) -> DataFrame:
@@ -283,14 +284,18 @@ def moderator_daily_activity(spark: SparkSession, folder: str) -> DataFrame:
                  F.min("f").alias("first_ts"), F.max("l").alias("last_ts")))
 
 
-def moderator_sessions(spark: SparkSession, folder: str) -> DataFrame:
-    """Sessions per moderator with a five-minute inactivity gap."""
+def moderator_sessions(spark: SparkSession, folder: str, gap_seconds: int = 300) -> DataFrame:
+    """Sessions per moderator with a five-minute inactivity gap.
+
+    Built per (moderator, hour) and merged across hour boundaries (see
+    ``operators.sessions``), so the moderator holding a large share of the
+    rows is not processed by a single task.
+    """
+    from streamlens.operators.sessions import sessions
     a = read_accepted(spark, folder).filter(F.col("username").isNotNull())
-    sessions = a.groupBy("username", F.session_window("event_ts", "5 minutes").alias("s"))
-    return (sessions.agg(F.count(F.lit(1)).alias("actions"),
-                         F.count_distinct("type").alias("types"))
-            .select("username", F.col("s.start").alias("session_start"),
-                    F.col("s.end").alias("session_end"), "actions", "types"))
+    s = sessions(a, keys=["username"], time="event_ts", gap_seconds=gap_seconds, distinct=["type"])
+    return s.select("username", "session_start", "session_end",
+                    F.col("rows").alias("actions"), F.col("type_distinct").alias("types"))
 
 
 def first_messages_per_user(spark: SparkSession, folder: str) -> DataFrame:

@@ -63,7 +63,7 @@ def parse_logs(raw: DataFrame) -> DataFrame:
         J.is_json_object(F.col("value")).alias("is_obj"),
         J.as_string(F.col("_f.countryCode")).alias("country"),
         J.as_string(F.col("_f.dt")).alias("dt"),
-        J.as_array(F.col("_f.data")).alias("data")))
+        J.as_array(F.col("_f.data")).alias("data")), passthrough=("msg_id", "ingest_ts"))
 
 
 def clean_elements(messages: DataFrame) -> DataFrame:
