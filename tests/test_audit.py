@@ -1,7 +1,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from streamlens.plans import audit, audit_sql
 from tests.oracle import assert_same

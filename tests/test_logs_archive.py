@@ -32,7 +32,6 @@ def test_odd_rows(spark, odd, mod, name):
 
 
 def test_day_folders(spark):
-    from pyspark.sql import functions as F
     rows = [(1, '{"timestamp":1546300799}'), (2, '{"timestamp":1546300800}'), (3, '{"x":1}'),
             (4, 'not json'), (5, '{"timestamp":1709855999.999}'), (6, '{"timestamp":"1709855999"}'),
             (7, '{"timestamp":-5}'), (8, '{"timestamp":true}'), (9, ''),
@@ -43,7 +42,6 @@ def test_day_folders(spark):
     got = {r.line_id: r.dt for r in archive.dated(raw).select("line_id", "dt").collect()}
     assert got == {1: "20181231", 2: "20190101", 3: "00000000", 4: "00000000", 5: "20240307",
                    6: "00000000", 7: "00000000", 8: "00000000", 9: "00000000", 10: "00000000"}
-    assert F is not None
 
 
 def test_archive_write_reads_back_dt_as_string(spark, sf001, tmp_path):
