@@ -68,3 +68,25 @@ def read_upserted(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFr
     w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
     return (rows.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1)
             .select(*keys, *values))
+
+
+def run_batches(stream: DataFrame, path: str, checkpoint: str, batches: int, *,
+                output_mode: str = "append", fmt: str = "parquet", timeout_s: float = 600.0) -> None:
+    """Run until ``batches`` micro-batches with input have completed, then
+    stop (the rest of the input stays for the next run from the checkpoint)."""
+    import time
+
+    q = (stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
+         .foreachBatch(batch_writer(path, fmt)).trigger(processingTime="0 seconds").start())
+    deadline = time.monotonic() + timeout_s
+    try:
+        while time.monotonic() < deadline:
+            progress = q.recentProgress
+            done = len({p["batchId"] for p in progress if "addBatch" in p.get("durationMs", {})})
+            status = q.status
+            idle = progress and not status["isDataAvailable"] and not status["isTriggerActive"]
+            if done >= batches or idle:
+                break
+            q.awaitTermination(0.2)
+    finally:
+        q.stop()

@@ -125,13 +125,19 @@ def counter_source(spark: SparkSession, folder: str, instances: int = 2) -> Data
 
 
 def resumable_counts_run(spark: SparkSession, input_path: str, schema, totals: str,
-                         checkpoint: str, max_files_per_trigger: int | None = None) -> DataFrame:
+                         checkpoint: str, max_files_per_trigger: int | None = None,
+                         batches: int | None = None) -> DataFrame:
     """One incremental run: read only files not yet processed (the checkpoint
     remembers the rest and the running state), fold them into the per
-    (type, area) totals and write the updated totals; returns all totals."""
-    from streamlens.streaming.io import folder_stream
+    (type, area) totals and write the updated totals; returns all totals.
+    With ``batches`` the run stops after that many micro-batches, leaving the
+    remaining input for the next run."""
+    from streamlens.streaming.io import folder_stream, run_batches
     stream = resumable_counts_stream(folder_stream(spark, input_path, schema, max_files_per_trigger))
-    run_available(stream, totals, checkpoint, output_mode="update")
+    if batches is None:
+        run_available(stream, totals, checkpoint, output_mode="update")
+    else:
+        run_batches(stream, totals, checkpoint, batches, output_mode="update")
     return read_upserted(spark, totals, ["type", "area"]).select("type", "area", "count")
 
 
