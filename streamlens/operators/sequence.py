@@ -43,7 +43,7 @@ def arrival_scan(df: DataFrame, *, keys: Sequence[str] = (),
                  ordinal: str | None = None,
                  running_sums: dict[str, str] | None = None,
                  prior_max: dict[str, str] | None = None,
-                 materialize: bool = False) -> DataFrame:
+                 materialize: bool = False, prepare=None) -> DataFrame:
     """Add arrival-order scans to ``df``.
 
     ``order`` lists the arrival columns; they must order each key's rows
@@ -61,16 +61,29 @@ def arrival_scan(df: DataFrame, *, keys: Sequence[str] = (),
     ``materialize`` they are written once as Parquet to the shared checkpoint
     folder and both passes read that - use it when producing ``df`` is
     expensive (parsed JSON).
+
+    ``prepare`` (a function of a DataFrame) runs after the rows are
+    partitioned: raw rows are shuffled once by chunk and parsed there, in
+    parallel, and both passes read the same shuffle output. It must keep the
+    ``order`` columns and the ``_scan_chunk`` column unchanged; the output
+    columns of the scan are then those of ``prepare``'s result.
     """
     running_sums = running_sums or {}
     prior_max = prior_max or {}
-    staged = df.withColumn(_CHUNK, bucket_index(F.col(order[0]), chunk_micros))
+    # Rows without an arrival time have no place in the order; the explicit
+    # filter also keeps both passes' inputs identical (the join would infer
+    # it on one side only), so they share one exchange.
+    staged = (df.withColumn(_CHUNK, bucket_index(F.col(order[0]), chunk_micros))
+              .filter(F.col(_CHUNK).isNotNull()))
     if keys:
         staged = staged.withColumn(_KEY, F.struct(*[F.col(k) for k in keys]))
     part = [_KEY, _CHUNK] if keys else [_CHUNK]
     if materialize:
         staged = materialize_table(staged, "scan-input")
     staged = staged.repartition(*part)
+    if prepare is not None:
+        staged = prepare(staged)
+    out_cols = [c for c in staged.columns if c not in (_KEY, _CHUNK)]
 
     local_w = Window.partitionBy(*part).orderBy(*[F.col(c) for c in order])
     upto = local_w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -84,15 +97,21 @@ def arrival_scan(df: DataFrame, *, keys: Sequence[str] = (),
         local_cols.append(F.max(src).over(before).alias(f"_l_{out}"))
     local = staged.select("*", *local_cols)
 
-    totals_aggs = [F.count(F.lit(1)).alias("_t_n")]
+    # Counting the order columns keeps them, like the local pass, in the
+    # shuffle both passes read, so Spark can reuse that one exchange.
+    totals_aggs = [F.count(F.lit(1)).alias("_t_n"),
+                   F.max(F.struct(*[F.col(c) for c in order])).alias("_t_last")]
     totals_aggs += [F.sum(src).alias(f"_t_{out}") for out, src in running_sums.items()]
     totals_aggs += [F.max(src).alias(f"_t_{out}") for out, src in prior_max.items()]
     totals = staged.groupBy(*part).agg(*totals_aggs)
 
     # Without keys the carry is one ordered scan over the chunk totals (one
     # row per chunk, bounded by the time span), so no partitioning is needed.
-    carry_w = (Window.partitionBy(_KEY) if keys else Window.partitionBy()).orderBy(_CHUNK) \
-        .rowsBetween(Window.unboundedPreceding, -1)
+    # Chunks follow each other in arrival order; ordering also by each
+    # chunk's last arrival key changes nothing but keeps the order columns in
+    # both passes, so they read one shared exchange.
+    carry_w = (Window.partitionBy(_KEY) if keys else Window.partitionBy()) \
+        .orderBy(_CHUNK, "_t_last").rowsBetween(Window.unboundedPreceding, -1)
     carry_cols = [F.col(c) for c in part]
     if ordinal:
         carry_cols.append(F.coalesce(F.sum("_t_n").over(carry_w), F.lit(0)).alias(f"_c_{ordinal}"))
@@ -110,4 +129,4 @@ def arrival_scan(df: DataFrame, *, keys: Sequence[str] = (),
         finals.append((F.col(f"_l_{out}") + F.col(f"_c_{out}")).alias(out))
     for out in prior_max:
         finals.append(F.greatest(F.col(f"_l_{out}"), F.col(f"_c_{out}")).alias(out))
-    return joined.select(*df.columns, *finals)
+    return joined.select(*out_cols, *finals)

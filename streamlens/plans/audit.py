@@ -36,21 +36,23 @@ ARRIVAL = ("ingest_ts", "msg_id")
 REJECT_REASONS = ("null_value", "bad_json", "bad_dt", "null_type", "null_area")
 
 
-def parse_messages(raw: DataFrame) -> DataFrame:
+def parse_messages(raw: DataFrame, extra=()) -> DataFrame:
     """Parse audit messages; ``reason`` is NULL for accepted ones.
 
     Output: msg_id, ingest_ts, value, event_ts, event_ms, type, area,
-    username, reason (first failing check, in :data:`REJECT_REASONS` order).
+    username, reason (first failing check, in :data:`REJECT_REASONS` order),
+    plus the ``extra`` input columns unchanged.
     """
     f = J.object_fields(F.col("value"), ("dt", "type", "area", "username"))
-    fields = (raw.select("msg_id", "ingest_ts", "value", f.alias("_f"))
-              .select("msg_id", "ingest_ts", "value",
+    extra = tuple(extra)
+    fields = (raw.select("msg_id", "ingest_ts", "value", *extra, f.alias("_f"))
+              .select("msg_id", "ingest_ts", "value", *extra,
                       J.is_json_object(F.col("value")).alias("_is_obj"),
                       J.as_string(F.col("_f.dt")).alias("_dt"),
                       J.as_string(F.col("_f.type")).alias("type"),
                       J.as_string(F.col("_f.area")).alias("area"),
                       J.as_string(F.col("_f.username")).alias("username")))
-    parsed = fields.select("msg_id", "ingest_ts", "value", "_is_obj",
+    parsed = fields.select("msg_id", "ingest_ts", "value", *extra, "_is_obj",
                            parse_utc_seconds(F.col("_dt")).alias("event_ts"),
                            "type", "area", "username")
     reason = (F.when(F.col("value").isNull(), F.lit("null_value"))
@@ -61,14 +63,15 @@ def parse_messages(raw: DataFrame) -> DataFrame:
     return evaluate_once(parsed.select(
         "msg_id", "ingest_ts", "value", "event_ts",
         F.unix_millis("event_ts").alias("event_ms"),
-        "type", "area", "username", reason.alias("reason")),
-        passthrough=("msg_id", "ingest_ts", "value"))
+        "type", "area", "username", reason.alias("reason"), *extra),
+        passthrough=("msg_id", "ingest_ts", "value", *extra))
 
 
-def accepted_messages(raw: DataFrame) -> DataFrame:
+def accepted_messages(raw: DataFrame, extra=()) -> DataFrame:
     """Accepted messages as typed columns (see :func:`parse_messages`)."""
-    return (parse_messages(raw).filter(F.col("reason").isNull())
-            .select("msg_id", "ingest_ts", "event_ts", "event_ms", "type", "area", "username"))
+    return (parse_messages(raw, extra).filter(F.col("reason").isNull())
+            .select("msg_id", "ingest_ts", "event_ts", "event_ms", "type", "area", "username",
+                    *extra))
 
 
 def read_accepted(spark: SparkSession, folder: str) -> DataFrame:
@@ -83,6 +86,24 @@ def report_statuses(accepted: DataFrame, window_micros: int = REPORT_WINDOW,
         disorder_micros=REPORT_DISORDER, lateness_micros=lateness_micros)
 
 
+def raw_report_statuses(raw: DataFrame, window_micros: int = REPORT_WINDOW,
+                        lateness_micros: int = REPORT_LATENESS) -> DataFrame:
+    """:func:`report_statuses` straight from raw messages: the raw rows are
+    shuffled by arrival chunk once and parsed after the shuffle, so both
+    passes of the watermark scan share one scan and one exchange."""
+    return with_watermark_status(
+        raw.select("msg_id", "ingest_ts", "value"), event="event_ts", order=ARRIVAL,
+        window_micros=window_micros, disorder_micros=REPORT_DISORDER,
+        lateness_micros=lateness_micros,
+        prepare=lambda d: accepted_messages(d, extra=("_scan_chunk",)))
+
+
+def read_statuses(spark: SparkSession, folder: str, window_micros: int = REPORT_WINDOW,
+                  lateness_micros: int = REPORT_LATENESS) -> DataFrame:
+    return raw_report_statuses(read_table(spark, folder, "audit_log"), window_micros,
+                               lateness_micros)
+
+
 def report_from_statuses(statuses: DataFrame) -> DataFrame:
     """Counted rows per (window, type, area) with the latest event time."""
     return (statuses.filter(F.col("status") != DROPPED)
@@ -123,18 +144,18 @@ def audit_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 def audit_watermarks(spark: SparkSession, folder: str) -> DataFrame:
     """Watermark seen by each accepted row and its status for 30 s windows."""
-    return (report_statuses(read_accepted(spark, folder))
+    return (read_statuses(spark, folder)
             .select("msg_id", "event_ts", "watermark", "window_start", "status"))
 
 
 def audit_report(spark: SparkSession, folder: str) -> DataFrame:
     """Flagship report: counts per 30 s window, type and area, exact lateness."""
-    return report_from_statuses(report_statuses(read_accepted(spark, folder)))
+    return report_from_statuses(read_statuses(spark, folder))
 
 
 def audit_late_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Side output of the report: rows past their window's allowed lateness."""
-    return late_rows_from_statuses(report_statuses(read_accepted(spark, folder)))
+    return late_rows_from_statuses(read_statuses(spark, folder))
 
 
 def audit_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -151,7 +172,7 @@ def audit_window_firings(spark: SparkSession, folder: str) -> DataFrame:
     the on-time rows plus the first k late rows. One running count and
     maximum per key in arrival order therefore gives every firing.
     """
-    counted = report_statuses(read_accepted(spark, folder)).filter(F.col("status") != DROPPED)
+    counted = read_statuses(spark, folder).filter(F.col("status") != DROPPED)
     key = ["window_start", "type", "area"]
     w = (Window.partitionBy(*key).orderBy("ingest_ts", "msg_id")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
@@ -178,7 +199,7 @@ def audit_window_firings(spark: SparkSession, folder: str) -> DataFrame:
 
 def audit_lateness_by_area(spark: SparkSession, folder: str) -> DataFrame:
     """Per area and UTC day: on-time, late and dropped row counts."""
-    s = report_statuses(read_accepted(spark, folder))
+    s = read_statuses(spark, folder)
     return (s.groupBy("area", utc_date(F.col("event_ts")).alias("day"))
             .agg(*[F.count(F.when(F.col("status") == st, 1)).alias(st)
                    for st in (ON_TIME, LATE, DROPPED)]))
@@ -262,8 +283,7 @@ def audit_key_window_summary(spark: SparkSession, folder: str) -> DataFrame:
 
     Rows dropped under 3 s windows with no allowed lateness are excluded.
     """
-    s = report_statuses(read_accepted(spark, folder), window_micros=3 * SECOND,
-                        lateness_micros=0)
+    s = read_statuses(spark, folder, window_micros=3 * SECOND, lateness_micros=0)
     return (s.filter((F.col("status") != DROPPED) & F.col("username").isNotNull())
             .groupBy("username", "window_start", "window_end")
             .agg(F.count(F.lit(1)).alias("count"), F.min("event_ts").alias("earliest"),
