@@ -174,26 +174,16 @@ def audit_window_firings(spark: SparkSession, folder: str) -> DataFrame:
     """
     counted = read_statuses(spark, folder).filter(F.col("status") != DROPPED)
     key = ["window_start", "type", "area"]
-    w = (Window.partitionBy(*key).orderBy("ingest_ts", "msg_id")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    on_time = (counted.filter(F.col("status") == ON_TIME).groupBy(*key)
-               .agg(F.count(F.lit(1)).alias("_n"), F.max("event_ts").alias("_latest"))
-               .select(*key, "_n", "_latest", F.lit(0).alias("_phase"),
-                       F.lit(None).cast("timestamp").alias("_at"),
-                       F.lit(None).cast("long").alias("_id")))
-    on_time_n = on_time.select(*key, F.col("_n").alias("_base_n"), F.col("_latest").alias("_base_latest"))
-    late = (counted.filter(F.col("status") == LATE)
-            .select(*key, "ingest_ts", "msg_id", "event_ts")
-            .join(on_time_n, key, "left")
-            .select(*key,
-                    (F.coalesce(F.col("_base_n"), F.lit(0)) + F.count(F.lit(1)).over(w)).alias("_n"),
-                    F.greatest(F.col("_base_latest"), F.max("event_ts").over(w)).alias("_latest"),
-                    F.lit(1).alias("_phase"), F.col("ingest_ts").alias("_at"),
-                    F.col("msg_id").alias("_id")))
-    firings = on_time.unionByName(late)
-    seq_w = Window.partitionBy(*key).orderBy("_phase", "_at", "_id")
-    return firings.select(*key, F.row_number().over(seq_w).alias("seq"),
-                          F.col("_n").alias("count"),
+    is_late = (F.col("status") == LATE).cast("int")
+    w = Window.partitionBy(*key).orderBy(is_late, F.col("ingest_ts"), F.col("msg_id"))
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = counted.select(
+        *key, "status", is_late.alias("_late"), "ingest_ts", "msg_id",
+        F.count(F.lit(1)).over(upto).alias("_n"), F.max("event_ts").over(upto).alias("_latest"),
+        F.lead("status").over(w).alias("_next"))
+    last_on_time = (F.col("status") == ON_TIME) & (F.col("_next").isNull() | (F.col("_next") != ON_TIME))
+    firings = running.filter((F.col("status") == LATE) | last_on_time)
+    return firings.select(*key, F.row_number().over(w).alias("seq"), F.col("_n").alias("count"),
                           format_utc(F.col("_latest"), SECOND_PATTERN).alias("time"))
 
 
