@@ -63,3 +63,59 @@ def count_blocks_stream(readings: DataFrame, *, key: str, order: Sequence[str],
             .transformWithStateInPandas(CountBlocks(key, order, value, size),
                                         f"{key} {key_type}, block long, total long",
                                         "Append", "None"))
+
+
+class CountWindows(StatefulProcessor):
+    """Sliding (``size``, ``every``) or cumulative (``None``, ``every``) count
+    windows: on every ``every``-th value of a key, the total of its last
+    ``size`` values (or of all values). State per key: the number of values
+    seen, their running total, and at most ``size`` recent values."""
+
+    def __init__(self, key: str, order: Sequence[str], value: str, size: int | None, every: int):
+        self.key, self.order, self.value = key, list(order), value
+        self.size, self.every = size, every
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.state = handle.getValueState("window", "seen long, running long, recent array<long>")
+
+    def handleInputRows(self, key, rows, timerValues):
+        batch = pd.concat(list(rows), ignore_index=True).sort_values(self.order, kind="stable")
+        seen, running, recent = 0, 0, []
+        if self.state.exists():
+            seen, running, recent = self.state.get()
+            recent = list(recent)
+        values = batch[self.value].to_numpy(dtype=np.int64)
+        n = seen + np.arange(1, len(values) + 1, dtype=np.int64)
+        totals = running + np.cumsum(values)
+        fire = (n % self.every) == 0
+        if self.size is not None:
+            history = np.concatenate([np.asarray(recent, dtype=np.int64), values])
+            prefix = np.concatenate([[0], np.cumsum(history)])
+            offset = len(recent)
+            pos = offset + np.arange(1, len(values) + 1)
+            start = np.maximum(pos - self.size, 0)
+            window_totals = prefix[pos] - prefix[start]
+            rows_in = np.minimum(n, self.size)
+            out_totals = window_totals
+            recent = history[-self.size:].tolist()
+        else:
+            out_totals, rows_in = totals, n
+        if fire.any():
+            yield pd.DataFrame({self.key: [key[0]] * int(fire.sum()), "n": n[fire],
+                                "total": out_totals[fire].astype(np.int64),
+                                "rows": rows_in[fire].astype(np.int64)})
+        self.state.update((int(n[-1]) if len(n) else seen,
+                           int(totals[-1]) if len(totals) else running, recent))
+
+    def close(self) -> None:
+        pass
+
+
+def count_windows_stream(readings: DataFrame, *, key: str, order: Sequence[str], value: str,
+                         size: int | None, every: int, key_type: str = "int") -> DataFrame:
+    """Sliding or cumulative count-window totals per key as an append-only stream."""
+    use_rocksdb_state(readings.sparkSession)
+    return (readings.select(key, *order, value).groupBy(key)
+            .transformWithStateInPandas(CountWindows(key, order, value, size, every),
+                                        f"{key} {key_type}, n long, total long, rows long",
+                                        "Append", "None"))

@@ -109,3 +109,28 @@ def test_keyed_pair_sums_stream_equals_batch(spark, sf001):
         run_available(stream, out, ckpt)
     got = read_appended(spark, out).withColumnRenamed("block", "pair")
     _same(sensors.sensor_pair_sums(spark, sf001), got.select("sensor_id", "pair", "total"))
+
+
+@pytest.mark.parametrize("size,every,job", [(100, 10, "sensor_count_sliding"),
+                                            (None, 2, "sensor_cumulative_every2")])
+def test_keyed_count_windows_stream_equals_batch(spark, sf001, size, every, job):
+    from streamlens.plans import sensors
+    from streamlens.plans.sensors import parse_sensors
+    from streamlens.streaming.io import read_appended, run_available
+    from streamlens.streaming.keyed import count_windows_stream
+    raw = spark.read.parquet(f"{sf001}/sensor_lines.parquet")
+    drops, out, ckpt = (scratch_path(spark, n) for n in ("cw-drops", "cw-out", "cw-ckpt"))
+    parts = _slices(raw, "ingest_ts", 4)
+    for run_parts in (parts[:2], parts[2:]):
+        for p in run_parts:
+            p.write.mode("append").parquet(drops)
+        readings = parse_sensors(folder_stream(spark, drops, raw.schema, max_files_per_trigger=1))
+        stream = count_windows_stream(readings.filter(F.col("reason").isNull()), key="sensor_id",
+                                      order=["ingest_ts", "line_id"], value="car_count",
+                                      size=size, every=every)
+        run_available(stream, out, ckpt)
+    got = read_appended(spark, out)
+    want = getattr(sensors, job)(spark, sf001)
+    cols = want.columns
+    renamed = got.withColumnRenamed("rows", "readings") if "readings" in cols else got
+    _same(want, renamed.select(*cols))
