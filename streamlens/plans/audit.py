@@ -19,6 +19,7 @@ from streamlens.functions import jsonfields as J
 from streamlens.functions.times import (SECOND_PATTERN, floor_micros, format_utc,
                                         parse_utc_seconds, utc_date)
 from streamlens.operators.barrier import evaluate_once
+from streamlens.operators.ranking import top_n_per_group
 from streamlens.operators.lateness import (DROPPED, LATE, ON_TIME, SECOND,
                                            with_watermark_status)
 from streamlens.operators.sequence import HOUR_MICROS
@@ -315,9 +316,8 @@ def first_messages_per_user(spark: SparkSession, folder: str) -> DataFrame:
     the shuffle, so the hot moderator sends only three rows per map task.
     """
     a = read_accepted(spark, folder).filter(F.col("username").isNotNull())
-    w = Window.partitionBy("username").orderBy("ingest_ts", "msg_id")
-    return (a.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= 3)
-            .select("username", "rank", "msg_id", "type", "area"))
+    first = top_n_per_group(a, ["username"], [F.col("ingest_ts"), F.col("msg_id")], 3)
+    return first.select("username", "rank", "msg_id", "type", "area")
 
 
 def audit_dedup(spark: SparkSession, folder: str, horizon_micros: int = 600 * SECOND) -> DataFrame:

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamlens.functions.text import NON_WORD_RUN, WHITESPACE, java_split
+from streamlens.operators.ranking import top_n
 from streamlens.session import scratch_path
 from streamlens.tables import read_table
 
@@ -49,9 +50,8 @@ def word_count_lower(spark: SparkSession, folder: str) -> DataFrame:
 def top_words(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
     """The ``k`` most frequent lower-cased words (ties by word), ranked."""
     counts = word_count_lower(spark, folder).filter(F.col("word") != "")
-    top = counts.orderBy(F.col("count").desc(), F.col("word").asc()).limit(k)
-    w = Window.orderBy(F.col("count").desc(), F.col("word").asc())
-    return top.select(F.row_number().over(w).alias("rank"), "word", "count")
+    top = top_n(counts, [F.col("count").desc(), F.col("word").asc()], k)
+    return top.select("rank", "word", "count")
 
 
 def corpus_tokens(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamlens.functions.numbers import strict_int
+from streamlens.operators.ranking import top_n, top_n_per_group
 from streamlens.operators.records import field, parse_delimited
 from streamlens.tables import read_table
 
@@ -59,16 +60,15 @@ def payment_min_max(spark: SparkSession, folder: str) -> DataFrame:
 def top_accounts_by_spend(spark: SparkSession, folder: str) -> DataFrame:
     """The ten accounts with the largest totals (a global top-k)."""
     totals = read_payments(spark, folder).groupBy("id").agg(F.sum("money").alias("total"))
-    top = totals.orderBy(F.col("total").desc(), F.col("id").asc()).limit(10)
-    w = Window.orderBy(F.col("total").desc(), F.col("id").asc())
-    return top.select(F.row_number().over(w).alias("rank"), "id", "total")
+    top = top_n(totals, [F.col("total").desc(), F.col("id").asc()], 10)
+    return top.select("rank", "id", "total")
 
 
 def top_payments_per_account(spark: SparkSession, folder: str) -> DataFrame:
     """The three largest payments of every account (per-group top-k)."""
-    w = Window.partitionBy("id").orderBy(F.col("money").desc(), F.col("line_id").asc())
-    return (read_payments(spark, folder).withColumn("rank", F.row_number().over(w))
-            .filter(F.col("rank") <= 3).select("id", "rank", "line_id", "money"))
+    top = top_n_per_group(read_payments(spark, folder), ["id"],
+                          [F.col("money").desc(), F.col("line_id").asc()], 3)
+    return top.select("id", "rank", "line_id", "money")
 
 
 def payment_lists(spark: SparkSession, folder: str) -> DataFrame:

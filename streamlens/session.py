@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -63,23 +62,3 @@ def local_path(path: str) -> str:
     return path
 
 
-def default_parallelism(spark: SparkSession) -> int:
-    """Number of shuffle partitions the session is configured for."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-
-
-def ensure_dir(path: str) -> None:
-    """Create a local folder (used only for ``file:`` paths in Python code)."""
-    os.makedirs(local_path(path), exist_ok=True)
-
-
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Point ``DataFrame.checkpoint`` at :func:`checkpoint_root` unless the
-    SparkContext already has a checkpoint directory; returns it."""
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    root = checkpoint_root(spark) + "/rdd"
-    sc.setCheckpointDir(root)
-    return root
