@@ -13,7 +13,10 @@ runs in ``foreachBatch``:
 
 Partial counts are additive and latest times combine by ``max``, so the
 report at any moment is one aggregation over the partials; nothing has to be
-merged in place. Arrival order must not go backwards across micro-batches
+merged in place. Each micro-batch reads only the previous batch's mark.
+Partials accumulate one folder per micro-batch; a long-running job compacts
+them periodically (aggregate and rewrite). Arrival order must not go
+backwards across micro-batches
 (deliver input in arrival order, e.g. ``maxFilesPerTrigger`` over files
 written in order, or one topic partition).
 """
@@ -26,21 +29,41 @@ from pyspark.sql.utils import AnalysisException
 
 from streamlens.functions.times import SECOND_PATTERN, format_utc
 from streamlens.plans.audit import (REPORT_DISORDER, REPORT_LATENESS, REPORT_WINDOW, ARRIVAL,
-                                    late_rows_from_statuses, parse_messages)
+                                    documents_from_report, late_rows_from_statuses,
+                                    parse_messages)
 from streamlens.operators.lateness import DROPPED, with_watermark_status
 
 
 def _previous_mark(spark: SparkSession, state: str, batch_id: int) -> int | None:
+    """The high-water mark written by the previous micro-batch (every batch
+    writes one, and batch ids are consecutive across restarts)."""
+    if batch_id == 0:
+        return None
     try:
-        marks = spark.read.parquet(f"{state}/mark")
+        row = spark.read.parquet(f"{state}/mark/batch_id={batch_id - 1}").first()
     except AnalysisException:
         return None
-    row = marks.filter(F.col("batch_id") < batch_id).agg(F.max("max_us")).first()
     return None if row is None else row[0]
 
 
-def exact_report_batch(state: str):
-    """``foreachBatch`` function keeping the exact report's outputs under ``state``."""
+def _touched_report(spark: SparkSession, state: str, batch_id: int) -> DataFrame:
+    """Current report rows of the windows this micro-batch changed."""
+    touched = (spark.read.parquet(f"{state}/partials/batch_id={batch_id}")
+               .select("window_start", "type", "area").distinct())
+    return read_report(spark, state).join(touched, ["window_start", "type", "area"], "left_semi")
+
+
+def exact_report_batch(state: str, on_late=None, on_documents=None):
+    """``foreachBatch`` function keeping the exact report's outputs under ``state``.
+
+    ``on_late(df)`` receives the batch's dropped rows (``msg_id, event_ms,
+    type, area, line``), for example to publish ``line`` to the late-data
+    topic keyed by ``msg_id``. ``on_documents(df)`` receives ``doc_id,
+    source`` for every window the batch changed, for a bulk upsert into the
+    search index; ids are stable per window, so each upsert replaces the
+    window's document. Both run after the batch's own outputs are written and
+    see the same rows if the batch is retried.
+    """
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         parsed = parse_messages(batch).persist()
@@ -65,15 +88,20 @@ def exact_report_batch(state: str):
             (spark.createDataFrame([(new_mark,)], "max_us long")
              .write.mode("overwrite").parquet(f"{state}/mark/batch_id={batch_id}"))
             statuses.unpersist()
+            if on_late is not None:
+                on_late(spark.read.parquet(f"{state}/late/batch_id={batch_id}"))
+            if on_documents is not None:
+                on_documents(documents_from_report(_touched_report(spark, state, batch_id)))
         finally:
             parsed.unpersist()
     return run
 
 
-def run_exact_report(stream: DataFrame, state: str, checkpoint: str, once: bool = True):
+def run_exact_report(stream: DataFrame, state: str, checkpoint: str, once: bool = True,
+                     on_late=None, on_documents=None):
     """Run the exact report over a stream of raw audit messages."""
     w = (stream.writeStream.option("checkpointLocation", checkpoint)
-         .foreachBatch(exact_report_batch(state)))
+         .foreachBatch(exact_report_batch(state, on_late, on_documents)))
     q = (w.trigger(availableNow=True) if once else w).start()
     if once:
         q.awaitTermination()

@@ -28,13 +28,30 @@ def test_exact_report_stream_equals_batch(spark, sf001):
     raw = spark.read.parquet(f"{sf001}/audit_log.parquet")
     drops, state, ckpt = (scratch_path(spark, n) for n in ("drops", "state", "ckpt"))
     parts = _slices(raw, "ingest_ts", 4)
+    docs, late = scratch_path(spark, "docs"), scratch_path(spark, "late-topic")
+
+    def upsert(df):
+        df.write.mode("append").parquet(docs)
+
+    def publish(df):
+        df.select(F.col("msg_id").cast("string").alias("key"), F.col("line").alias("value")) \
+            .write.mode("append").parquet(late)
+
     # Two runs: the second restarts from the checkpoint after more input arrived.
     for run_parts in (parts[:2], parts[2:]):
         for p in run_parts:
             p.write.mode("append").parquet(drops)
         report.run_exact_report(folder_stream(spark, drops, raw.schema, max_files_per_trigger=1),
-                                state, ckpt)
+                                state, ckpt, on_late=publish, on_documents=upsert)
     _same(audit.audit_report(spark, sf001), report.read_report(spark, state))
+    # Upserting every emitted document leaves exactly the batch documents.
+    # A window's count only grows across firings, so its latest document is
+    # the one with the largest count.
+    emitted = spark.read.parquet(docs)
+    last = (emitted.groupBy("doc_id")
+            .agg(F.max_by("source", F.get_json_object("source", "$.count").cast("long")).alias("source")))
+    _same(audit.audit_documents(spark, sf001), last)
+    assert spark.read.parquet(late).count() == audit.audit_late_rows(spark, sf001).count()
     _same(audit.audit_late_rows(spark, sf001), report.read_late_rows(spark, state))
     _same(audit.audit_rejects(spark, sf001), report.read_rejects(spark, state))
 
