@@ -180,3 +180,20 @@ def run_to_csv(spark: SparkSession, stream: DataFrame, name: str) -> DataFrame:
     out, ckpt = scratch_path(spark, name), scratch_path(spark, name + "-checkpoint")
     write_csv_stream(stream, out, ckpt)
     return spark.read.schema(stream.schema).option("header", True).csv(out)
+
+
+def run_spend_by_window(raw_lines: DataFrame, csv_path: str, quarantine_path: str,
+                        checkpoint: str, once: bool = True):
+    """Append finished 10 s spend windows to a CSV folder (a window is written
+    once the arrival-time watermark passes its end) and write malformed lines
+    to a quarantine folder; two queries on one input, each with its own
+    checkpoint under ``checkpoint``."""
+    spend = write_csv_stream(spend_by_window_stream(raw_lines), csv_path,
+                             f"{checkpoint}/spend", once=once)
+    bad = parse_payments(raw_lines).filter(F.col("reason").isNotNull()).select("line_id", "reason")
+    w = (bad.writeStream.format("parquet").option("checkpointLocation", f"{checkpoint}/quarantine")
+         .outputMode("append"))
+    q = (w.trigger(availableNow=True) if once else w).start(quarantine_path)
+    if once:
+        q.awaitTermination()
+    return spend, q

@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 from streamlens.plans.logs import clean_elements, enrich, mapping_validity, parse_logs
 
 
-def log_clean_batch(snapshots_path: str, out: str):
-    """``foreachBatch`` function for the log-cleaning stream."""
+def log_clean_batch(snapshots_path: str, out: str, on_records=None):
+    """``foreachBatch`` function for the log-cleaning stream. ``on_records(df)``
+    receives the batch's keyed topic records (``key, value``) after they are
+    stored, for example ``sinks.external.send_records`` to the cleaned topic."""
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         messages = parse_logs(batch).persist()
@@ -29,15 +31,25 @@ def log_clean_batch(snapshots_path: str, out: str):
              .parquet(f"{out}/records/batch_id={batch_id}"))
             bad = batch.join(messages.filter(~F.col("is_obj")).select("msg_id"), "msg_id", "left_semi")
             bad.write.mode("overwrite").parquet(f"{out}/quarantine/batch_id={batch_id}")
+            if on_records is not None:
+                stored = spark.read.parquet(f"{out}/records/batch_id={batch_id}")
+                on_records(records_of(stored))
         finally:
             messages.unpersist()
     return run
 
 
+def records_of(rows: DataFrame) -> DataFrame:
+    """Cleaned rows as ``key`` (msg_id:pos) and JSON ``value`` records."""
+    value = F.to_json(F.struct("type", "score", "level", "area", "dt"), {"ignoreNullFields": "false"})
+    return rows.select(F.concat_ws(":", F.col("msg_id").cast("string"),
+                                   F.col("pos").cast("string")).alias("key"), value.alias("value"))
+
+
 def run_log_clean(stream: DataFrame, snapshots_path: str, out: str, checkpoint: str,
-                  once: bool = True):
+                  once: bool = True, on_records=None):
     q = (stream.writeStream.option("checkpointLocation", checkpoint)
-         .foreachBatch(log_clean_batch(snapshots_path, out)))
+         .foreachBatch(log_clean_batch(snapshots_path, out, on_records)))
     q = (q.trigger(availableNow=True) if once else q).start()
     if once:
         q.awaitTermination()

@@ -151,3 +151,26 @@ def test_keyed_count_windows_stream_equals_batch(spark, sf001, size, every, job)
     cols = want.columns
     renamed = got.withColumnRenamed("rows", "readings") if "readings" in cols else got
     _same(want, renamed.select(*cols))
+
+
+def test_spend_windows_append_finished_windows_and_quarantine(spark, sf001):
+    from streamlens.plans import payments
+    from streamlens.streaming.jobs import run_spend_by_window
+    raw = spark.read.parquet(f"{sf001}/payment_lines.parquet")
+    drops, csv, bad, ckpt = (scratch_path(spark, n) for n in ("sp-drops", "sp-csv", "sp-bad", "sp-ckpt"))
+    for p in _slices(raw, "ingest_ts", 2):
+        p.write.mode("append").parquet(drops)
+        run_spend_by_window(folder_stream(spark, drops, raw.schema, max_files_per_trigger=1),
+                            csv, bad, ckpt)
+    written = (spark.read.option("header", True)
+               .schema("id string, window_start timestamp, window_end timestamp, total long, payments long")
+               .csv(csv))
+    # Every written window is final and equals the batch result for that window.
+    batch = payments.read_payments(spark, sf001).groupBy(
+        "id", F.window("ingest_ts", "10 seconds").start.alias("window_start")).agg(
+        F.sum("money").alias("batch_total"))
+    joined = written.join(batch, ["id", "window_start"], "left")
+    assert written.count() > 0
+    assert joined.filter(~F.col("total").eqNullSafe(F.col("batch_total"))).count() == 0
+    rejected = payments.payment_parse(spark, sf001).filter(F.col("reason").isNotNull()).count()
+    assert spark.read.parquet(bad).count() == rejected
