@@ -13,25 +13,28 @@ split so that only the rare hard case runs sequentially:
    ``horizon`` (a cluster's first copy is always kept); clusters spanning at
    most ``horizon`` again keep only their first copy;
 3. only clusters longer than ``horizon`` run the greedy chain, one cluster per
-   pandas call.
+   pandas call, jumping from kept copy to kept copy.
 """
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
 def _greedy(horizon_us: int):
+    """Kept copies of one cluster: from each kept copy, jump (binary search)
+    to the first copy more than the horizon later. The loop runs once per
+    kept copy, at most ``span / horizon`` times."""
     def keep(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["_us", "msg_id"], kind="stable")
-        kept, last = [], None
-        for us in pdf["_us"].to_numpy():
-            ok = last is None or us - last > horizon_us
-            kept.append(ok)
-            if ok:
-                last = us
+        pdf = pdf.sort_values(["_us", "msg_id"], kind="stable").reset_index(drop=True)
+        us = pdf["_us"].to_numpy()
+        kept, i = [], 0
+        while i < len(us):
+            kept.append(i)
+            i = int(np.searchsorted(us, us[i] + horizon_us, side="right"))
         return pdf.loc[kept, ["msg_id", "ingest_ts", "value"]]
     return keep
 
