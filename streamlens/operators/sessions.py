@@ -25,14 +25,24 @@ from streamlens.operators.sequence import HOUR_MICROS
 
 
 def sessions(df: DataFrame, *, keys: Sequence[str], time: str, gap_seconds: int,
-             distinct: Sequence[str] = (), chunk_micros: int = HOUR_MICROS) -> DataFrame:
+             distinct: Sequence[str] = (), chunk_micros: int = HOUR_MICROS,
+             chunk_col: str | None = None) -> DataFrame:
     """One row per session: keys, ``session_start`` (first row time),
     ``session_end`` (last row time + gap), ``rows`` and, for each column in
     ``distinct``, ``<column>_distinct`` (number of distinct non-null values).
-    Rows exactly one gap apart share a session."""
+    Rows exactly one gap apart share a session.
+
+    Chunks are event-time buckets of ``chunk_micros`` unless ``chunk_col``
+    names a chunk column already on ``df``. Any split of a key's rows works:
+    merging the chunk-local sessions as intervals (sorted by start, joined
+    when a start is within the gap of every earlier end so far) gives the
+    same sessions. A ``chunk_col`` that ``df`` is already hash-partitioned by
+    (for example an arrival-time bucket shuffled before parsing) saves the
+    first shuffle.
+    """
     keys = list(keys)
     gap = f"{gap_seconds} seconds"
-    chunk = bucket_index(F.col(time), chunk_micros).alias("_chunk")
+    chunk = (F.col(chunk_col) if chunk_col else bucket_index(F.col(time), chunk_micros)).alias("_chunk")
     local = (df.groupBy(*keys, chunk, F.session_window(time, gap).alias("_s"))
              .agg(F.min(time).alias("_first"), F.max(time).alias("_last"),
                   F.count(F.lit(1)).alias("_rows"),

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streamlens.functions import jsonfields as J
-from streamlens.functions.times import (SECOND_PATTERN, floor_micros, format_utc,
+from streamlens.functions.times import (SECOND_PATTERN, bucket_index, floor_micros, format_utc,
                                         parse_utc_seconds, utc_date)
 from streamlens.operators.barrier import evaluate_once
 from streamlens.operators.ranking import top_n_per_group
@@ -298,13 +298,19 @@ def moderator_daily_activity(spark: SparkSession, folder: str) -> DataFrame:
 def moderator_sessions(spark: SparkSession, folder: str, gap_seconds: int = 300) -> DataFrame:
     """Sessions per moderator with a five-minute inactivity gap.
 
-    Built per (moderator, hour) and merged across hour boundaries (see
-    ``operators.sessions``), so the moderator holding a large share of the
-    rows is not processed by a single task.
+    Raw messages are shuffled once by arrival hour and parsed after the
+    shuffle; sessions are built per (moderator, arrival hour) on that
+    partitioning and merged across hours (see ``operators.sessions``), so the
+    moderator holding a large share of the rows is not processed by a single
+    task.
     """
     from streamlens.operators.sessions import sessions
-    a = read_accepted(spark, folder).filter(F.col("username").isNotNull())
-    s = sessions(a, keys=["username"], time="event_ts", gap_seconds=gap_seconds, distinct=["type"])
+    raw = read_table(spark, folder, "audit_log").select("msg_id", "ingest_ts", "value")
+    by_hour = raw.withColumn("_arrival_hour", bucket_index(F.col("ingest_ts"), HOUR_MICROS)) \
+        .repartition("_arrival_hour")
+    a = accepted_messages(by_hour, extra=("_arrival_hour",)).filter(F.col("username").isNotNull())
+    s = sessions(a, keys=["username"], time="event_ts", gap_seconds=gap_seconds, distinct=["type"],
+                 chunk_col="_arrival_hour")
     return s.select("username", "session_start", "session_end",
                     F.col("rows").alias("actions"), F.col("type_distinct").alias("types"))
 

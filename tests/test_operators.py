@@ -101,3 +101,33 @@ def test_observed_counters(spark):
     df = spark.range(10).observe(obs, F.count(F.lit(1)).alias("n"), F.sum("id").alias("s"))
     df.write.format("noop").mode("overwrite").save()
     assert obs.get == {"n": 10, "s": 45}
+
+
+def _brute_sessions(times, gap):
+    out, start, last, n = [], None, None, 0
+    for t in sorted(times):
+        if last is None or t - last > gap:
+            if last is not None:
+                out.append((start, last, n))
+            start, n = t, 0
+        last, n = t, n + 1
+    out.append((start, last, n))
+    return out
+
+
+def test_sessions_any_chunking_property(spark):
+    import random
+    from streamlens.operators.sessions import sessions
+    rng = random.Random(11)
+    rows, want = [], {}
+    for k in range(5):
+        times = sorted(rng.choice(range(0, 4000, 7)) + rng.random() for _ in range(rng.randint(1, 40)))
+        want[k] = [(BASE + dt.timedelta(seconds=s), BASE + dt.timedelta(seconds=e + 300), n)
+                   for s, e, n in _brute_sessions(times, 300)]
+        # Chunks are assigned at random: merging must not depend on them.
+        rows += [(k, BASE + dt.timedelta(seconds=t), rng.randint(0, 3)) for t in times]
+    df = spark.createDataFrame(rows, "k int, ts timestamp, chunk int")
+    got = {}
+    for r in sessions(df, keys=["k"], time="ts", gap_seconds=300, chunk_col="chunk").collect():
+        got.setdefault(r.k, []).append((r.session_start, r.session_end, r.rows))
+    assert {k: sorted(v) for k, v in got.items()} == want
