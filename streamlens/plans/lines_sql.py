@@ -145,7 +145,7 @@ recent AS (
     FROM readings) WHERE rn <= 5 GROUP BY sensor_id
 ), hourly AS (
   SELECT sensor_id, map_from_entries(list((h, t))) AS hourly, max(m) AS largest FROM (
-    SELECT sensor_id, strftime(ingest_ts, '%Y-%m-%d %H') AS h, sum(car_count)::BIGINT AS t,
+    SELECT sensor_id, strftime(timezone('UTC', ingest_ts), '%Y-%m-%d %H') AS h, sum(car_count)::BIGINT AS t,
            max(car_count) AS m
     FROM readings GROUP BY 1, 2) GROUP BY sensor_id
 )

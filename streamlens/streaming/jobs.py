@@ -7,6 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamlens.functions.times import format_utc
 from streamlens.plans.audit import accepted_messages, parse_messages
 from streamlens.plans.corpus import whitespace_tokens
 from streamlens.plans.payments import parse_payments
@@ -46,7 +47,7 @@ def native_report_stream(raw: DataFrame, delay: str = "40 seconds") -> DataFrame
            .agg(F.count(F.lit(1)).alias("count"), F.max("event_ts").alias("_latest")))
     return agg.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                       "type", "area",
-                      F.date_format("_latest", "yyyy-MM-dd HH:mm:ss").alias("time"), "count")
+                      format_utc(F.col("_latest")).alias("time"), "count")
 
 
 def resumable_counts_stream(raw: DataFrame) -> DataFrame:
