@@ -84,9 +84,26 @@ def masked_descriptions(spark: SparkSession, folder: str) -> DataFrame:
                     F.call_function(MASK_FUNCTION, F.col("description_unmasked")).alias("masked"))
 
 
+#: Columns of the pipe-delimited transaction export, all strings.
+EXPORT_SCHEMA = ("unique_transaction_id string, description_unmasked string, merchant_name_v2 string, "
+                 "city string, state string, merchant_name_agg string, merchant_name_v1 string, "
+                 "merchant_name_v4 string, last_run string")
+
+
 def merchant_description_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Rows per (v4 name, v2 name, raw description) with the masked text."""
-    tx = read_transactions(spark, folder)
+    return description_counts(read_transactions(spark, folder))
+
+
+def description_counts_from_export(spark: SparkSession, export_path: str, out_path: str) -> DataFrame:
+    """The same counts from the pipe-delimited export (header line, declared
+    string columns), written as pipe-delimited text; returns the counts."""
+    counts = description_counts(read_pipe_csv(spark, export_path, EXPORT_SCHEMA))
+    write_pipe_csv(counts, out_path, single_file=False)
+    return counts
+
+
+def description_counts(tx: DataFrame) -> DataFrame:
     counts = (tx.groupBy("merchant_name_v4", "merchant_name_v2", "description_unmasked")
               .agg(F.count(F.lit(1)).alias("count")))
     return counts.select("merchant_name_v4", "merchant_name_v2", "description_unmasked",

@@ -51,3 +51,17 @@ def test_side_file_map(spark, sf001):
     rows = out.collect()
     assert len(rows) == spark.read.parquet(f"{sf001}/card_transactions.parquet").count()
     assert any(r.has_rule for r in rows)
+
+
+def test_description_counts_from_pipe_export(spark, sf001, tmp_path):
+    export, out = str(tmp_path / "export"), str(tmp_path / "counts")
+    tx = spark.read.parquet(f"{sf001}/card_transactions.parquet")
+    merchants.write_pipe_csv(tx, export)
+    merchants.description_counts_from_export(spark, export, out)
+    back = merchants.read_pipe_csv(spark, out, "merchant_name_v4 string, merchant_name_v2 string, "
+                                               "description_unmasked string, masked string, count long")
+    want = merchants.merchant_description_counts(spark, sf001)
+    # Empty strings and NULLs are both written as empty fields in pipe files.
+    def norm(df):
+        return sorted((tuple(v if v != "" else None for v in r) for r in df.collect()), key=repr)
+    assert norm(back) == norm(want)
