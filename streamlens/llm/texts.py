@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 #: Bytes of text handled at a time; a longer text makes a slice of its own.
 SLICE_BYTES = 8 << 20
+SLICE_ROWS = 50_000
 #: Words end at these bytes: space, and tab to carriage return.
 SPACE = np.zeros(256, dtype=bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -40,7 +41,7 @@ def slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iter
     if not batch.num_rows:
         return
     sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
-    group = np.cumsum(sizes, dtype=np.int64) // limit
+    group = np.cumsum(sizes, dtype=np.int64) // limit * batch.num_rows + np.arange(batch.num_rows) // SLICE_ROWS
     starts = np.concatenate([[0], np.flatnonzero(np.diff(group)) + 1, [len(group)]])
     for start, end in zip(starts[:-1].tolist(), starts[1:].tolist()):
         yield batch.slice(start, end - start)
@@ -52,10 +53,13 @@ def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
         None, pa.py_buffer(np.ascontiguousarray(offsets, dtype=np.int64)), pa.py_buffer(data)])
 
 
-def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+def split_words(texts: pa.Array, lower: bool = False) -> tuple[pa.Array, np.ndarray]:
     """All words (runs of bytes outside :data:`SPACE`) of the texts in order,
-    and the index of each text's first word, with the number of all words."""
+    and the index of each text's first word, with the number of all words.
+    ``lower`` puts A to Z in lower case."""
     data, offsets = text_buffer(texts)
+    if lower:
+        data = np.where((data >= 0x41) & (data <= 0x5A), data | 0x20, data)
     solid = ~SPACE[data]
     begins = solid.copy()
     begins[1:] &= ~solid[:-1]
