@@ -180,7 +180,9 @@ def normalise_archives(records: DataFrame, revisits: DataFrame, folder: str, tar
     files = records.select("archive").distinct().select(F.lit(None).cast(records.schema["id"].dataType).alias("id"),
                                                         "archive", F.lit(None).cast(records.schema["id"].dataType)
                                                         .alias("refers_to"))
-    return revisits.unionByName(files).groupBy("archive").applyInArrow(rewrite, "archive string").checkpoint()
+    # A fixed number of partitions: by their few bytes, all archives would go to one task.
+    return (revisits.unionByName(files).repartition(max(1, files.count()), "archive").groupBy("archive")
+            .applyInArrow(rewrite, "archive string").checkpoint())
 
 
 def read_archives(archives: DataFrame, folder: str) -> DataFrame:
