@@ -180,7 +180,7 @@ def place_pieces(pieces: DataFrame, capacity: int = 2048, length_col: str = "len
 
     kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fixed.schema)
     block = F.pmod(F.monotonically_increasing_id(), F.lit(blocks)).alias("packing block")
-    return (fixed.select("*", block).groupBy("packing block")
+    return (fixed.select("*", block).repartition(blocks, "packing block").groupBy("packing block")
             .applyInArrow(pack, f"{kinds}, sequence_id long, offset long"))
 
 
