@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Settings every job relies on: UTC session time, adaptive execution with
 #: partition coalescing and skew-join splitting, Arrow for pandas transfers.
@@ -32,22 +34,29 @@ def build_session(master: str | None = None, app_name: str = "streamlens",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    It is read from ``spark.checkpoint.dir`` (the cluster's shared storage).
-    The SparkContext's checkpoint directory is used when only that is set.
-    Without either, a folder under the SQL warehouse is used. There is never a
-    fallback to a machine-local temporary folder: on a cluster every executor
-    must see the same path.
+    It is read from ``spark.checkpoint.dir``, or else is the SparkContext's
+    checkpoint directory. Without either, a run on one machine gets a temporary
+    folder of its own. A cluster must name a folder that all executors share.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        # The warehouse folder is the cluster's configured shared location
-        # for tables, so it is the next-best shared place.
-        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_streamlens"
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        root = tempfile.mkdtemp(prefix="streamlens-")
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` as written to the shared folder: later steps start from there, also
+    after an executor is lost. Spark removes the files once they are not in use."""
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(checkpoint_root(df.sparkSession))
+    return df.checkpoint()
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique sub-folder of :func:`checkpoint_root` for one run."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
