@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from streamlens.session import checkpointed
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """The smallest id that each linked id reaches: ``(id, component_id)``.
@@ -21,13 +23,13 @@ def connected_components(links: DataFrame) -> DataFrame:
         return edges.join(least, "u")
 
     edges = links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("u > v").distinct()
-    edges, before = edges.checkpoint(), None
+    edges, before = edges.transform(checkpointed), None
     while True:
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         large = tied(both).where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
         near = tied(large)
         edges = (near.where("v > m").select(F.col("v").alias("u"), F.col("m").alias("v"))
-                 .unionByName(near.select("u", F.col("m").alias("v"))).distinct().checkpoint())
+                 .unionByName(near.select("u", F.col("m").alias("v"))).distinct().transform(checkpointed))
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
         if now == before:
             return edges.select(F.col("u").alias("id"), F.col("v").alias("component_id")).unionByName(

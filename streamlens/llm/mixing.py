@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamlens.llm.running import running_total
+from streamlens.session import checkpointed
 from streamlens.tables import read_table
 
 #: A word is a run of characters other than space and tab to carriage return.
@@ -78,7 +79,7 @@ def source_plan(sized: DataFrame, weighted: DataFrame, repeats: float = 3.0, nea
     plan = (capped_targets(weighted, repeats)
             .withColumn("epochs", F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0)))
             .withColumn("lacks", F.col("target") - F.col("epochs") * F.col("source_size"))
-            .withColumn("extra", F.array().cast(rules))).checkpoint()
+            .withColumn("extra", F.array().cast(rules))).transform(checkpointed)
     for _ in range(passes):
         short = plan.where(F.col("lacks") > near * F.col("target")).withColumnRenamed("source", "_source")
         if short.isEmpty():
@@ -94,7 +95,7 @@ def source_plan(sized: DataFrame, weighted: DataFrame, repeats: float = 3.0, nea
                 .withColumn("extra", F.when(F.col("_wait").isNull(), F.col("extra"))
                             .otherwise(F.concat("extra", rule)))
                 .withColumn("lacks", F.col("lacks") - F.coalesce("_upto", F.lit(0)))
-                .drop("_source", "_wait", "_upto")).checkpoint()
+                .drop("_source", "_wait", "_upto")).transform(checkpointed)
     return plan.drop("lacks", "weight")
 
 
@@ -128,8 +129,8 @@ def mix_sources(docs: DataFrame, seed: int = 0, repeats: float = 3.0, id_col: st
     text = F.col(text_col)
     sized = docs.select(
         F.col(id_col).alias("id"), F.col(source_col).alias("source"), word_count(text).alias("size"),
-        waiting_time(F.struct(id_col, text_col), text_quality(text), seed).alias("wait")).checkpoint()
-    weighted = cycled_weights(sized.groupBy("source").agg(F.sum("size").alias("source_size"))).checkpoint()
+        waiting_time(F.struct(id_col, text_col), text_quality(text), seed).alias("wait")).transform(checkpointed)
+    weighted = cycled_weights(sized.groupBy("source").agg(F.sum("size").alias("source_size"))).transform(checkpointed)
     return sized, source_plan(sized, weighted, repeats)
 
 

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from streamlens.llm.components import connected_components
 from streamlens.llm.texts import map_texts, slices, split_words
+from streamlens.session import checkpointed
 from streamlens.tables import read_table
 
 #: N-grams are known by checksums of so many bits. Only pairs of sets are ever
@@ -206,12 +207,12 @@ def near_duplicates(docs: DataFrame, size: int = 5, id_col: str = "doc_id", text
     linked with nothing. One without an id has no component. Repeated rows come
     out as often as they went in; other columns of ``docs`` are ignored.
     """
-    members = set_members(docs, size, id_col, text_col).checkpoint()
+    members = set_members(docs, size, id_col, text_col).transform(checkpointed)
     known = members.where("n_shingles > 0 and id is not null")
     first = known.groupBy("gram_set").agg(F.min("id").alias("id"))
     fragments = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     near = shared_grams(docs.where(F.col(id_col).isNotNull()), size, text_col, fragments)
-    near = near.join(first, "gram_set").drop("gram_set").checkpoint()
+    near = near.join(first, "gram_set").drop("gram_set").transform(checkpointed)
     parts = near.select("id", F.posexplode("parts").alias("part", "grams")).where(F.size("grams") > 0)
     rows = near.select(F.explode("rarest").alias("gram"), "id", "n", "shared")
     possible = enough(F.least("a_shared", "b_shared"))
@@ -220,7 +221,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, id_col: str = "doc_id", text
     middle = rows.groupBy("gram").agg(plainest, F.count("*").alias("times")).where("times > 1").select("gram", "p.*")
     stars = (side(middle, "a").join(side(rows, "b"), "gram").where((F.col("a") != F.col("b")) & possible)
              .select("a", "a_n", "b", "b_n").distinct())
-    links = similar_pairs(stars, parts).checkpoint()
+    links = similar_pairs(stars, parts).transform(checkpointed)
 
     # What is still apart within a group: all but the component of its middle
     # is compared with every other component there.

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from streamlens.llm.pieces import piece_encoder
 from streamlens.llm.texts import binary_array, map_texts
+from streamlens.session import checkpointed
 from streamlens.tables import read_table
 
 #: Pieces packed together. A block leaves at most about one sequence more than
@@ -162,7 +163,7 @@ def place_pieces(pieces: DataFrame, capacity: int = 2048, length_col: str = "len
     dealt in turn, so equal or null ids don't gather in one. An empty table
     gives an empty result.
     """
-    fixed = pieces.drop("sequence_id", "offset").checkpoint()
+    fixed = pieces.drop("sequence_id", "offset").transform(checkpointed)
     blocks = max(1, -(-fixed.count() // BLOCK_PIECES))
     names = fixed.columns
 

@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from streamlens.session import checkpointed
+
 
 def same(left: DataFrame, right: DataFrame, names: list[str]) -> Column:
     """The columns ``names`` are equal on both sides, null being equal to null."""
@@ -24,7 +26,7 @@ def running_total(rows: DataFrame, group: list[str], order: list[Column], value:
     any order; an empty table stays empty.
     """
     laid = (rows.repartitionByRange(*(F.col(g) for g in group), *order)
-            .withColumn("_range", F.spark_partition_id()).checkpoint())
+            .withColumn("_range", F.spark_partition_id()).transform(checkpointed))
     within = Window.partitionBy("_range", *group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     earlier = Window.partitionBy(*group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     ahead = (laid.groupBy("_range", *group).agg(F.sum(value).alias("_sum"))

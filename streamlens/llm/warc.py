@@ -26,7 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamlens.session import scratch_path
+from streamlens.session import checkpointed, scratch_path
 from streamlens.tables import read_table
 
 #: Uncompressed bytes after which a task begins another archive.
@@ -131,7 +131,7 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
     fs.FileSystem.from_uri(folder)[0].create_dir(fs.FileSystem.from_uri(folder)[1])
     kind = pages.schema[id_col].dataType.simpleString()
     return (pages.select(id_col, url_col, payload_col)
-            .mapInArrow(write, f"id {kind}, archive string, payload_bytes long, payload_digest string").checkpoint())
+            .mapInArrow(write, f"id {kind}, archive string, payload_bytes long, payload_digest string").transform(checkpointed))
 
 
 def find_revisits(records: DataFrame, least_bytes: int = 0) -> DataFrame:
@@ -182,7 +182,7 @@ def normalise_archives(records: DataFrame, revisits: DataFrame, folder: str, tar
                                                         .alias("refers_to"))
     # A fixed number of partitions: by their few bytes, all archives would go to one task.
     return (revisits.unionByName(files).repartition(max(1, files.count()), "archive").groupBy("archive")
-            .applyInArrow(rewrite, "archive string").checkpoint())
+            .applyInArrow(rewrite, "archive string").transform(checkpointed))
 
 
 def read_archives(archives: DataFrame, folder: str) -> DataFrame:
