@@ -33,7 +33,8 @@ def sign_code(vector: Column) -> Column:
         part = F.slice(vector, i * 64 + 1, F.lit(64))
         return F.aggregate(part, F.lit(0).cast("long"), lambda code, x: F.shiftleft(code, 1).bitwiseOR(
             F.when((x > 0) & ~F.isnan(x), 1).otherwise(0).cast("long")))
-    return F.when(F.size(vector) > 0, F.transform(F.sequence(F.lit(0), F.ceil(F.size(vector) / 64).cast("int") - 1), word))
+    words = F.sequence(F.lit(0), F.ceil(F.size(vector) / 64).cast("int") - 1)
+    return F.when(F.size(vector) > 0, F.transform(words, word))
 
 
 def search_codes(codes: np.ndarray, ids: np.ndarray, queries: np.ndarray, k: int) -> tuple[np.ndarray, ...]:

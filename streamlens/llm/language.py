@@ -13,10 +13,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamlens.llm.texts import map_texts, process_store, slices, split_words
+from streamlens.llm.texts import Kernel, keep_texts, map_texts, process_store, slices, split_words
 from streamlens.tables import read_table
 
 #: First code point of each range of scripts, and the script's number. Scripts
@@ -167,18 +168,8 @@ def best_path(scores: np.ndarray, codes: np.ndarray, first: np.ndarray, penalty:
     return labels
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = 12.0, id_col: str = "doc_id",
-                       text_col: str = "text") -> DataFrame:
-    """The main language of every text and its spans:
-    ``(doc_id, lang_pred, score, spans)``.
-
-    ``spans`` lists language and number of words from the text's begin to its
-    end. The main language has the most letters; ``score`` is its share of them
-    times the mean probability of its words, weighted by letters. A null text,
-    or one without a letter, has ``und``, 0 and no spans; so has every text if
-    nothing was learned. ``penalty`` is what a change of language costs, in log
-    probability. Other columns of ``docs`` are ignored, whatever their names.
-    """
+def language_kernel(model: LanguageModel, penalty: float) -> Kernel:
+    """What :func:`identify_languages` does with a slice of ``id`` and ``text``."""
     def kernel():
         names = pa.array([*model.languages, UNKNOWN])
         count = len(model.languages)
@@ -205,20 +196,45 @@ def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = 1
             begins = np.append(True, (np.diff(labels[kept]) != 0) | (np.diff(text[kept]) != 0))[:len(kept)]
             at = np.flatnonzero(begins)
             spans = pa.StructArray.from_arrays(
-                [names.take(pa.array(labels[kept][at])), pa.array(np.diff(np.append(at, len(kept))))], ["lang", "words"])
+                [names.take(pa.array(labels[kept][at])), pa.array(np.diff(np.append(at, len(kept))))],
+                ["lang", "words"])
             bounds = np.searchsorted(text[kept][at], np.arange(n + 1)).astype(np.int32)
             return pa.RecordBatch.from_arrays(
                 [part.column("id"), names.take(pa.array(np.where(none, count, main))),
-                 pa.array(np.where(none, 0.0, np.clip(score, 0, 1))), pa.ListArray.from_arrays(pa.array(bounds), spans)],
+                 pa.array(np.where(none, 0.0, np.clip(score, 0, 1))),
+                 pa.ListArray.from_arrays(pa.array(bounds), spans)],
                 ["id", "lang_pred", "score", "spans"])
         return work
 
+    return kernel
+
+
+def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = 12.0, id_col: str = "doc_id",
+                       text_col: str = "text") -> DataFrame:
+    """The main language of every text and its spans:
+    ``(doc_id, lang_pred, score, spans)``.
+
+    ``spans`` lists language and number of words from the text's begin to its
+    end. The main language has the most letters; ``score`` is its share of them
+    times the mean probability of its words, weighted by letters. A null text,
+    or one without a letter, has ``und``, 0 and no spans; so has every text if
+    nothing was learned. ``penalty`` is what a change of language costs, in log
+    probability. Other columns of ``docs`` are ignored, whatever their names.
+    """
     kind = docs.schema[id_col].dataType.simpleString()
-    return map_texts(docs, "text", kernel,
+    return map_texts(docs, "text", language_kernel(model, penalty),
                      f"id {kind}, lang_pred string, score double, spans array<struct<lang: string, words: long>>",
                      {"id": id_col, "text": text_col}).withColumnRenamed("id", id_col)
 
 
+def keep_languages(docs: DataFrame, model: LanguageModel, least: float = 0.3, penalty: float = 12.0,
+                   text_col: str = "text") -> DataFrame:
+    """The documents, with all their columns, whose main language is known with
+    a score of at least ``least``."""
+    return keep_texts(docs, text_col, language_kernel(model, penalty), lambda found: pc.greater_equal(
+        found.column("score"), pc.if_else(pc.equal(found.column("lang_pred"), UNKNOWN), 2.0, least)))
+
+
 def held_out(key: Column, folds: int = 5) -> Column:
     """One document in ``folds`` is never learned from, by its id's checksum."""
     return F.crc32(key.cast("string").cast("binary")) % folds == 0

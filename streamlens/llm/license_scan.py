@@ -118,7 +118,7 @@ def scan_licenses(docs: DataFrame, notices: tuple[tuple[str, str], ...] = NOTICE
             distinct = words.dictionary_encode()
             plain = pc.utf8_trim(distinct.dictionary.cast(pa.large_string()), EDGES)
             number = pc.fill_null(pc.index_in(plain, pa.array([*known], pa.large_string())), -1).to_numpy()
-            codes = number[distinct.indices.to_numpy(zero_copy_only=False)] if len(distinct.dictionary) else np.zeros(0, int)
+            codes = number[distinct.indices.to_numpy(zero_copy_only=False)]
             at = np.flatnonzero(codes >= 0)
             text = np.searchsorted(first, at, side="right") - 1
             times = np.zeros((part.num_rows, len(known)), np.int32)

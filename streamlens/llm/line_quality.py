@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamlens.llm.texts import SPACE, binary_array, map_texts, text_buffer
+from streamlens.llm.texts import SPACE, Kernel, binary_array, keep_texts, map_texts, text_buffer
 from streamlens.tables import read_table
 
 SYMBOLS, CAPITALS, SMALL, DIGITS, STOPS = (np.isin(np.arange(256), list(x)) for x in (
@@ -210,7 +210,8 @@ def train_lines(docs: DataFrame, labels: DataFrame, sample: int = 2_000, rounds:
     that many are used, picked by their ids. Without both kinds there is no
     model.
     """
-    labels = labels.where("quality is not null and doc_id is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))
+    labels = (labels.where("quality is not null and doc_id is not null")
+              .groupBy("doc_id").agg(F.min("quality").alias("quality")))
     share = min(1.0, sample / max(1, labels.count()))
     picked = labels.where(F.pmod(F.xxhash64(F.lit("lines"), "doc_id"), F.lit(1 << 20)) < share * (1 << 20))
     known = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
@@ -218,10 +219,10 @@ def train_lines(docs: DataFrame, labels: DataFrame, sample: int = 2_000, rounds:
     def kernel():
         def work(part: pa.RecordBatch) -> pa.RecordBatch:
             found = describe(part.column("text"))
-            rows = pa.array(found.text)
+            rows, features = pa.array(found.text), pa.array(found.features.ravel())
             return pa.RecordBatch.from_arrays(
                 [part.column("id").take(rows), part.column("quality").take(rows).cast(pa.int64()),
-                 pa.FixedSizeListArray.from_arrays(pa.array(found.features.ravel()), FEATURES).cast(pa.list_(pa.float64()))],
+                 pa.FixedSizeListArray.from_arrays(features, FEATURES).cast(pa.list_(pa.float64()))],
                 ["id", "quality", "features"])
         return work
 
@@ -241,18 +242,8 @@ def train_lines(docs: DataFrame, labels: DataFrame, sample: int = 2_000, rounds:
     return model
 
 
-def mark_lines(docs: DataFrame, model: LineModel | None, least_content: float = 0.5, id_col: str = "doc_id",
-               text_col: str = "text") -> DataFrame:
-    """Counts, line marks and the verdict on every text: ``(doc_id, n_words,
-    word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed,
-    content_share, kept, content)``.
-
-    ``content`` has a mark for each line with a word; ``content_share`` is the
-    share of words in lines marked true. A text fails at once with under 10
-    words, or with over a fifth of them in repeated five-word windows; so does
-    a null or empty one. Without a model all lines are content. Other columns
-    of ``docs`` are ignored, whatever their names.
-    """
+def line_kernel(model: LineModel | None, least_content: float) -> Kernel:
+    """What :func:`mark_lines` does with a slice of ``id`` and ``text``."""
     def kernel():
         def work(part: pa.RecordBatch) -> pa.RecordBatch:
             found = describe(part.column("text"))
@@ -269,13 +260,34 @@ def mark_lines(docs: DataFrame, model: LineModel | None, least_content: float =
                 ["id", *found.counts, "base_failed", "content_share", "kept", "content"])
         return work
 
+    return kernel
+
+
+def mark_lines(docs: DataFrame, model: LineModel | None, least_content: float = 0.5, id_col: str = "doc_id",
+               text_col: str = "text") -> DataFrame:
+    """Counts, line marks and the verdict on every text: ``(doc_id, n_words,
+    word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed,
+    content_share, kept, content)``.
+
+    ``content`` has a mark for each line with a word; ``content_share`` is the
+    share of words in lines marked true. A text fails at once with under 10
+    words, or with over a fifth of them in repeated five-word windows; so does
+    a null or empty one. Without a model all lines are content. Other columns
+    of ``docs`` are ignored, whatever their names.
+    """
     kind = docs.schema[id_col].dataType.simpleString()
-    return map_texts(docs, "text", kernel, (
+    return map_texts(docs, "text", line_kernel(model, least_content), (
         f"id {kind}, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
         "base_failed boolean, content_share double, kept boolean, content array<boolean>"),
         {"id": id_col, "text": text_col}).withColumnRenamed("id", id_col)
 
 
+def keep_content(docs: DataFrame, model: LineModel | None, least_content: float = 0.5,
+                 text_col: str = "text") -> DataFrame:
+    """The documents, with all their columns, that :func:`mark_lines` keeps."""
+    return keep_texts(docs, text_col, line_kernel(model, least_content), lambda found: found.column("kept"))
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and verdicts for the table ``documents``, learned from ``labels``."""
     docs = read_table(spark, folder, "documents")

@@ -19,6 +19,8 @@ from streamlens.tables import read_table
 WORD = r"[^\x20\x09-\x0D]+"
 #: Characters that count against the quality of a text.
 SYMBOLS = "#*$%&|<>!"
+#: Sources up to which a plan, of about 100 bytes each, is sent to all tasks.
+BROADCAST_SOURCES = 100_000
 
 
 def word_count(text: Column) -> Column:
@@ -117,6 +119,13 @@ def cycled_weights(sizes: DataFrame, cycle: int = 3) -> DataFrame:
     return ranked.select("source", "source_size", (F.pmod(F.col("_rank") - 1, F.lit(cycle)) + 1).alias("weight"))
 
 
+def size_and_wait(seed: int, id_col: str, text_col: str) -> tuple[Column, Column]:
+    """A document's size in words and its draw."""
+    text = F.col(text_col)
+    return (word_count(text).alias("size"),
+            waiting_time(F.struct(id_col, text_col), text_quality(text), seed).alias("wait"))
+
+
 def mix_sources(docs: DataFrame, seed: int = 0, repeats: float = 3.0, id_col: str = "doc_id",
                 source_col: str = "source", text_col: str = "text") -> tuple[DataFrame, DataFrame]:
     """The documents' sizes and draws, and the plan for each source; see
@@ -126,14 +135,28 @@ def mix_sources(docs: DataFrame, seed: int = 0, repeats: float = 3.0, id_col: st
     or left together. Null sources are a source of their own. Other columns are
     ignored, whatever their names.
     """
-    text = F.col(text_col)
     sized = docs.select(
-        F.col(id_col).alias("id"), F.col(source_col).alias("source"), word_count(text).alias("size"),
-        waiting_time(F.struct(id_col, text_col), text_quality(text), seed).alias("wait")).transform(checkpointed)
+        F.col(id_col).alias("id"), F.col(source_col).alias("source"), *size_and_wait(seed, id_col, text_col)
+    ).transform(checkpointed)
     weighted = cycled_weights(sized.groupBy("source").agg(F.sum("size").alias("source_size"))).transform(checkpointed)
     return sized, source_plan(sized, weighted, repeats)
 
 
+def take_mix(docs: DataFrame, seed: int = 0, repeats: float = 3.0, id_col: str = "doc_id",
+             source_col: str = "source", text_col: str = "text") -> DataFrame:
+    """The documents of a mix, with all their columns, each as often as it is
+    taken. Draws are made again where the documents lie; only the plan, a row
+    for each source, is joined to them."""
+    _, plan = mix_sources(docs, seed, repeats, id_col, source_col, text_col)
+    if plan.count() <= BROADCAST_SOURCES:
+        plan = F.broadcast(plan)
+    drawn = docs.select(F.struct("*").alias("document"), F.col(source_col).alias("_source"),
+                        *size_and_wait(seed, id_col, text_col))
+    taken = drawn.join(plan, drawn["_source"].eqNullSafe(plan["source"]))
+    copies = F.explode(F.array_repeat("document", times_taken("size", "wait").cast("int")))
+    return taken.select(copies.alias("document")).select("document.*")
+
+
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """What a mix of the table ``documents`` takes of each document, sources
     weighing 1, 2 and 3 in turn and no document taken more than three times."""

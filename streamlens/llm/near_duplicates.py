@@ -21,7 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streamlens.llm.components import connected_components
@@ -243,6 +243,21 @@ def near_duplicates(docs: DataFrame, size: int = 5, id_col: str = "doc_id", text
                     .otherwise(F.coalesce("component_id", "first_id")).alias("component_id")))
 
 
+def keep_distinct(docs: DataFrame, size: int = 5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The documents, with all their columns, less near-duplicates: of each
+    group the one with the smallest id stays.
+
+    Of rows with the same id, or without one but with equal texts, one stays.
+    """
+    groups = near_duplicates(docs, size, id_col, text_col)
+    copies = groups.where(F.col(id_col) != F.col("component_id")).select(id_col).distinct()
+    left = docs.join(copies, id_col, "left_anti").select(docs.columns)
+    text = F.xxhash64(text_col)
+    same_row = Window.partitionBy(id_col, F.when(F.col(id_col).isNull(), text)).orderBy(text)
+    place = "its place among equal rows"
+    return left.withColumn(place, F.row_number().over(same_row)).where(F.col(place) == 1).drop(place)
+
+
 def document_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups of the table ``documents``."""
     return near_duplicates(read_table(spark, folder, "documents"))

@@ -51,7 +51,8 @@ def train_classifier(docs: DataFrame, labels: DataFrame, sample: int = 5_000) ->
     Of more than ``sample`` labelled documents about that many are used, picked
     by their ids. Without labels all weights are 0, and every chance a half.
     """
-    labels = labels.where("quality is not null and doc_id is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))
+    labels = (labels.where("quality is not null and doc_id is not null")
+              .groupBy("doc_id").agg(F.min("quality").alias("quality")))
     share = min(1.0, sample / max(1, labels.count()))
     picked = labels.where(F.pmod(F.xxhash64(F.lit("sites"), "doc_id"), F.lit(1 << 20)) < share * (1 << 20))
 
@@ -59,8 +60,8 @@ def train_classifier(docs: DataFrame, labels: DataFrame, sample: int = 5_000) ->
         def work(part: pa.RecordBatch) -> pa.RecordBatch:
             features = text_features(part.column("text"))
             rows = pa.FixedSizeListArray.from_arrays(pa.array(features.ravel()), features.shape[1])
-            return pa.RecordBatch.from_arrays([part.column("quality").cast(pa.int64()), rows.cast(pa.list_(pa.float64()))],
-                                              ["quality", "features"])
+            return pa.RecordBatch.from_arrays(
+                [part.column("quality").cast(pa.int64()), rows.cast(pa.list_(pa.float64()))], ["quality", "features"])
         return work
 
     known = map_texts(docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id"), "text", kernel,
@@ -127,7 +128,8 @@ def site_posteriors(scored: DataFrame, depth: int) -> DataFrame:
         strength = site_strength(sites, overall)
         here = reduce(lambda a, b: a & b, (F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys))
         others = (F.col("total") - F.col("evidence") + strength * above) / (F.col("n") - 1 + strength)
-        scored = (scored.join(sites, here).withColumn(f"level_{i}_quality", F.least(F.lit(0.999), F.greatest(F.lit(0.001), others)))
+        bounded = F.least(F.lit(0.999), F.greatest(F.lit(0.001), others))
+        scored = (scored.join(sites, here).withColumn(f"level_{i}_quality", bounded)
                   .drop("n", "total", "squares", *(f"_{k}" for k in keys)))
         above = F.col(f"level_{i}_quality")
     odds = log_odds(F.col("evidence")) + log_odds(above) - log_odds(F.lit(min(0.999, max(0.001, overall))))
@@ -150,4 +152,5 @@ def judge_documents(docs: DataFrame, labels: DataFrame, levels: list[str], least
 def judged_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Quality of the table ``documents``: sources are hosts, and the languages
     of a source its paths."""
-    return judge_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"), ["source", "lang"])
+    docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    return judge_documents(docs, labels, ["source", "lang"])

@@ -16,6 +16,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: Called once a task; gives the function that turns a slice into result rows.
+Kernel = Callable[[], Callable[[pa.RecordBatch], pa.RecordBatch]]
 #: Bytes of text handled at a time; a longer text makes a slice of its own.
 SLICE_BYTES = 8 << 20
 SLICE_ROWS = 50_000
@@ -72,7 +74,7 @@ def split_words(texts: pa.Array, lower: bool = False) -> tuple[pa.Array, np.ndar
     return words, np.searchsorted(starts, offsets)
 
 
-def map_texts(docs: DataFrame, text: str, kernel: Callable[[], Callable[[pa.RecordBatch], pa.RecordBatch]],
+def map_texts(docs: DataFrame, text: str, kernel: Kernel,
               schema: str, columns: dict[str, str]) -> DataFrame:
     """Run a kernel over byte-balanced slices of the documents.
 
@@ -89,6 +91,24 @@ def map_texts(docs: DataFrame, text: str, kernel: Callable[[], Callable[[pa.Reco
     return docs.select(*(F.col(f"`{old}`").alias(new) for new, old in columns.items())).mapInArrow(run, schema)
 
 
+def keep_texts(docs: DataFrame, text_col: str, kernel: Kernel,
+               verdict: Callable[[pa.RecordBatch], pa.Array]) -> DataFrame:
+    """The rows of ``docs``, with all their columns, that pass a verdict on what
+    ``kernel`` finds in their texts. Rows are judged where they lie, one by one,
+    so repeated rows and null ids need no key to be joined by."""
+    position = docs.columns.index(text_col)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        work = kernel()
+        for batch in batches:
+            text = batch.column(position)
+            rows = pa.RecordBatch.from_arrays([pa.array(np.arange(len(text))), text], ["id", "text"])
+            for part in slices(rows, "text"):
+                yield batch.slice(part.column("id")[0].as_py(), part.num_rows).filter(verdict(work(part)))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def process_store(name: str) -> dict:
     """A dictionary that outlives a task: later tasks of the same Python worker
     find in it what earlier ones put there."""

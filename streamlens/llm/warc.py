@@ -130,8 +130,8 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
 
     fs.FileSystem.from_uri(folder)[0].create_dir(fs.FileSystem.from_uri(folder)[1])
     kind = pages.schema[id_col].dataType.simpleString()
-    return (pages.select(id_col, url_col, payload_col)
-            .mapInArrow(write, f"id {kind}, archive string, payload_bytes long, payload_digest string").transform(checkpointed))
+    schema = f"id {kind}, archive string, payload_bytes long, payload_digest string"
+    return pages.select(id_col, url_col, payload_col).mapInArrow(write, schema).transform(checkpointed)
 
 
 def find_revisits(records: DataFrame, least_bytes: int = 0) -> DataFrame:
