@@ -32,7 +32,7 @@ def text_quality(text: Column) -> Column:
     """A sampling weight from 0.1 to 1: how free a text is of symbols and of
     repeated lines. A null or empty text has 1."""
     lines = F.split(text, "\n")
-    plain = F.length(F.translate(text, SYMBOLS, "")) / F.length(text)
+    plain = F.try_divide(F.length(F.translate(text, SYMBOLS, "")), F.length(text))
     fresh = F.size(F.array_distinct(lines)) / F.size(lines)
     return F.greatest(F.lit(0.1), F.coalesce(plain * plain * fresh, F.lit(1.0)))
 
