@@ -71,16 +71,20 @@ def align(left: list, right: list) -> list[tuple[int, int]]:
 def find_notice(words: list[int], notice: list[int], seeds: list[int], least: float) -> list[tuple[int, int, int]]:
     """Occurrences of a notice around the seeds: aligned words, first and last word.
 
-    A passage a quarter longer than the notice is aligned on each side of a
-    seed, for every place that the seed's word has in the notice."""
+    For every place that the seed's word has in the notice, the passage there
+    is aligned, first at the notice's own length, so that the same notice on
+    either side doesn't interfere, and then with a quarter more on both sides."""
     slack = 2 + len(notice) // 4
     found = []
     for seed in seeds:
         for place in (i for i, w in enumerate(notice) if w == words[seed]):
-            begin = max(0, seed - place - slack)
-            pairs = align(words[begin:seed + len(notice) - place + slack], notice)
-            if pairs and len(pairs) >= least * len(notice):
-                found.append((len(pairs), begin + pairs[0][0], begin + pairs[-1][0]))
+            for more in (0, slack):
+                begin = max(0, seed - place - more)
+                pairs = align(words[begin:seed + len(notice) - place + more], notice)
+                if pairs and len(pairs) >= least * len(notice):
+                    found.append((len(pairs), begin + pairs[0][0], begin + pairs[-1][0]))
+                if len(pairs) == len(notice):
+                    break
     return found
 
 

@@ -3,7 +3,7 @@
 Every line of a text is described by a few shares (symbols, capitals, repeated
 words and the like). A linear-chain conditional random field, learned from
 documents labelled good or bad, marks each line as content or boilerplate, with
-an eye on its neighbours. A document is kept if most of its words are content.
+an eye on its neighbours. A document is kept if four fifths of its words are.
 """
 
 from __future__ import annotations
@@ -206,7 +206,7 @@ def train_lines(docs: DataFrame, labels: DataFrame, sample: int = 2_000, rounds:
 
     All lines of a good document are content. Those of a bad one start as
     boilerplate; after each fit, the ones that look like content become it,
-    unless none would be left. Of more than ``sample`` labelled documents about
+    unless none would be left. The first fit leaves neighbours aside. Of more than ``sample`` labelled documents about
     that many are used, picked by their ids. Without both kinds there is no
     model.
     """
@@ -234,9 +234,10 @@ def train_lines(docs: DataFrame, labels: DataFrame, sample: int = 2_000, rounds:
     features, text = np.stack(lines["features"]), np.unique(lines["id"], return_inverse=True)[1]
     good = lines["quality"].to_numpy() > 0
     content = good.copy()
-    for _ in range(rounds):
-        model = fit_chain(features, text, content)
-        looks = mark_content(model, features, text)
+    for step in range(rounds):
+        chain = text if step else np.arange(len(text))  # at first, each line for itself
+        model = fit_chain(features, chain, content)
+        looks = mark_content(model, features, chain)
         some = np.bincount(text, ~looks) > 0
         content = good | (looks & some[text])
     return model
@@ -263,7 +264,7 @@ def line_kernel(model: LineModel | None, least_content: float) -> Kernel:
     return kernel
 
 
-def mark_lines(docs: DataFrame, model: LineModel | None, least_content: float = 0.5, id_col: str = "doc_id",
+def mark_lines(docs: DataFrame, model: LineModel | None, least_content: float = 0.8, id_col: str = "doc_id",
                text_col: str = "text") -> DataFrame:
     """Counts, line marks and the verdict on every text: ``(doc_id, n_words,
     word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed,
@@ -282,7 +283,7 @@ def mark_lines(docs: DataFrame, model: LineModel | None, least_content: float =
         {"id": id_col, "text": text_col}).withColumnRenamed("id", id_col)
 
 
-def keep_content(docs: DataFrame, model: LineModel | None, least_content: float = 0.5,
+def keep_content(docs: DataFrame, model: LineModel | None, least_content: float = 0.8,
                  text_col: str = "text") -> DataFrame:
     """The documents, with all their columns, that :func:`mark_lines` keeps."""
     return keep_texts(docs, text_col, line_kernel(model, least_content), lambda found: found.column("kept"))
