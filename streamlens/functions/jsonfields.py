@@ -24,13 +24,15 @@ def object_fields(text: Column, names: Sequence[str]) -> Column:
 
 
 def is_json_object(text: Column) -> Column:
-    """True when ``text`` is a valid JSON object (False for NULL text)."""
-    return F.coalesce(F.json_object_keys(text).isNotNull(), F.lit(False))
-
-
-def parse_json(col: Column) -> Column:
-    """Parse JSON text into a VARIANT; NULL when the text is not valid JSON."""
-    return F.try_parse_json(col)
+    """True when ``text`` is one valid JSON object and nothing else (False for
+    NULL text).
+
+    A parser stops at the end of the object. Between brackets the text has to be
+    a list of one element, so text after the object and single quotes show.
+    """
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<variant>", {"allowSingleQuotes": "false"})
+    return F.coalesce(F.json_object_keys(text).isNotNull() & (F.size(listed) == 1)
+                      & text.rlike(r"\}\s*\z"), F.lit(False))
 
 
 def kind(variant: Column) -> Column:

@@ -27,11 +27,9 @@ def java_split(col: Column, separator: str) -> Column:
     string gives ``[""]`` and a string made only of separators gives ``[]``.
     ``separator`` is a Java regular expression matching one separator.
     """
-    stripped = F.regexp_replace(col, f"(?:{separator})+$", "")
-    return (F.when(col.isNull(), F.lit(None))
-            .when(col == "", F.array(F.lit("")))
-            .when(stripped == "", F.array().cast("array<string>"))
-            .otherwise(F.split(stripped, separator)))
+    tokens = F.split(col, separator)
+    ends = F.transform(tokens, lambda token, i: F.when(token != "", i + 1).otherwise(0))
+    return F.when(col == "", F.array(F.lit(""))).otherwise(F.slice(tokens, F.lit(1), F.array_max(ends)))
 
 
 def mask_description(col: Column) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 #: Zero-padded ``yyyy-MM-dd HH:mm:ss`` with seconds 00-59 and nothing else.
-SECONDS_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-5][0-9]$"
+SECONDS_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-5][0-9]\z"
 
 SECOND_PATTERN = "yyyy-MM-dd HH:mm:ss"
 
@@ -25,8 +25,8 @@ def parse_utc_seconds(col: Column) -> Column:
 
 def utc_wall_clock(ts: Column) -> Column:
     """The UTC wall-clock time of an instant, as TIMESTAMP_NTZ."""
-    return F.convert_timezone(F.current_timezone(), F.lit("UTC"),
-                              ts.cast("timestamp_ntz"))
+    seconds = (F.unix_micros(ts).cast("decimal(20,0)") / 1_000_000).cast("decimal(18,6)")
+    return F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
 
 
 def format_utc(ts: Column, pattern: str = SECOND_PATTERN) -> Column:

@@ -1,4 +1,4 @@
-"""Join helpers: size-checked broadcast, outer joins with an explicit side
+"""Join helpers: outer joins with an explicit side
 marker, a token-anchored phrase join and an n-gram-anchored substring join."""
 
 from __future__ import annotations
@@ -6,21 +6,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Largest row count a side may have to be broadcast by :func:`broadcast_if_small`.
-BROADCAST_ROW_LIMIT = 1_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``F.broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df``.
-
-    The count runs on the (small, dimension-side) input only. Beyond the
-    bound the join is left to the planner (sort-merge, or adaptive
-    execution's runtime broadcast when the shuffled size turns out small).
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def phrase_matches(texts: DataFrame, phrases: DataFrame, *, text_id: str, text: str,
                    phrase: str) -> DataFrame:
     """Pairs where ``' ' + text + ' '`` contains ``' ' + phrase + ' '``.
@@ -28,12 +13,12 @@ def phrase_matches(texts: DataFrame, phrases: DataFrame, *, text_id: str, text:
     Texts are split at single spaces and joined on the phrase's first token,
     so only texts containing that token are ever compared; the padded
     ``contains`` then confirms the whole phrase. ``phrases`` carries any
-    extra columns through; it is broadcast when small.
+    extra columns through.
     """
     tokens = texts.select(text_id, text, F.explode(F.array_distinct(F.split(F.col(text), " ")))
                           .alias("_tok"))
     keyed = phrases.withColumn("_tok", F.split(F.col(phrase), " ").getItem(0))
-    cand = tokens.join(broadcast_if_small(keyed), "_tok")
+    cand = tokens.join(keyed, "_tok")
     padded = F.concat(F.lit(" "), F.col(text), F.lit(" "))
     return cand.filter(F.contains(padded, F.concat(F.lit(" "), F.col(phrase), F.lit(" ")))).drop("_tok")
 
@@ -45,7 +30,7 @@ def substring_matches(texts: DataFrame, needles: DataFrame, *, text_id: str, tex
     Each needle is keyed by its first ``min(anchor, len)`` characters; each
     text is expanded into its substrings of those lengths (one row per
     position) and equi-joined on them, so the check runs only on candidates
-    that share the anchor. Needles are broadcast when small.
+    that share the anchor.
     """
     keyed = (needles.filter(F.length(needle) > 0)
              .withColumn("_len", F.least(F.length(needle), F.lit(anchor)))
@@ -63,7 +48,7 @@ def substring_matches(texts: DataFrame, needles: DataFrame, *, text_id: str, tex
     exploded = grams[0]
     for g in grams[1:]:
         exploded = exploded.unionByName(g)
-    cand = exploded.join(broadcast_if_small(keyed), ["_len", "_gram"])
+    cand = exploded.join(keyed, ["_len", "_gram"])
     return cand.filter(F.contains(F.col(text), F.col(needle))).drop("_len", "_gram")
 
 

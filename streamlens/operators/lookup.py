@@ -7,8 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streamlens.operators.joins import broadcast_if_small
-
 
 class MissingKeyError(LookupError):
     """Raised by :func:`broadcast_lookup` with ``on_missing="error"``."""
@@ -20,7 +18,7 @@ def broadcast_lookup(df: DataFrame, dim: DataFrame, *, key: str, values: Sequenc
 
     ``dim`` is first reduced to one row per key (the row with the largest
     ``latest_by`` when given, so a later duplicate replaces an earlier one),
-    so the join can never multiply rows; it is broadcast when small.
+    so the join can never multiply rows.
     ``on_missing``: ``"null"`` keeps unmatched rows with NULL values,
     ``"drop"`` removes them, ``"error"`` raises :class:`MissingKeyError`.
     """
@@ -30,7 +28,7 @@ def broadcast_lookup(df: DataFrame, dim: DataFrame, *, key: str, values: Sequenc
         pick = F.max(F.struct(*values))
     one = dim.groupBy(key).agg(pick.alias("_v")).select(key, *[F.col(f"_v.{v}").alias(v) for v in values])
     one = one.withColumn("_found", F.lit(True))
-    joined = df.join(broadcast_if_small(one), key, "left")
+    joined = df.join(one, key, "left")
     if on_missing == "drop":
         joined = joined.filter(F.col("_found").isNotNull())
     elif on_missing == "error":

@@ -11,8 +11,10 @@ past the lateness go to a side output.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streamlens.functions import jsonfields as J
@@ -376,32 +378,60 @@ def time_attribute(spark: SparkSession, folder: str) -> DataFrame:
     return out
 
 
-def median_delay_seconds():
-    """A caller-supplied grouped aggregate: median arrival delay in seconds."""
-    return F.pandas_udf(_median, "double")
+def apply_to_groups(df: DataFrame, keys: dict[str, Column], logic: Callable[[pd.DataFrame], dict],
+                    columns: dict[str, str]) -> DataFrame:
+    """One row per group, made by the caller's ``logic`` from the group's rows.
+
+    ``keys`` names and defines the grouping columns, ``columns`` the results of
+    ``logic`` with their types. Each group is held in memory by one task, so keys
+    should bound it, by time for example.
+    """
+    keyed = df.select("*", *(column.alias(name) for name, column in keys.items()))
+    kinds = {name: keyed.schema[name].dataType.simpleString() for name in keys}
+    schema = ", ".join(f"{name} {kind}" for name, kind in {**kinds, **columns}.items())
+    names = [*keys, *columns]
 
+    def run(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        found = logic(rows)
+        return pd.DataFrame([[*key, *(found[c] for c in columns)]], columns=names)
 
-def _median(delay: pd.Series) -> float:
-    return float(delay.median())
+    return keyed.groupBy(*keys).applyInPandas(run, schema)
 
 
-def apply_to_groups(df: DataFrame, keys, aggregates) -> DataFrame:
-    """Run caller-supplied grouped aggregates (pandas UDFs or built-ins)."""
-    return df.groupBy(*keys).agg(*aggregates)
+def delay_summary(rows: pd.DataFrame) -> dict:
+    """Messages of a group and the median of their delays in seconds."""
+    return {"count": len(rows), "median_delay_s": float(rows["delay"].median())}
 
 
 def udf_aggregate(spark: SparkSession, folder: str) -> DataFrame:
-    """Caller logic per area and hourly event-time window: a pandas grouped
-    aggregate (median delay) next to built-in counts. Each group is bounded
-    by one hour of one area."""
-    a = read_accepted(spark, folder).withColumn(
-        "_delay", (F.unix_micros("ingest_ts") - F.unix_micros("event_ts")) / F.lit(1e6))
-    w = F.window("event_ts", "1 hour")
-    out = apply_to_groups(a, ["area", w.alias("w")],
-                          [F.count(F.lit(1)).alias("count"),
-                           median_delay_seconds()(F.col("_delay")).alias("median_delay_s")])
-    return out.select("area", F.col("w.start").alias("window_start"),
-                      F.col("w.end").alias("window_end"), "count", "median_delay_s")
+    """Messages and median arrival delay per area and hour of event time, worked
+    out by :func:`delay_summary` as an example of a caller's logic."""
+    delay = (F.unix_micros("ingest_ts") - F.unix_micros("event_ts")) / F.lit(1e6)
+    messages = read_accepted(spark, folder).select("area", "event_ts", delay.alias("delay"))
+    out = apply_to_groups(messages.withColumnRenamed("area", "_area"),
+                          {"area": F.col("_area"), "window_start": F.window("event_ts", "1 hour").start},
+                          delay_summary, {"count": "long", "median_delay_s": "double"})
+    return out.select("area", "window_start", (F.col("window_start") + F.expr("interval 1 hour")).alias("window_end"),
+                      "count", "median_delay_s")
+
+
+def action_gaps(rows: pd.DataFrame) -> dict:
+    """Actions of a group, and the median and the largest gap between them in
+    seconds; null for a single action."""
+    gaps = rows["second"].sort_values().diff().dropna()
+    return {"actions": len(rows), "median_gap": None if gaps.empty else float(gaps.median()),
+            "longest_gap": None if gaps.empty else int(gaps.max())}
+
+
+def moderator_pace(spark: SparkSession, folder: str) -> DataFrame:
+    """Per moderator and day, the typical and the longest time between two
+    actions. Copies of a message that was sent again count as one action."""
+    accepted = read_accepted(spark, folder).where("username is not null").select("msg_id", "username", "event_ts")
+    values = read_table(spark, folder, "audit_log").select("msg_id", "value")
+    actions = accepted.join(values, "msg_id").dropDuplicates(["value"]).select(
+        F.col("username").alias("_username"), "event_ts", F.unix_seconds("event_ts").alias("second"))
+    return apply_to_groups(actions, {"username": F.col("_username"), "day": utc_date(F.col("event_ts"))},
+                           action_gaps, {"actions": "long", "median_gap": "double", "longest_gap": "long"})
 
 
 def preview(df: DataFrame, rows: int = 20, schema: bool = True) -> DataFrame:

@@ -18,7 +18,6 @@ from streamlens.functions import jsonfields as J
 from streamlens.functions.text import comma_items
 from streamlens.functions.times import parse_utc_seconds, utc_date
 from streamlens.operators.barrier import evaluate_once
-from streamlens.operators.joins import broadcast_if_small
 from streamlens.tables import read_table
 
 
@@ -53,17 +52,17 @@ def mapping_validity(snapshots: DataFrame) -> DataFrame:
 
 
 def parse_logs(raw: DataFrame) -> DataFrame:
-    """Messages with their top-level fields: msg_id, ingest_ts, is_obj,
+    """Messages with their top-level fields: msg_id, ingest_ts, value, is_obj,
     country (countryCode when a JSON string), dt (when a JSON string), and
     data (the elements when data is a JSON array)."""
     f = J.object_fields(F.col("value"), ("dt", "countryCode", "data"))
     staged = raw.select("msg_id", "ingest_ts", "value", f.alias("_f"))
     return evaluate_once(staged.select(
-        "msg_id", "ingest_ts",
+        "msg_id", "ingest_ts", "value",
         J.is_json_object(F.col("value")).alias("is_obj"),
         J.as_string(F.col("_f.countryCode")).alias("country"),
         J.as_string(F.col("_f.dt")).alias("dt"),
-        J.as_array(F.col("_f.data")).alias("data")), passthrough=("msg_id", "ingest_ts"))
+        J.as_array(F.col("_f.data")).alias("data")), passthrough=("msg_id", "ingest_ts", "value"))
 
 
 def clean_elements(messages: DataFrame) -> DataFrame:
@@ -84,9 +83,9 @@ def enrich(elements: DataFrame, validity: DataFrame) -> DataFrame:
     """Left as-of join: the area of ``country`` in the snapshot in effect at
     ``ingest_ts`` (NULL before the first published snapshot or when the code
     is not mapped)."""
-    dim = broadcast_if_small(validity.select(
+    dim = validity.select(
         F.col("country_code").alias("_code"), F.col("area"),
-        F.col("snapshot_ts").alias("_from"), F.col("valid_to").alias("_to")))
+        F.col("snapshot_ts").alias("_from"), F.col("valid_to").alias("_to"))
     cond = ((elements.country == dim._code) & (elements.ingest_ts >= dim._from)
             & (dim._to.isNull() | (elements.ingest_ts < dim._to)))
     return elements.join(dim, cond, "left").drop("_code", "_from", "_to")
@@ -168,10 +167,26 @@ def country_area_current(spark: SparkSession, folder: str) -> DataFrame:
     mapping = area_mapping(read_table(spark, folder, "area_snapshots"))
     newest = mapping.join(published_snapshots(mapping).filter(F.col("valid_to").isNull()),
                           "snapshot_ts").select("country_code", "area")
-    return codes.join(broadcast_if_small(newest), "country_code", "left").select(
+    return codes.join(newest, "country_code", "left").select(
         "country_code", "messages", "area")
 
 
+def area_daily_overview(spark: SparkSession, folder: str) -> DataFrame:
+    """Detections beside moderation actions, per day and area. Both sides are
+    added up in one grouping, so a day or area of either side has its row."""
+    from streamlens.plans.audit import read_accepted
+    detections = cleaned(spark, folder).withColumn("_ts", parse_utc_seconds(F.col("dt"))).filter("_ts is not null")
+    nothing = F.lit(None)
+    both = detections.select(utc_date(F.col("_ts")).alias("day"), "area", "score", F.lit(1).alias("detection"),
+                             nothing.cast("int").alias("action"), nothing.cast("string").alias("username")).unionByName(
+        read_accepted(spark, folder).select(
+            utc_date(F.col("event_ts")).alias("day"), "area", nothing.cast("double").alias("score"),
+            nothing.cast("int").alias("detection"), F.lit(1).alias("action"), "username"))
+    return both.groupBy("day", "area").agg(
+        F.count("detection").alias("detections"), F.avg("score").alias("mean_score"),
+        F.count("action").alias("actions"), F.count_distinct("username").alias("moderators"))
+
+
 def audit_country_connect(spark: SparkSession, folder: str) -> DataFrame:
     """Two differently shaped topics mapped to one tagged record: accepted
     audit messages labelled by type, JSON-object logs by country code."""
@@ -197,11 +212,8 @@ def log_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Detection-log messages that yield no records, with the reason:
     ``null_value``, ``bad_json`` (not a JSON object) or ``no_data`` (an object
     whose ``data`` is missing or not an array)."""
-    raw = read_table(spark, folder, "country_logs")
-    m = parse_logs(raw)
     reason = (F.when(F.col("value").isNull(), F.lit("null_value"))
               .when(~F.col("is_obj"), F.lit("bad_json"))
               .when(F.col("data").isNull(), F.lit("no_data")))
-    return (raw.select("msg_id", "value").join(m.select("msg_id", "is_obj", "data"), "msg_id")
-            .select("msg_id", reason.alias("reason"), "value")
+    return (parse_logs(read_table(spark, folder, "country_logs")).select("msg_id", reason.alias("reason"), "value")
             .filter(F.col("reason").isNotNull()))

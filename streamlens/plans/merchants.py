@@ -15,12 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamlens.functions.text import comma_items, mask_description, trim_spaces
-from streamlens.operators.joins import broadcast_if_small, phrase_matches, substring_matches
+from streamlens.operators.joins import phrase_matches, substring_matches
 from streamlens.session import scratch_path
 from streamlens.tables import read_table
 
 #: Name of the SQL function that masks descriptions.
 MASK_FUNCTION = "mask_description"
+#: Table function for SQL: positioned tokens of a masked description.
+TOKENS_FUNCTION = "masked_tokens"
 
 #: Body of the SQL mask function; the same steps as
 #: :func:`streamlens.functions.text.mask_description`.
@@ -152,10 +154,23 @@ def merchant_substring_matches(spark: SparkSession, folder: str) -> DataFrame:
             .select("unique_transaction_id", "merchant", "keyword").distinct())
 
 
-def description_tokens(spark: SparkSession, folder: str) -> DataFrame:
-    """Positioned tokens of each masked description, through a lateral
-    generator in SQL over the registered mask function."""
+def register_tokens_function(spark: SparkSession) -> None:
+    """Register a table function for SQL: the tokens of a description once it is
+    masked, with their positions from 0."""
     register_mask_function(spark)
+    spark.sql(f"""
+        CREATE OR REPLACE TEMPORARY FUNCTION {TOKENS_FUNCTION}(description STRING)
+        RETURNS TABLE(pos INT, token STRING)
+        RETURN SELECT t.pos, t.token FROM (SELECT {MASK_FUNCTION}(description) AS masked) m
+               LATERAL VIEW posexplode(split(m.masked, ' ')) t AS pos, token
+               WHERE m.masked <> ''
+    """)
+
+
+def description_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Positioned tokens of each masked description, through the table function
+    :data:`TOKENS_FUNCTION`."""
+    register_tokens_function(spark)
     view = "streamlens_transactions_for_tokens"
     (distinct_transactions(read_transactions(spark, folder))
      .filter(F.col("description_unmasked").isNotNull())
@@ -163,10 +178,7 @@ def description_tokens(spark: SparkSession, folder: str) -> DataFrame:
      .createOrReplaceTempView(view))
     return spark.sql(f"""
         SELECT t.unique_transaction_id, tok.pos, tok.token
-        FROM (SELECT unique_transaction_id, {MASK_FUNCTION}(description_unmasked) AS masked
-              FROM {view}) t
-        LATERAL VIEW posexplode(split(t.masked, ' ')) tok AS pos, token
-        WHERE t.masked <> ''
+        FROM {view} t, LATERAL {TOKENS_FUNCTION}(t.description_unmasked) tok
     """)
 
 
@@ -187,7 +199,7 @@ def _rules_by_name(spark: SparkSession, folder: str) -> DataFrame:
 def txn_rule_inner(spark: SparkSession, folder: str) -> DataFrame:
     """Transactions joined to rules on the v4 merchant name (rules broadcast)."""
     tx = read_transactions(spark, folder).select("unique_transaction_id", "merchant_name_v4")
-    rules = broadcast_if_small(_rules_by_name(spark, folder))
+    rules = _rules_by_name(spark, folder)
     return (tx.join(rules, tx.merchant_name_v4 == rules._rule_name, "inner")
             .select("unique_transaction_id", "merchant_name_v4", "keywords"))
 
@@ -195,7 +207,7 @@ def txn_rule_inner(spark: SparkSession, folder: str) -> DataFrame:
 def txn_rule_left(spark: SparkSession, folder: str) -> DataFrame:
     """As the inner join, keeping transactions without a rule (NULL keywords)."""
     tx = read_transactions(spark, folder).select("unique_transaction_id", "merchant_name_v4")
-    rules = broadcast_if_small(_rules_by_name(spark, folder))
+    rules = _rules_by_name(spark, folder)
     return (tx.join(rules, tx.merchant_name_v4 == rules._rule_name, "left")
             .select("unique_transaction_id", "merchant_name_v4", "keywords"))
 
@@ -248,14 +260,15 @@ def write_pipe_csv(df: DataFrame, path: str, single_file: bool = True) -> None:
     out = df.coalesce(1) if single_file else df
     (out.write.mode("errorifexists").option("sep", "|").option("header", True)
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-     .option("emptyValue", "").option("nullValue", "").csv(path))
+     .option("emptyValue", "").option("nullValue", "").option("escape", '"').csv(path))
 
 
 def read_pipe_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read pipe-delimited text with a header and a declared schema; rows that
-    do not fit the schema fail the read."""
+    do not fit the schema fail the read. Values may hold line breaks, so each
+    file is read by one task: meant for small tables."""
     return (spark.read.schema(schema).option("sep", "|").option("header", True)
-            .option("mode", "FAILFAST").option("ignoreLeadingWhiteSpace", False)
+            .option("mode", "FAILFAST").option("multiLine", True).option("escape", '"').option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False).csv(path))
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamlens.functions.numbers import strict_int
+from streamlens.functions.times import utc_date
 from streamlens.operators.ranking import top_n, top_n_per_group
 from streamlens.operators.records import field, parse_delimited
 from streamlens.tables import read_table
@@ -38,6 +39,12 @@ def payment_parse(spark: SparkSession, folder: str) -> DataFrame:
     return parse_payments(read_table(spark, folder, "payment_lines"))
 
 
+def payment_rejects_by_reason(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected payment lines per UTC day and reason."""
+    rejected = payment_parse(spark, folder).filter(F.col("reason").isNotNull())
+    return rejected.groupBy(utc_date(F.col("ingest_ts")).alias("day"), "reason").agg(F.count("*").alias("lines"))
+
+
 def payments_over_threshold(spark: SparkSession, folder: str) -> DataFrame:
     """Accepted payments above :data:`THRESHOLD`."""
     return (read_payments(spark, folder).filter(F.col("money") > THRESHOLD)

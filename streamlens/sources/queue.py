@@ -1,56 +1,58 @@
 """Landing messages from a message queue with competing consumers.
 
-``consumers`` tasks each open one client, fetch what the queue holds for
-them, and return it with the delivery tags. The rows are written durably to
-``landing`` first; only then are the tags acknowledged (grouped per
-consumer). A failure before the acknowledgement re-delivers the messages,
-so delivery is at-least-once and readers de-duplicate on the message id.
+``consumers`` tasks each open one client. A task takes a batch of messages,
+writes it to a file of its own in ``landing``, and only then acknowledges the
+batch, on the client that received it: brokers accept delivery tags nowhere
+else. A failure in between delivers the batch again, so a message can land
+twice, and readers remove copies by its tag or content.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Iterator
 from typing import Any
 
-import pandas as pd
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-#: ``client_factory(consumer_index)`` opens a client with ``fetch()`` ->
-#: list of (tag, body) and ``ack(tags)``.
+#: ``client_factory(consumer_index)`` opens a client with ``fetch(limit)`` ->
+#: list of (tag, body), empty once nothing is left, ``ack(tags)`` and ``close()``.
 ConsumerFactory = Callable[[int], Any]
 
 LANDED_SCHEMA = "consumer long, tag string, body string"
 
 
 def ingest_queue(spark: SparkSession, client_factory: ConsumerFactory, landing: str,
-                 consumers: int) -> DataFrame:
-    """Fetch, land and acknowledge; returns the landed rows."""
-    def fetch(batches):
-        for pdf in batches:
-            for consumer in pdf["id"].tolist():
-                client = client_factory(int(consumer))
+                 consumers: int, batch_size: int = 1000) -> DataFrame:
+    """Take all messages off the queue; returns everything landed so far.
+
+    ``landing`` is a folder URI that ``pyarrow.fs`` opens on every executor. No
+    task holds more than ``batch_size`` messages.
+    """
+    schema = pa.schema([("consumer", pa.int64()), ("tag", pa.string()), ("body", pa.string())])
+    uri = landing if "://" in landing or landing.startswith("file:") else f"file://{landing}"
+    store, root = fs.FileSystem.from_uri(uri.replace("file:/", "file:///", 1) if uri.startswith("file:/")
+                                         and not uri.startswith("file://") else uri)
+    store.create_dir(root)
+    pq.write_table(schema.empty_table(), f"{root}/empty-{uuid.uuid4().hex}.parquet", filesystem=store)
+
+    def consume(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for consumer in batch.column(0).to_pylist():
+                client, landed = client_factory(consumer), 0
                 try:
-                    msgs = client.fetch()
+                    while messages := client.fetch(batch_size):
+                        tags, bodies = zip(*messages)
+                        rows = pa.table([[consumer] * len(tags), [str(t) for t in tags], list(bodies)], schema=schema)
+                        pq.write_table(rows, f"{root}/{uuid.uuid4().hex}.parquet", filesystem=store)
+                        client.ack(list(tags))
+                        landed += len(tags)
                 finally:
-                    getattr(client, "close", lambda: None)()
-                yield pd.DataFrame({"consumer": [int(consumer)] * len(msgs),
-                                    "tag": [str(t) for t, _ in msgs],
-                                    "body": [b for _, b in msgs]})
-
-    fetched = spark.range(consumers).repartition(consumers).mapInPandas(fetch, LANDED_SCHEMA)
-    fetched.write.mode("append").parquet(landing)
-    landed = spark.read.parquet(landing)
-
-    def ack(batches):
-        for pdf in batches:
-            for consumer, tags in pdf.groupby("consumer")["tag"]:
-                client = client_factory(int(consumer))
-                try:
-                    client.ack(tags.tolist())
-                finally:
-                    getattr(client, "close", lambda: None)()
-            yield pd.DataFrame({"acked": [len(pdf)]})
+                    client.close()
+                yield pa.RecordBatch.from_pydict({"landed": pa.array([landed], pa.int64())})
 
-    landed.repartition("consumer").mapInPandas(ack, "acked long").agg(F.sum("acked")).collect()
-    return landed
+    spark.range(consumers).repartition(consumers, "id").mapInArrow(consume, "landed long").collect()
+    return spark.read.schema(LANDED_SCHEMA).parquet(landing)

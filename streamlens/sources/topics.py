@@ -17,8 +17,9 @@ def topic_stream(spark: SparkSession, servers: str, topic: str, *,
                  starting_offsets: str | dict | None = "earliest",
                  starting_timestamp_ms: int | None = None,
                  max_offsets_per_trigger: int | None = None) -> DataFrame:
-    """``msg_id`` (partition-local offset), ``partition``, ``ingest_ts`` (broker
-    time) and the ``value`` as a string."""
+    """``msg_id``, ``partition``, ``ingest_ts`` (broker time) and the ``value`` as
+    a string. ``msg_id`` is the offset with the partition above its 48 bits, so
+    it is unique in the topic."""
     reader = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
               .option("subscribe", topic))
     if starting_timestamp_ms is not None:
@@ -29,9 +30,14 @@ def topic_stream(spark: SparkSession, servers: str, topic: str, *,
         reader = reader.option("startingOffsets", starting_offsets)
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
-    return reader.load().select(
-        F.col("offset").alias("msg_id"), "partition", F.col("timestamp").alias("ingest_ts"),
-        F.col("value").cast("string").alias("value"))
+    return topic_messages(reader.load())
+
+
+def topic_messages(records: DataFrame) -> DataFrame:
+    """Records as the connector gives them, shaped as :func:`topic_stream` says."""
+    msg_id = F.shiftleft(F.col("partition").cast("long"), 48).bitwiseOR(F.col("offset"))
+    return records.select(msg_id.alias("msg_id"), "partition", F.col("timestamp").alias("ingest_ts"),
+                          F.col("value").cast("string").alias("value"))
 
 
 def dedup_records(stream: DataFrame, key: str = "key", delay: str = "10 minutes",

@@ -17,15 +17,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 def table_stream(spark: SparkSession, folder: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet file(s) of table ``name`` in ``folder``.
+    """Stream table ``name`` in ``folder``, be it one Parquet file or a folder of them.
 
     The schema is taken from the existing files (file streams need one).
     """
-    schema = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet").schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    # A pattern, as a stream takes no plain path of a single file.
+    path = f"{folder.rstrip('/')}/{name}.parque[t]"
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
 def folder_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None,
@@ -71,16 +72,13 @@ def read_upserted(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFr
 
 
 def run_batches(stream: DataFrame, path: str, checkpoint: str, batches: int, *,
-                output_mode: str = "append", fmt: str = "parquet", timeout_s: float = 600.0) -> None:
+                output_mode: str = "append", fmt: str = "parquet") -> None:
     """Run until ``batches`` micro-batches with input have completed, then
     stop (the rest of the input stays for the next run from the checkpoint)."""
-    import time
-
     q = (stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
          .foreachBatch(batch_writer(path, fmt)).trigger(processingTime="0 seconds").start())
-    deadline = time.monotonic() + timeout_s
     try:
-        while time.monotonic() < deadline:
+        while q.isActive:
             progress = q.recentProgress
             done = len({p["batchId"] for p in progress if "addBatch" in p.get("durationMs", {})})
             status = q.status

@@ -8,12 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamlens.functions.times import format_utc
-from streamlens.plans.audit import accepted_messages, parse_messages
+from streamlens.plans.audit import accepted_messages
 from streamlens.plans.corpus import whitespace_tokens
 from streamlens.plans.payments import parse_payments
 from streamlens.session import scratch_path
-from streamlens.streaming.io import read_appended, read_upserted, run_available, table_stream
+from streamlens.streaming.io import (folder_stream, read_appended, read_upserted, run_available, run_batches,
+                                     table_stream)
+from streamlens.tables import read_table
 
+#: CSV files hold strings as they are, edge spaces and quotes included.
+CSV_OPTIONS = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false",
+               "ignoreTrailingWhiteSpace": "false"}
 #: Watermark delays on arrival time (the arrival-time streams are close to
 #: ordered; these only bound the state kept for open windows).
 ARRIVAL_DELAY = "1 minute"
@@ -55,12 +60,6 @@ def resumable_counts_stream(raw: DataFrame) -> DataFrame:
     return accepted_messages(raw).groupBy("type", "area").agg(F.count(F.lit(1)).alias("count"))
 
 
-def rejects_stream(raw: DataFrame) -> DataFrame:
-    """Rejected audit messages with their reason (for a quarantine table)."""
-    return (parse_messages(raw).filter(F.col("reason").isNotNull())
-            .select("msg_id", "reason", "value"))
-
-
 def _run_update(spark, stream, name, keys):
     out, ckpt = scratch_path(spark, name), scratch_path(spark, name + "-checkpoint")
     run_available(stream, out, ckpt, output_mode="update")
@@ -81,10 +80,21 @@ def windowed_word_count(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def spend_by_window(spark: SparkSession, folder: str) -> DataFrame:
-    """Streaming spend per account and 10 s window."""
-    stream = spend_by_window_stream(table_stream(spark, folder, "payment_lines"))
-    return _run_update(spark, stream, "spend_by_window", ["id", "window_start"]).select(
-        "id", "window_start", "window_end", "total", "payments")
+    """Streaming spend per account and 10 s window, appended to a CSV folder.
+
+    A window is written once the watermark passes its end, which the last lines
+    of a finite input don't do. A closing line an hour after them does; its own
+    window stays open and is never written.
+    """
+    lines = table_stream(spark, folder, "payment_lines").select("line_id", "ingest_ts", "line")
+    root = scratch_path(spark, "spend_by_window")
+    (read_table(spark, folder, "payment_lines").agg((F.max("ingest_ts") + F.expr("interval 1 hour")).alias("ingest_ts"))
+     .select(F.lit(None).cast("long").alias("line_id"), "ingest_ts", F.lit("closing,0").alias("line"))
+     .write.parquet(f"{root}/closing"))
+    closing = folder_stream(spark, f"{root}/closing", lines.schema)
+    run_spend_by_window(lines.unionByName(closing), f"{root}/csv", f"{root}/quarantine", f"{root}/checkpoint")
+    schema = "id string, window_start timestamp, window_end timestamp, total long, payments long"
+    return spark.read.schema(schema).options(**CSV_OPTIONS).csv(f"{root}/csv")
 
 
 def audit_report_native(spark: SparkSession, folder: str) -> DataFrame:
@@ -107,7 +117,7 @@ def all_topic_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 def write_csv_stream(stream: DataFrame, path: str, checkpoint: str, once: bool = True):
     """Append a stream to a CSV folder (Spark's exactly-once file sink)."""
-    w = (stream.writeStream.format("csv").option("header", True).outputMode("append")
+    w = (stream.writeStream.format("csv").options(**CSV_OPTIONS).outputMode("append")
          .option("checkpointLocation", checkpoint))
     q = (w.trigger(availableNow=True) if once else w).start(path)
     if once:
@@ -119,7 +129,6 @@ def counter_source(spark: SparkSession, folder: str, instances: int = 2) -> Data
     """The parallel counter source run as a stream: each instance emits 1..n,
     where n is the number of sensor lines."""
     from streamlens.sources.counter import counter_stream
-    from streamlens.tables import read_table
     n = read_table(spark, folder, "sensor_lines").count()
     return _run_append(spark, counter_stream(spark, instances, n), "counter_source").select(
         "instance", "value")
@@ -133,7 +142,6 @@ def resumable_counts_run(spark: SparkSession, input_path: str, schema, totals: s
     (type, area) totals and write the updated totals; returns all totals.
     With ``batches`` the run stops after that many micro-batches, leaving the
     remaining input for the next run."""
-    from streamlens.streaming.io import folder_stream, run_batches
     stream = resumable_counts_stream(folder_stream(spark, input_path, schema, max_files_per_trigger))
     if batches is None:
         run_available(stream, totals, checkpoint, output_mode="update")
@@ -146,7 +154,6 @@ def replay_lines_run(spark: SparkSession, input_path: str, schema, sink: str,
                      checkpoint: str) -> DataFrame:
     """One run of a replayable line stream into Spark's exactly-once file
     sink; a restart on the same checkpoint continues where it stopped."""
-    from streamlens.streaming.io import folder_stream
     stream = folder_stream(spark, input_path, schema, max_files_per_trigger=1).select("line_id", "line")
     q = (stream.writeStream.format("parquet").option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start(sink))
@@ -180,7 +187,7 @@ def run_to_csv(spark: SparkSession, stream: DataFrame, name: str) -> DataFrame:
     """Append a stream to a CSV folder and read the folder back."""
     out, ckpt = scratch_path(spark, name), scratch_path(spark, name + "-checkpoint")
     write_csv_stream(stream, out, ckpt)
-    return spark.read.schema(stream.schema).option("header", True).csv(out)
+    return spark.read.schema(stream.schema).options(**CSV_OPTIONS).csv(out)
 
 
 def run_spend_by_window(raw_lines: DataFrame, csv_path: str, quarantine_path: str,

@@ -27,9 +27,10 @@ def log_clean_batch(snapshots_path: str, out: str, on_records=None):
             validity = mapping_validity(spark.read.parquet(snapshots_path))
             rows = enrich(clean_elements(messages), validity).select(
                 "msg_id", "pos", "type", "score", "level", "area", "dt")
-            (rows.write.mode("overwrite").partitionBy("type")
+            # Folders are named by a copy: a folder name can't tell null from text, or "01" from 1.
+            (rows.withColumn("type_folder", F.col("type")).write.mode("overwrite").partitionBy("type_folder")
              .parquet(f"{out}/records/batch_id={batch_id}"))
-            bad = batch.join(messages.filter(~F.col("is_obj")).select("msg_id"), "msg_id", "left_semi")
+            bad = messages.filter(~F.col("is_obj")).select("msg_id", "ingest_ts", "value")
             bad.write.mode("overwrite").parquet(f"{out}/quarantine/batch_id={batch_id}")
             if on_records is not None:
                 stored = spark.read.parquet(f"{out}/records/batch_id={batch_id}")
@@ -57,10 +58,6 @@ def run_log_clean(stream: DataFrame, snapshots_path: str, out: str, checkpoint:
 
 
 def read_cleaned(spark, out: str) -> DataFrame:
-    """Cleaned records; ``type`` is read back as a string partition value
-    (``__HIVE_DEFAULT_PARTITION__`` stands for NULL type)."""
-    return (spark.read.option("basePath", f"{out}/records")
-            .schema("msg_id long, pos int, score double, level string, area string, dt string, "
-                    "batch_id int, type string")
-            .parquet(f"{out}/records")
+    """Cleaned records, as they were written."""
+    return (spark.read.parquet(f"{out}/records")
             .select("msg_id", "pos", "type", "score", "level", "area", "dt"))

@@ -49,10 +49,14 @@ def test_jdbc_roundtrip(spark, sf001):
     assert_same(accounts.jdbc_roundtrip(spark, sf001), lines_sql.JDBC_ROUNDTRIP_SQL, sf001)
 
 
-def test_account_load_stamps_one_time_per_batch(spark, sf001):
-    out = accounts.account_load(spark, sf001)
-    rows = out.collect()
-    assert len({r.load_ts for r in rows}) == 1
+def test_account_load_stamps_each_arrival_minute(spark, sf001):
+    rows = accounts.account_load(spark, sf001).collect()
+    minutes = {r.line_id: r.ingest_ts.replace(second=0, microsecond=0)
+               for r in accounts.read_accounts(spark, sf001).collect()}
+    stamps = {}
+    for r in rows:
+        stamps.setdefault(minutes[r.line_id], set()).add(r.load_ts)
+    assert all(len(s) == 1 for s in stamps.values()) and len(set.union(*stamps.values())) > 1
     want = duck(sf001).execute(lines_sql.ACCOUNTS_CTE + " SELECT line_id FROM accounts").fetchall()
     assert sorted(r.line_id for r in rows) == sorted(r[0] for r in want)
 

@@ -64,9 +64,38 @@ def test_log_clean_stream_equals_batch(spark, sf001):
         log_stream.run_log_clean(folder_stream(spark, drops, raw.schema, max_files_per_trigger=1),
                                  f"{sf001}/area_snapshots.parquet", out, ckpt)
     batch = logs.log_clean(spark, sf001)
-    streamed = log_stream.read_cleaned(spark, out).withColumn(
-        "type", F.when(F.col("type") == "__HIVE_DEFAULT_PARTITION__", None).otherwise(F.col("type")))
-    _same(batch, streamed)
+    _same(batch, log_stream.read_cleaned(spark, out))
+
+
+def test_log_clean_stream_with_equal_offsets_in_two_partitions(spark, sf001):
+    from streamlens.sources.topics import topic_messages
+    good = '{"dt":"2024-03-01 00:00:00","countryCode":"US","data":[{"type":"01","score":1},{"type":""},{"score":2}]}'
+    records = [(0, 5, good), (1, 5, good + " trailing"), (1, 6, good)]  # made-up topic records
+    raw = spark.createDataFrame(records, "partition int, offset long, value string").withColumn(
+        "timestamp", F.lit("2024-03-02").cast("timestamp"))
+    drops, out, ckpt = (scratch_path(spark, n) for n in ("two-drops", "two-out", "two-ckpt"))
+    messages = topic_messages(raw)
+    messages.write.parquet(drops)
+    sent = []
+    log_stream.run_log_clean(folder_stream(spark, drops, messages.schema), f"{sf001}/area_snapshots.parquet", out, ckpt,
+                             on_records=lambda rows: sent.extend(rows.collect()))
+    first, second = 5, (1 << 48) + 6
+    assert {r.key for r in sent} == {f"{m}:{i}" for m in (first, second) for i in range(3)}
+    assert {(r.msg_id, r.type) for r in log_stream.read_cleaned(spark, out).collect()} == {
+        (m, t) for m in (first, second) for t in ("01", "", None)}
+    assert all('"type":"01"' in r.value for r in sent if r.key.endswith(":0"))
+    bad = spark.read.parquet(f"{out}/quarantine").collect()
+    assert [(r.msg_id, r.value) for r in bad] == [((1 << 48) + 5, good + " trailing")]
+
+
+@pytest.mark.parametrize("job", ["spend_by_window", "windowed_word_count", "all_topic_messages",
+                                 "audit_report_native"])
+def test_tables_of_one_and_of_several_files_stream_alike(spark, sf001, job):
+    from streamlens.streaming import jobs
+    folder = scratch_path(spark, "several-files")
+    for name in ("payment_lines", "corpus_lines", "audit_log", "country_logs"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    _same(getattr(jobs, job)(spark, sf001), getattr(jobs, job)(spark, folder))
 
 
 def test_archive_stream_writes_date_folders(spark, sf001):
