@@ -46,10 +46,3 @@ def _literal_regex(separator: str) -> str:
 def field(fields: Column, index: int) -> Column:
     """Field ``index`` (0-based) of a split line."""
     return F.get(fields, index)
-
-
-def split_rejects(parsed: DataFrame, reason: str = "reason") -> tuple[DataFrame, DataFrame]:
-    """``(accepted, rejected)`` from a parse result: accepted rows without the
-    reason column, rejected rows with it (for a quarantine output)."""
-    ok = F.col(reason).isNull()
-    return parsed.filter(ok).drop(reason), parsed.filter(~ok)

@@ -20,11 +20,6 @@ def branch(df: DataFrame, name: str, column: str = "routes") -> DataFrame:
     return df.filter(F.array_contains(column, name)).drop(column)
 
 
-def write_branches(df: DataFrame, column: str, path: str) -> None:
-    """Write each value of ``column`` to its own folder in one pass."""
-    df.write.mode("overwrite").partitionBy(column).parquet(path)
-
-
 def connect(a: DataFrame, b: DataFrame, map_a: Callable[[DataFrame], DataFrame],
             map_b: Callable[[DataFrame], DataFrame], tag: str = "side") -> DataFrame:
     """Two inputs of different shapes, each mapped by its own function, as one

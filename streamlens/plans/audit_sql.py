@@ -202,3 +202,15 @@ UNION ALL
 SELECT 'log', msg_id, ingest_ts,
        CASE WHEN json_type(j, '$.countryCode') = 'VARCHAR' THEN json_extract_string(j, '$.countryCode') END
 FROM lobj"""
+
+MODERATOR_PACE_SQL = AUDIT_MESSAGES_CTE + """,
+actions AS (
+  SELECT DISTINCT a.username, timezone('UTC', a.event_ts) AS t, v.value
+  FROM accepted a JOIN audit_log v USING (msg_id) WHERE a.username IS NOT NULL
+), gaps AS (
+  SELECT username, CAST(t AS DATE) AS day,
+         date_diff('second', lag(t) OVER (PARTITION BY username, CAST(t AS DATE) ORDER BY t), t) AS gap
+  FROM actions
+)
+SELECT username, day, count(*) AS actions, CAST(median(gap) AS DOUBLE) AS median_gap, max(gap) AS longest_gap
+FROM gaps GROUP BY username, day"""

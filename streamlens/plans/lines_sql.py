@@ -181,3 +181,7 @@ LINE_STREAM_REPLAY_SQL = "SELECT line_id, line FROM sensor_lines"
 COUNTER_SOURCE_SQL = """
 SELECT CAST(i.instance AS INTEGER) AS instance, v.value
 FROM range(2) AS i(instance), range(1, (SELECT count(*) FROM sensor_lines) + 1) AS v(value)"""
+
+PAYMENT_REJECTS_BY_REASON_SQL = PAYMENTS_CTE + """
+SELECT CAST(timezone('UTC', ingest_ts) AS DATE) AS day, reason, count(*) AS lines
+FROM parsed WHERE reason IS NOT NULL GROUP BY ALL"""

@@ -1,5 +1,7 @@
 """Reference SQL (DuckDB dialect) for the detection-log and archive jobs."""
 
+from streamlens.plans.audit_sql import AUDIT_PARSED_SQL
+
 DIMENSION_CTE = r"""
 WITH dim_codes AS (
   SELECT snapshot_ts, area, upper(regexp_replace(c, '^ +| +$', '', 'g')) AS code
@@ -157,3 +159,18 @@ SELECT msg_id,
 FROM o
 WHERE value IS NULL OR NOT is_obj
    OR json_type(CASE WHEN is_obj THEN j END, '$.data') IS DISTINCT FROM 'ARRAY'"""
+
+AREA_DAILY_OVERVIEW_SQL = f"""
+WITH detections AS (
+  SELECT CAST(try_strptime(dt, '%Y-%m-%d %H:%M:%S') AS DATE) AS day, area, score FROM ({LOG_CLEAN_SQL})
+  WHERE regexp_full_match(dt, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-5][0-9]')
+    AND try_strptime(dt, '%Y-%m-%d %H:%M:%S') IS NOT NULL
+), actions AS (
+  SELECT CAST(timezone('UTC', event_ts) AS DATE) AS day, area, username FROM ({AUDIT_PARSED_SQL})
+), both_sides AS (
+  SELECT day, area, score, 1 AS detection, NULL AS action, NULL AS username FROM detections
+  UNION ALL SELECT day, area, NULL, NULL, 1, username FROM actions
+)
+SELECT day, area, count(detection) AS detections, avg(score) AS mean_score, count(action) AS actions,
+       count(DISTINCT username) AS moderators
+FROM both_sides GROUP BY day, area"""

@@ -87,20 +87,3 @@ def send_records(df: DataFrame, client_factory: ClientFactory, topic: str,
     write_partitions(df.select("key", "value"), client_factory,
                      lambda c, rows: c.send_many(topic, [(r.key, r.value) for r in rows]),
                      batch_size)
-
-
-def kafka_available(spark) -> bool:
-    """True when the Kafka data source is on the classpath."""
-    try:
-        spark._jvm.java.lang.Class.forName(
-            "org.apache.spark.sql.kafka010.KafkaSourceProvider")
-        return True
-    except Exception:
-        return False
-
-
-def write_topic(df: DataFrame, servers: str, topic: str) -> None:
-    """Write ``(key, value)`` strings to a Kafka topic with Spark's Kafka sink."""
-    (df.selectExpr("CAST(key AS STRING) AS key", "CAST(value AS STRING) AS value")
-     .write.format("kafka").option("kafka.bootstrap.servers", servers)
-     .option("topic", topic).save())

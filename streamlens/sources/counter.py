@@ -70,11 +70,3 @@ def counter_stream(spark: SparkSession, instances: int, limit: int) -> DataFrame
     register(spark)
     return (spark.readStream.format(SOURCE_NAME).option("instances", instances)
             .option("limit", limit).load())
-
-
-def counter_batch(spark: SparkSession, instances: int, limit: int) -> DataFrame:
-    """The same rows as a bounded DataFrame, generated in parallel."""
-    from pyspark.sql import functions as F
-    return spark.range(1, limit + 1).select(
-        F.explode(F.sequence(F.lit(0), F.lit(instances - 1))).alias("instance"),
-        F.col("id").alias("value"))

@@ -3,7 +3,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from streamlens.plans import accounts, audit, corpus, lines_sql, payments
+from streamlens.plans import accounts, audit, audit_sql, corpus, lines_sql, logs, logs_sql, payments
 from tests.oracle import assert_same, duck
 
 
@@ -95,3 +95,13 @@ def test_lines_per_file_from_literal_rows(spark, sf001):
     files = corpus.literal_table(spark, [("file_p0_00001.txt",), ("no_such_file",)], "file_name string")
     got = {r.file_name: r.lines for r in corpus.lines_per_file(corpus.read_lines(spark, sf001), files).collect()}
     assert got["no_such_file"] == 0 and got["file_p0_00001.txt"] > 0
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job,sql", [(audit.moderator_pace, audit_sql.MODERATOR_PACE_SQL),
+                                     (logs.area_daily_overview, logs_sql.AREA_DAILY_OVERVIEW_SQL),
+                                     (payments.payment_rejects_by_reason, lines_sql.PAYMENT_REJECTS_BY_REASON_SQL)])
+def test_daily_reports_match_sql(spark, scale, job, sql):
+    import os
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    assert_same(job(spark, folder), sql, folder)
