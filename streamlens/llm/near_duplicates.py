@@ -178,18 +178,16 @@ def enough(overlap: Column) -> Column:
     return 9 * overlap >= 4 * (F.col("a_n") + F.col("b_n"))
 
 
-def similar_pairs(pairs: DataFrame, parts: DataFrame) -> DataFrame:
-    """The pairs ``(a, a_n, b, b_n)`` whose similarity is 0.8 or more.
+def overlaps(pairs: DataFrame, near: DataFrame) -> DataFrame:
+    """Add ``overlap``, the number of common n-grams, to pairs with ``a`` and ``b``.
 
-    ``parts`` has ``(id, part, grams)``. Overlaps are counted fragment by
-    fragment, so no row holds a whole document, and then added up.
+    It is counted in each fragment of ``near`` (id, parts) and then added up.
     """
-    left = parts.select(F.col("id").alias("a"), "part", F.col("grams").alias("a_grams"))
-    right = parts.select(F.col("id").alias("b"), "part", F.col("grams").alias("b_grams"))
-    return (pairs.join(left, "a").join(right, ["b", "part"])
-            .withColumn("overlap", F.size(F.array_intersect("a_grams", "b_grams")))
-            .groupBy("a", "b", "a_n", "b_n").agg(F.sum("overlap").alias("overlap"))
-            .where(enough(F.col("overlap"))).select("a", "b"))
+    left, right = (near.select(F.col("id").alias(x), F.col("parts").alias(f"{x}_parts")) for x in "ab")
+    counts = F.zip_with("a_parts", "b_parts", lambda x, y: F.size(F.array_intersect(x, y)))
+    return (pairs.join(left, "a").join(right, "b")
+            .withColumn("overlap", F.aggregate(counts, F.lit(0), lambda total, n: total + n))
+            .drop("a_parts", "b_parts"))
 
 
 def side(rows: DataFrame, name: str, *more: str) -> DataFrame:
@@ -213,7 +211,6 @@ def near_duplicates(docs: DataFrame, size: int = 5, id_col: str = "doc_id", text
     fragments = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     near = shared_grams(docs.where(F.col(id_col).isNotNull()), size, text_col, fragments)
     near = near.join(first, "gram_set").drop("gram_set").transform(checkpointed)
-    parts = near.select("id", F.posexplode("parts").alias("part", "grams")).where(F.size("grams") > 0)
     rows = near.select(F.explode("rarest").alias("gram"), "id", "n", "shared")
     possible = enough(F.least("a_shared", "b_shared"))
 
@@ -221,19 +218,33 @@ def near_duplicates(docs: DataFrame, size: int = 5, id_col: str = "doc_id", text
     middle = rows.groupBy("gram").agg(plainest, F.count("*").alias("times")).where("times > 1").select("gram", "p.*")
     stars = (side(middle, "a").join(side(rows, "b"), "gram").where((F.col("a") != F.col("b")) & possible)
              .select("a", "a_n", "b", "b_n").distinct())
-    links = similar_pairs(stars, parts).transform(checkpointed)
+    compared = overlaps(stars, near).transform(checkpointed)
+    links = compared.where(enough(F.col("overlap"))).select("a", "b")
 
     # What is still apart within a group: all but the component of its middle
-    # is compared with every other component there.
+    # is compared with every other component there. Two members have at most so
+    # much in common as each has with the middle, and besides that at most the
+    # shared n-grams that the middle lacks. A pair counts where it meets first.
     joined = connected_components(links)
     placed = rows.join(joined, "id", "left").withColumn("at", F.coalesce("component_id", "id"))
-    mixed = placed.groupBy("gram").agg(F.min_by("at", F.struct(1 - F.col("shared") / F.col("n"), "id")).alias("main"),
-                                       F.min("at").alias("low"), F.max("at").alias("high")).where("low < high")
-    placed = placed.join(mixed.select("gram", "main"), "gram").withColumn("main", F.col("at") == F.col("main"))
-    rest = (side(placed.where("not main"), "a", "at").join(side(placed, "b", "at", "main"), "gram")
-            .where((F.col("a_at") != F.col("b_at")) & (F.col("b_main") | (F.col("a") < F.col("b"))) & possible)
-            .select("a", "a_n", "b", "b_n").distinct())
-    links = links.unionByName(similar_pairs(rest, parts))
+    middle = middle.select("gram", F.col("id").alias("middle"))
+    mixed = (placed.join(middle, "gram").groupBy("gram", "middle")
+             .agg(F.max(F.when(F.col("id") == F.col("middle"), F.col("at"))).alias("main"),
+                  F.min("at").alias("low"), F.max("at").alias("high")).where("low < high").drop("low", "high"))
+    common = compared.select(F.col("a").alias("middle"), F.col("b").alias("id"), "overlap")
+    known = F.when(F.col("id") == F.col("middle"), F.col("n")).otherwise(F.col("overlap"))
+    placed = (placed.join(mixed, "gram").join(common, ["middle", "id"], "left")
+              .withColumns({"main": F.col("at") == F.col("main"), "inside": F.coalesce(known, "n"),
+                            "outside": F.col("shared") - F.coalesce(known, F.lit(0))})
+              .drop("component_id", "overlap", "middle").transform(checkpointed))
+    placed = placed.join(placed.groupBy("id").agg(F.sort_array(F.collect_set("gram")).alias("meets")), "id")
+    reach = F.least("a_inside", "b_inside") + F.least("a_outside", "b_outside")
+    met = F.element_at(F.array_intersect("a_meets", "b_meets"), 1) == F.col("gram")
+    rest = (side(placed.where("not main"), "a", "at", "inside", "outside", "meets")
+            .join(side(placed, "b", "at", "inside", "outside", "meets", "main"), "gram")
+            .where((F.col("a_at") != F.col("b_at")) & (F.col("b_main") | (F.col("a") < F.col("b"))) & possible
+                   & enough(reach) & met).select("a", "a_n", "b", "b_n"))
+    links = links.unionByName(overlaps(rest, near).where(enough(F.col("overlap"))).select("a", "b"))
 
     linked = connected_components(links).withColumnRenamed("id", "first_id")
     return (members.join(first.withColumnRenamed("id", "first_id"), "gram_set", "left")
