@@ -67,34 +67,34 @@ def parse_logs(raw: DataFrame) -> DataFrame:
 
 def clean_elements(messages: DataFrame) -> DataFrame:
     """One row per JSON-object element of ``data``: msg_id, ingest_ts,
-    country, pos, type, score, level, dt."""
+    country, area, pos, type, score, level, dt."""
     exploded = (messages.filter(F.col("is_obj") & F.col("data").isNotNull())
-                .select("msg_id", "ingest_ts", "country", "dt",
+                .select("msg_id", "ingest_ts", "country", "area", "dt",
                         F.posexplode("data").alias("pos", "_e")))
     return (exploded.filter(J.is_object(F.col("_e")))
-            .select("msg_id", "ingest_ts", "country", "pos",
+            .select("msg_id", "ingest_ts", "country", "area", "pos",
                     J.as_string(F.try_variant_get("_e", "$.type", "variant")).alias("type"),
                     J.as_number(F.try_variant_get("_e", "$.score", "variant")).alias("score"),
                     J.as_string(F.try_variant_get("_e", "$.level", "variant")).alias("level"),
                     "dt"))
 
 
-def enrich(elements: DataFrame, validity: DataFrame) -> DataFrame:
-    """Left as-of join: the area of ``country`` in the snapshot in effect at
+def enrich(messages: DataFrame, validity: DataFrame) -> DataFrame:
+    """Left as-of join, once per message: the area of ``country`` in the snapshot in effect at
     ``ingest_ts`` (NULL before the first published snapshot or when the code
     is not mapped)."""
     dim = validity.select(
         F.col("country_code").alias("_code"), F.col("area"),
         F.col("snapshot_ts").alias("_from"), F.col("valid_to").alias("_to"))
-    cond = ((elements.country == dim._code) & (elements.ingest_ts >= dim._from)
-            & (dim._to.isNull() | (elements.ingest_ts < dim._to)))
-    return elements.join(dim, cond, "left").drop("_code", "_from", "_to")
+    cond = ((messages.country == dim._code) & (messages.ingest_ts >= dim._from)
+            & (dim._to.isNull() | (messages.ingest_ts < dim._to)))
+    return messages.join(dim, cond, "left").drop("_code", "_from", "_to")
 
 
 def cleaned(spark: SparkSession, folder: str) -> DataFrame:
     """log_clean rows plus ingest_ts and country."""
-    elements = clean_elements(parse_logs(read_table(spark, folder, "country_logs")))
-    return enrich(elements, mapping_validity(read_table(spark, folder, "area_snapshots")))
+    validity = mapping_validity(read_table(spark, folder, "area_snapshots"))
+    return clean_elements(enrich(parse_logs(read_table(spark, folder, "country_logs")), validity))
 
 
 # ---------------------------------------------------------------- the jobs

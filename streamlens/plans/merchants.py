@@ -213,11 +213,19 @@ def txn_rule_left(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rule_txn_right(spark: SparkSession, folder: str) -> DataFrame:
-    """Transactions right-joined to rules, keeping rules no transaction uses."""
+    """Transactions right-joined to rules, keeping rules no transaction uses.
+
+    An inner join can broadcast the rules, which a right join can't, so a hot
+    merchant's transactions stay where they are. Unused rules are added to it.
+    """
     tx = read_transactions(spark, folder).select("unique_transaction_id", "merchant_name_v4")
     rules = _rules_by_name(spark, folder)
-    return (tx.join(rules, tx.merchant_name_v4 == rules._rule_name, "right")
-            .select("unique_transaction_id", F.col("_rule_name").alias("merchant"), "keywords"))
+    used = tx.select("merchant_name_v4").distinct()
+    unused = rules.join(used, F.col("_rule_name") == F.col("merchant_name_v4"), "left_anti")
+    return (tx.join(rules, F.col("merchant_name_v4") == F.col("_rule_name"))
+            .select("unique_transaction_id", F.col("_rule_name").alias("merchant"), "keywords")
+            .unionByName(unused.select(F.lit(None).cast("string").alias("unique_transaction_id"),
+                                       F.col("_rule_name").alias("merchant"), "keywords")))
 
 
 def merchant_coverage_full(spark: SparkSession, folder: str) -> DataFrame:

@@ -25,7 +25,7 @@ def log_clean_batch(snapshots_path: str, out: str, on_records=None):
         messages = parse_logs(batch).persist()
         try:
             validity = mapping_validity(spark.read.parquet(snapshots_path))
-            rows = enrich(clean_elements(messages), validity).select(
+            rows = clean_elements(enrich(messages, validity)).select(
                 "msg_id", "pos", "type", "score", "level", "area", "dt")
             # Folders are named by a copy: a folder name can't tell null from text, or "01" from 1.
             (rows.withColumn("type_folder", F.col("type")).write.mode("overwrite").partitionBy("type_folder")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 TABLES = (
     "audit_log", "country_logs", "area_snapshots", "archive_lines",
     "payment_lines", "sensor_lines", "corpus_lines", "account_lines",
-    "card_transactions", "merchant_rules",
+    "card_transactions", "card_charges", "merchant_rules",
 )
 
 

@@ -89,3 +89,17 @@ def test_tokens_function_is_callable_from_sql(spark):
     found = spark.sql(f"SELECT x, pos, token FROM VALUES ('ab 12 cd'), ('99'), (NULL) v(x), "
                       f"LATERAL {merchants.TOKENS_FUNCTION}(x)").collect()
     assert sorted(map(tuple, found)) == [("ab 12 cd", 0, "ab"), ("ab 12 cd", 1, "cd")]
+
+
+def test_charge_feed_sets_misfits_apart(spark):
+    from streamlens.plans.charges import CHARGES_VIEW, load_charges
+    root = scratch_path(spark, "charges")
+    good = ['1,2024-03-01 00:00:00.000001, T1 ,2024-03-01 01:00:00.5,-5', '2,2024-03-01 00:00:00,"a,""b",,', "3,2024-03-01 00:00:00,,,7"]
+    bad = ["4,2024-03-01 00:00:00,T,", "5,2024-03-01 00:00:00,T,,1,2", "x,2024-03-01 00:00:00,T,,1", "6,2024-02-31 00:00:00,T,,1"]
+    spark.createDataFrame([(x,) for x in good + bad], "value string").write.text(f"{root}/feed")
+    found = {r.charge_id: r for r in load_charges(spark, f"{root}/feed", f"{root}/bad").collect()}
+    assert {i: r.unique_transaction_id for i, r in found.items()} == {1: " T1 ", 2: 'a,"b', 3: None}
+    assert found[1].ingest_ts.microsecond == 1 and found[1].charged_ts.microsecond == 500000
+    assert (found[1].amount_cents, found[2].charged_ts, found[2].amount_cents) == (-5, None, None)
+    assert sorted(r.value for r in spark.read.text(f"{root}/bad").collect()) == sorted(bad)
+    assert spark.table(CHARGES_VIEW).count() == len(good) + len(bad)
