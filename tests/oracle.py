@@ -10,9 +10,7 @@ import os
 
 import duckdb
 
-TABLES = ("audit_log", "country_logs", "area_snapshots", "archive_lines",
-          "payment_lines", "sensor_lines", "corpus_lines", "account_lines",
-          "card_transactions", "merchant_rules")
+from streamlens.tables import TABLES
 
 
 def data_folder(scale: str) -> str:
