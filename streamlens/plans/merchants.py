@@ -142,6 +142,29 @@ def merchant_tagging(spark: SparkSession, folder: str) -> DataFrame:
                     "merchant_name_v2", "merchant", "keyword"))
 
 
+def merchant_assignment(spark: SparkSession, folder: str) -> DataFrame:
+    """One merchant for each transaction: of those with a keyword in the
+    description and no rejection term there, the one with the longest keyword."""
+    tx = distinct_transactions(read_transactions(spark, folder)).select("unique_transaction_id", "description_unmasked")
+    rules, texts = read_rules(spark, folder), tx.filter(F.col("description_unmasked").isNotNull())
+    found = {"text_id": "unique_transaction_id", "text": "description_unmasked"}
+    matched = (phrase_matches(texts, keywords_of(rules), phrase="keyword", **found)
+               .groupBy("unique_transaction_id", "merchant").agg(F.max(F.char_length("keyword")).alias("size")))
+    refused = (phrase_matches(texts, rejections_of(rules), phrase="rejection", **found)
+               .select("unique_transaction_id", "merchant", F.lit(True).alias("refused")).distinct())
+    judged = matched.join(refused, ["unique_transaction_id", "merchant"], "left")
+    size = F.when(F.col("refused").isNull(), F.col("size"))
+    per_size = judged.groupBy("unique_transaction_id", size.alias("size")).agg(
+        F.count("*").alias("n"), F.min("merchant").alias("merchant"))
+    best = per_size.groupBy("unique_transaction_id").agg(  # null, for refused merchants, is the smallest size
+        F.max(F.struct("size", "n", "merchant")).alias("best"))
+    status = (F.when(F.col("best").isNull(), "unmatched").when(F.col("best.size").isNull(), "rejected")
+              .when(F.col("best.n") > 1, "ambiguous").otherwise("assigned"))
+    return (tx.join(best, "unique_transaction_id", "left").withColumn("status", status)
+            .select("unique_transaction_id", F.when(F.col("status") == "assigned", F.col("best.merchant")).alias("merchant"),
+                    "status"))
+
+
 def merchant_substring_matches(spark: SparkSession, folder: str) -> DataFrame:
     """Every (transaction, merchant, keyword) whose keyword occurs anywhere in
     the description, case-sensitive, with no word-boundary test."""

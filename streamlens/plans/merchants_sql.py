@@ -100,3 +100,16 @@ FROM names n"""
 
 PIPE_CSV_ROUNDTRIP_SQL = """
 SELECT merchant_name, keywords, nullif(rejection_list, '') AS rejection_list FROM merchant_rules"""
+
+MERCHANT_ASSIGNMENT_SQL = KEYWORDS_CTE + """,
+described AS (SELECT DISTINCT unique_transaction_id AS id, ' ' || description_unmasked || ' ' AS text FROM card_transactions),
+matched AS (SELECT id, merchant, max(length(keyword)) AS size FROM described JOIN keywords
+            ON contains(text, ' ' || keyword || ' ') GROUP BY id, merchant),
+refused AS (SELECT DISTINCT id, merchant FROM described JOIN rejections ON contains(text, ' ' || rejection || ' ')),
+candidates AS (SELECT * FROM matched ANTI JOIN refused USING (id, merchant)),
+best AS (SELECT id, count(*) AS n, min(merchant) AS merchant FROM candidates c
+         WHERE size = (SELECT max(size) FROM candidates o WHERE o.id = c.id) GROUP BY id)
+SELECT d.id AS unique_transaction_id, CASE WHEN n = 1 THEN merchant END AS merchant,
+       CASE WHEN n = 1 THEN 'assigned' WHEN n > 1 THEN 'ambiguous'
+            WHEN d.id IN (SELECT id FROM matched) THEN 'rejected' ELSE 'unmatched' END AS status
+FROM described d LEFT JOIN best USING (id)"""

@@ -3,7 +3,8 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from streamlens.plans import accounts, audit, audit_sql, corpus, lines_sql, logs, logs_sql, payments
+from streamlens.plans import (accounts, audit, audit_sql, corpus, lines_sql, logs, logs_sql, merchants, merchants_sql,
+                              payments)
 from tests.oracle import assert_same, duck
 
 
@@ -100,8 +101,9 @@ def test_lines_per_file_from_literal_rows(spark, sf001):
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", [(audit.moderator_pace, audit_sql.MODERATOR_PACE_SQL),
                                      (logs.area_daily_overview, logs_sql.AREA_DAILY_OVERVIEW_SQL),
+                                     (merchants.merchant_assignment, merchants_sql.MERCHANT_ASSIGNMENT_SQL),
                                      (payments.payment_rejects_by_reason, lines_sql.PAYMENT_REJECTS_BY_REASON_SQL)])
-def test_daily_reports_match_sql(spark, scale, job, sql):
+def test_reports_match_sql(spark, scale, job, sql):
     import os
     folder = os.path.join(os.environ["TEST_DATA_DIR"], scale)
     assert_same(job(spark, folder), sql, folder)
