@@ -45,7 +45,10 @@ class LineModel(NamedTuple):
 
 def sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """The sum of ``values`` between neighbouring bounds."""
-    return np.diff(np.concatenate([[0], np.cumsum(values, dtype=np.int64)])[bounds])
+    if not len(values):
+        return np.zeros(len(bounds) - 1, np.int64)
+    upto = np.cumsum(values, dtype=np.int32)
+    return np.diff(np.where(bounds > 0, upto[bounds - 1], 0).astype(np.int64))
 
 
 def repeated(keys: np.ndarray) -> np.ndarray:

@@ -26,7 +26,7 @@ MARK = np.zeros(256, dtype=bool)
 MARK[[ord(c) for c in "!\"#$%&()*+,-./:;=?@[\\]^`{}~"]] = True
 #: Bytes of new pieces sent to the tokenizer at once, and pieces remembered.
 ENCODE_BYTES = 1 << 20
-REMEMBERED = 1_000_000
+REMEMBERED = 500_000
 
 
 def cut_pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:

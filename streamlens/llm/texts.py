@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 #: Called once a task; gives the function that turns a slice into result rows.
 Kernel = Callable[[], Callable[[pa.RecordBatch], pa.RecordBatch]]
 #: Bytes of text handled at a time; a longer text makes a slice of its own.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 SLICE_ROWS = 50_000
 #: Words end at these bytes: space, and tab to carriage return.
 SPACE = np.zeros(256, dtype=bool)
