@@ -29,13 +29,11 @@ def ingest_queue(spark: SparkSession, client_factory: ConsumerFactory, landing:
                  consumers: int, batch_size: int = 1000) -> DataFrame:
     """Take all messages off the queue; returns everything landed so far.
 
-    ``landing`` is a folder URI that ``pyarrow.fs`` opens on every executor. No
-    task holds more than ``batch_size`` messages.
+    ``landing`` is a folder, by path or URI, that ``pyarrow.fs`` opens on every
+    executor. No task holds more than ``batch_size`` messages.
     """
     schema = pa.schema([("consumer", pa.int64()), ("tag", pa.string()), ("body", pa.string())])
-    uri = landing if "://" in landing or landing.startswith("file:") else f"file://{landing}"
-    store, root = fs.FileSystem.from_uri(uri.replace("file:/", "file:///", 1) if uri.startswith("file:/")
-                                         and not uri.startswith("file://") else uri)
+    store, root = fs.FileSystem.from_uri(landing)
     store.create_dir(root)
     pq.write_table(schema.empty_table(), f"{root}/empty-{uuid.uuid4().hex}.parquet", filesystem=store)
 
