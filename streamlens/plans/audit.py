@@ -415,23 +415,25 @@ def udf_aggregate(spark: SparkSession, folder: str) -> DataFrame:
                       "count", "median_delay_s")
 
 
-def action_gaps(rows: pd.DataFrame) -> dict:
-    """Actions of a group, and the median and the largest gap between them in
-    seconds; null for a single action."""
-    gaps = rows["second"].sort_values().diff().dropna()
-    return {"actions": len(rows), "median_gap": None if gaps.empty else float(gaps.median()),
-            "longest_gap": None if gaps.empty else int(gaps.max())}
-
-
-def moderator_pace(spark: SparkSession, folder: str) -> DataFrame:
-    """Per moderator and day, the typical and the longest time between two
-    actions. Copies of a message that was sent again count as one action."""
+def gap_summary(seconds: Column) -> dict[str, Column]:
+    """Of ascending times: their number, and the median and the largest gap
+    between neighbours; null for a single one."""
+    n = F.size(seconds)
+    gaps = F.sort_array(F.transform(F.sequence(F.lit(1), n - 1), lambda i: F.get(seconds, i) - F.get(seconds, i - 1)))
+    middle = (F.get(gaps, F.floor((n - 2) / 2).cast("int")) + F.get(gaps, F.floor((n - 1) / 2).cast("int"))) / 2
+    return {"actions": n.cast("long"), "median_gap": F.when(n > 1, middle), "longest_gap": F.when(n > 1, F.array_max(gaps))}
+
+
+def moderator_pace(spark: SparkSession, folder: str,
+                   logic: Callable[[Column], dict[str, Column]] = gap_summary) -> DataFrame:
+    """Per moderator and day, what the caller's ``logic`` makes of the times of
+    their actions. Copies of a message that was sent again count as one action."""
     accepted = read_accepted(spark, folder).where("username is not null").select("msg_id", "username", "event_ts")
     values = read_table(spark, folder, "audit_log").select("msg_id", "value")
-    actions = accepted.join(values, "msg_id").dropDuplicates(["value"]).select(
-        F.col("username").alias("_username"), "event_ts", F.unix_seconds("event_ts").alias("second"))
-    return apply_to_groups(actions, {"username": F.col("_username"), "day": utc_date(F.col("event_ts"))},
-                           action_gaps, {"actions": "long", "median_gap": "double", "longest_gap": "long"})
+    days = (accepted.join(values, "msg_id").dropDuplicates(["value"])
+            .groupBy("username", utc_date(F.col("event_ts")).alias("day"))
+            .agg(F.sort_array(F.collect_list(F.unix_seconds("event_ts"))).alias("seconds")))
+    return days.select("username", "day", *(column.alias(name) for name, column in logic(F.col("seconds")).items()))
 
 
 def preview(df: DataFrame, rows: int = 20, schema: bool = True) -> DataFrame:

@@ -79,9 +79,10 @@ def test_groups_run_the_callers_logic(spark, sf001):
     rows = audit.udf_aggregate(spark, sf001).collect()
     assert sum(r["count"] for r in rows) == audit.audit_parsed(spark, sf001).count()
     seconds = spark.createDataFrame([("a", s) for s in (0, 10, 10, 40)] + [("b", 5)], "who string, second long")
-    found = audit.apply_to_groups(seconds.withColumnRenamed("who", "_who"), {"who": F.col("_who")}, audit.action_gaps,
-                                  {"actions": "long", "median_gap": "double", "longest_gap": "long"}).collect()
-    assert sorted(map(tuple, found)) == [("a", 4, 10.0, 30), ("b", 1, None, None)]
+    found = audit.apply_to_groups(seconds.withColumnRenamed("who", "_who"), {"who": F.col("_who")},
+                                  lambda rows: {"span": int(rows["second"].max() - rows["second"].min())},
+                                  {"span": "long"}).collect()
+    assert sorted(map(tuple, found)) == [("a", 40), ("b", 0)]
 
 
 def test_tokens_function_is_callable_from_sql(spark):
