@@ -2,33 +2,45 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
+
+class Notice(NamedTuple):
+    """A licence, its wording, and the phrases in it that other licences word
+    differently: without one of them it is another licence's notice."""
+
+    license: str
+    text: str
+    telling: tuple[str, ...]
+
+
 #: Each notice as it usually stands in a document; a licence may have several.
-NOTICES: tuple[tuple[str, str], ...] = (
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("Apache-2.0", """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except
+NOTICES: tuple[Notice, ...] = (
+    Notice("Apache-2.0", "Licensed under the Apache License, Version 2.0.", ("Apache License", "2.0")),
+    Notice("Apache-2.0", """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except
         in compliance with the License. You may obtain a copy of the License at
         http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in writing,
         software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS
         OF ANY KIND, either express or implied. See the License for the specific language governing permissions and
-        limitations under the License."""),
-    ("MIT", "Released under the MIT License."),
-    ("MIT", """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
+        limitations under the License.""", ("Apache License", "2.0")),
+    Notice("MIT", "Released under the MIT License.", ("MIT License",)),
+    Notice("MIT", """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
         associated documentation files (the "Software"), to deal in the Software without restriction, including
         without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
         copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the
         following conditions: The above copyright notice and this permission notice shall be included in all copies
-        or substantial portions of the Software."""),
-    ("GPL-3.0-only", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0-or-later", """This program is free software: you can redistribute it and/or modify it under the terms of
+        or substantial portions of the Software.""", ("shall be included",)),
+    Notice("GPL-3.0-only", "This work is licensed under the GNU General Public License, version 3.", ("GNU General Public License", "3")),
+    Notice("GPL-3.0-or-later", """This program is free software: you can redistribute it and/or modify it under the terms of
         the GNU General Public License as published by the Free Software Foundation, either version 3 of the License,
-        or (at your option) any later version."""),
-    ("BSD-3-Clause", """Redistribution and use in source and binary forms, with or without modification, are permitted
+        or (at your option) any later version.""", ("GNU General Public License", "3", "later")),
+    Notice("BSD-3-Clause", """Redistribution and use in source and binary forms, with or without modification, are permitted
         provided that the following conditions are met: Redistributions of source code must retain the above
-        copyright notice, this list of conditions and the following disclaimer."""),
-    ("ISC", """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
-        hereby granted, provided that the above copyright notice and this permission notice appear in all copies."""),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("LicenseRef-all-rights-reserved", "All rights reserved."),
+        copyright notice, this list of conditions and the following disclaimer.""", ("Redistributions of source code",)),
+    Notice("ISC", """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
+        hereby granted, provided that the above copyright notice and this permission notice appear in all copies.""", ("this permission notice appear in all copies",)),
+    Notice("CC-BY-4.0", "Licensed under CC BY 4.0.", ("CC BY 4.0",)),
+    Notice("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0.", ("CC BY-SA 4.0",)),
+    Notice("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0.", ("CC BY-NC 4.0",)),
+    Notice("LicenseRef-all-rights-reserved", "All rights reserved.", ("All rights reserved",)),
 )

@@ -101,6 +101,23 @@ def test_licence_notices_with_changes(spark):
     assert (span.first_word, 0.95 < span.coverage < 1) == (300, True)
 
 
+def licences(spark, texts):
+    """The licences found in each text, in order."""
+    found = license_scan.scan_licenses(documents(spark, texts)).orderBy("doc_id", "first_word").collect()
+    return [[r.license for r in found if r.doc_id == i] for i in range(len(texts))]
+
+
+def test_telling_words_of_a_notice_must_be_there(spark):
+    assert all(len(license_scan.telling_runs(x)) == len(x.telling) > 0 for x in NOTICES)
+    others = ["Released under the Zlib License.", "Licensed under the Eclipse Public License, Version 2.0.",
+              "Licensed under CC BY-XY 4.0.", "Licensed under CC BY XY 4.0.",
+              "This work is licensed under the GNU General Public License, version 7.",
+              "This work is licensed under the GNU Other General Public License, version 3."]
+    assert licences(spark, others) == [[]] * len(others)
+    wrapped = "# This code is licensed under the GNU General\n# Public License, version 3."
+    assert licences(spark, [wrapped, "Licensed under the Apache License 2.0"]) == [["GPL-3.0-only"], ["Apache-2.0"]]
+
+
 def test_alignment_keeps_order():
     left, right = list("abcXdefg"), list("abcdeYfg")
     pairs = license_scan.align(left, right)
