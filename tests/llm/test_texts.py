@@ -3,7 +3,7 @@
 import re
 from collections import Counter
 
-from streamlens.llm import language, license_scan, line_quality, site_quality
+from streamlens.llm import language, license_scan, license_texts, line_quality, site_quality
 from streamlens.llm.license_texts import NOTICES
 from tests.llm.rows import ODD_TEXTS, documents, sentence
 
@@ -118,6 +118,26 @@ def test_telling_words_of_a_notice_must_be_there(spark):
     assert licences(spark, [wrapped, "Licensed under the Apache License 2.0"]) == [["GPL-3.0-only"], ["Apache-2.0"]]
 
 
+def test_every_notice_is_told_from_its_neighbours(spark):
+    assert licences(spark, [x.text for x in NOTICES]) == [[x.license] for x in NOTICES]
+    expected = {
+        "Released under the BSD License.": "LicenseRef-BSD",
+        "Licensed under the Mozilla Public License, Version 2.0.": "MPL-2.0",
+        "Licensed under CC BY-ND 4.0.": "CC-BY-ND-4.0",
+        "This work is licensed under the GNU General Public License, version 2.": "GPL-2.0-only",
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser "
+        "General Public License as published by the Free Software Foundation; either version 2.1 of the License, or "
+        "(at your option) any later version.": "LGPL-2.1-or-later",
+        license_texts.BSD_SOURCE.replace("Redistributions", "1. Redistributions")
+        + license_texts.BSD_BINARY.replace("Redistributions", "2. Redistributions")
+        + "\n *\n * " + license_texts.BSD_DISCLAIMER: "BSD-2-Clause",
+        license_texts.BSD_SOURCE + license_texts.BSD_BINARY + " 3. Neither the name of the University nor the names of "
+        "its contributors may be used to endorse or promote products derived from this software without specific prior "
+        "written permission." + license_texts.BSD_DISCLAIMER: "BSD-3-Clause",
+    }
+    assert licences(spark, [*expected]) == [[x] for x in expected.values()]
+
+
 def test_alignment_keeps_order():
     left, right = list("abcXdefg"), list("abcdeYfg")
     pairs = license_scan.align(left, right)
