@@ -169,7 +169,9 @@ def best_path(scores: np.ndarray, codes: np.ndarray, first: np.ndarray, penalty:
 
 
 def language_kernel(model: LanguageModel, penalty: float) -> Kernel:
-    """What :func:`identify_languages` does with a slice of ``id`` and ``text``."""
+    """What :func:`identify_languages` does with a slice of ``id`` and ``text``.
+    ``certainty`` is the mean probability of all words in their own span's
+    language, weighted by letters."""
     def kernel():
         names = pa.array([*model.languages, UNKNOWN])
         count = len(model.languages)
@@ -188,10 +190,12 @@ def language_kernel(model: LanguageModel, penalty: float) -> Kernel:
                 sure = np.bincount(text * count + labels, weight * np.exp(scores[codes, labels]), n * count)
                 main = shares.argmax(axis=1)
                 total = shares.sum(axis=1)
-                score = sure.reshape(n, count)[np.arange(n), main] / np.maximum(total, 1)
+                sure = sure.reshape(n, count) / np.maximum(total, 1)[:, None]
+                score, certainty = sure[np.arange(n), main], sure.sum(axis=1)
                 none = total == 0
             else:
-                labels, main, score, none = codes * 0, np.zeros(n, int), np.zeros(n), np.ones(n, bool)
+                labels, main, none = codes * 0, np.zeros(n, int), np.ones(n, bool)
+                score = certainty = np.zeros(n)
             kept = np.flatnonzero(~none[text])
             begins = np.append(True, (np.diff(labels[kept]) != 0) | (np.diff(text[kept]) != 0))[:len(kept)]
             at = np.flatnonzero(begins)
@@ -202,8 +206,8 @@ def language_kernel(model: LanguageModel, penalty: float) -> Kernel:
             return pa.RecordBatch.from_arrays(
                 [part.column("id"), names.take(pa.array(np.where(none, count, main))),
                  pa.array(np.where(none, 0.0, np.clip(score, 0, 1))),
-                 pa.ListArray.from_arrays(pa.array(bounds), spans)],
-                ["id", "lang_pred", "score", "spans"])
+                 pa.ListArray.from_arrays(pa.array(bounds), spans), pa.array(np.where(none, 0.0, certainty))],
+                ["id", "lang_pred", "score", "spans", "certainty"])
         return work
 
     return kernel
@@ -223,16 +227,18 @@ def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = 1
     """
     kind = docs.schema[id_col].dataType.simpleString()
     return map_texts(docs, "text", language_kernel(model, penalty),
-                     f"id {kind}, lang_pred string, score double, spans array<struct<lang: string, words: long>>",
-                     {"id": id_col, "text": text_col}).withColumnRenamed("id", id_col)
+                     f"id {kind}, lang_pred string, score double, spans array<struct<lang: string, words: long>>, "
+                     "certainty double", {"id": id_col, "text": text_col}
+                     ).drop("certainty").withColumnRenamed("id", id_col)
 
 
 def keep_languages(docs: DataFrame, model: LanguageModel, least: float = 0.3, penalty: float = 12.0,
                    text_col: str = "text") -> DataFrame:
-    """The documents, with all their columns, whose main language is known with
-    a score of at least ``least``."""
+    """The documents, with all their columns, whose words have a mean probability
+    of at least ``least`` in the language of their span. How many languages share
+    a text doesn't matter."""
     return keep_texts(docs, text_col, language_kernel(model, penalty), lambda found: pc.greater_equal(
-        found.column("score"), pc.if_else(pc.equal(found.column("lang_pred"), UNKNOWN), 2.0, least)))
+        found.column("certainty"), pc.if_else(pc.equal(found.column("lang_pred"), UNKNOWN), 2.0, least)))
 
 
 def held_out(key: Column, folds: int = 5) -> Column:

@@ -8,6 +8,8 @@ SCHEMA = ("doc_id long, text string, lang string, source string, n_chars long, i
 WORDS = {
     "en": "the water and this house with thing over that children would which through night morning".split(),
     "de": "der das und nicht schön über straße werden zwischen möchte können fenster größe jetzt".split(),
+    "fr": "les une dans pour avec être très même où après français quelque toujours beaucoup".split(),
+    "el": "και το είναι που για από ένα νερό δρόμος νύχτα πρωί μόνο μεταξύ μεγάλο".split(),
     "ru": "это который человек время когда вода дорога ночь утро только через между большой".split(),
 }
 

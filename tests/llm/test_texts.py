@@ -29,6 +29,15 @@ def test_languages_and_their_spans(spark):
     assert kept.schema == known.schema and {0} <= {r.doc_id for r in kept.collect()} <= set(found)
 
 
+def test_texts_in_many_languages_are_kept(spark):
+    langs = ["en", "de", "fr", "el", "ru"] * 12
+    model = language.train_languages(documents(spark, [sentence(i, 60, x) for i, x in enumerate(langs)], lang=langs))
+    mixed = [" ".join(sentence(600 + i, 40, x) for i, x in enumerate(langs[:n])) for n in (4, 5)]
+    found = language.identify_languages(documents(spark, mixed), model).orderBy("doc_id").collect()
+    assert [[s.lang for s in r.spans] for r in found] == [langs[:4], langs[:5]]
+    assert language.keep_languages(documents(spark, mixed), model).count() == 2
+
+
 def test_nothing_learned_means_no_language(spark):
     model = language.train_languages(documents(spark, ["some text"]))
     assert [r.lang_pred for r in language.identify_languages(documents(spark, ["some text"]), model).collect()] == ["und"]
