@@ -82,14 +82,15 @@ def train_languages(docs: DataFrame, sample: int = 20_000, id_col: str = "doc_id
                     lang_col: str = "lang") -> LanguageModel:
     """Learn a model from documents whose language is known.
 
-    Of more than ``sample`` such documents, about that many are used, picked by
-    their ids. Counts are added up by Spark; the driver gets one number for
+    Of a language with more than ``sample`` such documents, about that many are
+    used, picked by their ids; a rarer one is learned from all it has. Counts are added up by Spark; the driver gets one number for
     each language and bucket. Rows without a language or text are left out.
     """
-    known = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
-    share = min(1.0, sample / max(1, known.select(lang_col).count()))
-    if share < 1:
-        known = known.where(F.pmod(F.xxhash64(F.lit("language"), id_col), F.lit(1 << 20)) < share * (1 << 20))
+    known = (docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
+             .select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text")))
+    sizes = known.groupBy("lang").agg(F.count("*").alias("size"))
+    draw = F.pmod(F.xxhash64(F.lit("language"), "id"), F.lit(1 << 20)) / (1 << 20)
+    known = known.join(F.broadcast(sizes), "lang").where(draw * F.col("size") < sample)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -108,7 +109,7 @@ def train_languages(docs: DataFrame, sample: int = 20_000, id_col: str = "doc_id
                     yield pa.RecordBatch.from_arrays([pa.array([name] * len(at), pa.string()), pa.array(at),
                                                       pa.array(found[at])], ["lang", "at", "n"])
 
-    counted = (known.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
+    counted = (known.select("lang", "text")
                .mapInArrow(count, "lang string, at long, n long").groupBy("lang", "at").agg(F.sum("n").alias("n"))
                .toPandas())
     languages = sorted(set(counted["lang"]))

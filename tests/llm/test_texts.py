@@ -38,6 +38,14 @@ def test_texts_in_many_languages_are_kept(spark):
     assert language.keep_languages(documents(spark, mixed), model).count() == 2
 
 
+def test_rare_languages_are_learned_from_all_their_documents(spark):
+    langs = ["en"] * 400 + ["ru"] * 5
+    docs = documents(spark, [sentence(i, 20, x) for i, x in enumerate(langs)], lang=langs)
+    few, all_docs = (language.train_languages(docs, sample) for sample in (20, 1000))
+    assert few.languages == ["en", "ru"]
+    assert (few.triples[:, 1] == all_docs.triples[:, 1]).all() and (few.triples[:, 0] != all_docs.triples[:, 0]).any()
+
+
 def test_nothing_learned_means_no_language(spark):
     model = language.train_languages(documents(spark, ["some text"]))
     assert [r.lang_pred for r in language.identify_languages(documents(spark, ["some text"]), model).collect()] == ["und"]
