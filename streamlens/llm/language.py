@@ -28,9 +28,10 @@ SCRIPTS = ((0x0000, 1), (0x0370, 2), (0x0400, 3), (0x0530, 4), (0x0590, 5), (0x0
            (0xD7B0, 16), (0xF900, 15), (0xFB00, 1), (0xFB1D, 5), (0xFB50, 6), (0xFE70, 6), (0xFF00, 1),
            (0xFF66, 15), (0xFFA0, 13), (0x10000, 16), (0x20000, 15))
 BUCKETS = 1 << 16
-#: Words decoded at a time; a longer text is cut, and spans that meet at a cut
-#: are joined if their language is the same.
+#: Words labelled at a time; a longer text is cut. Each cut is decoded from both
+#: sides with so many words around it that the path has settled there.
 WINDOW = 4096
+MARGIN = 512
 UNKNOWN = "und"
 
 
@@ -139,16 +140,21 @@ def best_path(scores: np.ndarray, codes: np.ndarray, first: np.ndarray, penalty:
     """The language of every word on its text's best path.
 
     ``first`` bounds the texts in ``codes``. Windows of all texts are decoded
-    side by side, longest first, one word of each at a step.
+    side by side, longest first, one word of each at a step. They overlap, and
+    each gives the labels of its middle.
     """
-    starts = np.concatenate([np.arange(a, b, WINDOW) for a, b in zip(first[:-1], first[1:])] or [np.zeros(0, int)])
-    starts = starts.astype(np.int64)
-    lengths = np.minimum(WINDOW, first[np.searchsorted(first, starts, side="right")] - starts)
+    cuts = np.concatenate([np.arange(a, b, WINDOW) for a, b in zip(first[:-1], first[1:])] or [np.zeros(0, int)])
+    cuts = cuts.astype(np.int64)
+    if not len(cuts):
+        return np.zeros(len(codes), np.int32)
+    after = np.searchsorted(first, cuts, side="right")
+    starts = np.maximum(first[after - 1], cuts - MARGIN)
+    lengths = np.minimum(first[after], cuts + WINDOW + MARGIN) - starts
+    places = np.cumsum(lengths) - lengths  # of each window's labels
+    middle = np.arange(len(codes)) + np.repeat(places - starts, np.diff(np.append(cuts, len(codes))))
+    labels = np.zeros(lengths.sum(), np.int32)
     order = np.argsort(-lengths, kind="stable")
-    starts, lengths = starts[order], lengths[order]
-    labels = np.zeros(len(codes), np.int32)
-    if not len(starts):
-        return labels
+    starts, lengths, places = starts[order], lengths[order], places[order]
     active = np.searchsorted(-lengths, -np.arange(lengths[0]), side="left")
     value = scores[codes[starts]]
     own = np.arange(scores.shape[1])
@@ -163,10 +169,10 @@ def best_path(scores: np.ndarray, codes: np.ndarray, first: np.ndarray, penalty:
     state = value.argmax(axis=1)
     for t in range(lengths[0] - 1, 0, -1):
         now = state[:active[t]]
-        labels[starts[:active[t]] + t] = now
+        labels[places[:active[t]] + t] = now
         state[:active[t]] = np.take_along_axis(back[t - 1], now[:, None], 1)[:, 0]
-    labels[starts] = state
-    return labels
+    labels[places] = state
+    return labels[middle]
 
 
 def language_kernel(model: LanguageModel, penalty: float) -> Kernel:

@@ -3,6 +3,8 @@
 import re
 from collections import Counter
 
+import numpy as np
+
 from streamlens.llm import language, license_scan, license_texts, line_quality, site_quality
 from streamlens.llm.license_texts import NOTICES
 from tests.llm.rows import ODD_TEXTS, documents, sentence
@@ -46,6 +48,19 @@ def test_rare_languages_are_learned_from_all_their_documents(spark):
     assert (few.triples[:, 1] == all_docs.triples[:, 1]).all() and (few.triples[:, 0] != all_docs.triples[:, 0]).any()
 
 
+def test_long_texts_are_labelled_as_if_uncut(monkeypatch):
+    pick = np.random.default_rng(5)
+    lengths = [0, 1, 4096, 4097, 0, 9000, 13_000]
+    first = np.cumsum([0, *lengths])
+    scores = np.log(pick.dirichlet([1, 1, 1], 3000))
+    codes = pick.integers(0, 1000, first[-1]) + 1000 * (np.arange(first[-1]) // 700 % 3)
+    scores[np.arange(3000), np.arange(3000) // 1000] += 1
+    found = language.best_path(scores, codes, first, 12.0)
+    monkeypatch.setattr(language, "WINDOW", 1 << 20)
+    assert (found == language.best_path(scores, codes, first, 12.0)).all()
+    assert len(set(found)) == 3
+
+
 def test_nothing_learned_means_no_language(spark):
     model = language.train_languages(documents(spark, ["some text"]))
     assert [r.lang_pred for r in language.identify_languages(documents(spark, ["some text"]), model).collect()] == ["und"]
