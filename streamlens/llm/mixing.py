@@ -66,8 +66,7 @@ def capped_targets(sizes: DataFrame, repeats: float) -> DataFrame:
     return sizes.withColumn("target", F.least(limit, F.lit(level) * F.col("weight")))
 
 
-def source_plan(sized: DataFrame, weighted: DataFrame, repeats: float = 3.0, near: float = 0.01,
-                passes: int = 4) -> DataFrame:
+def source_plan(sized: DataFrame, weighted: DataFrame, repeats: float = 3.0, near: float = 0.01) -> DataFrame:
     """How to take each source: ``(source, source_size, target, epochs, extra)``.
 
     ``sized`` has ``source, size, wait`` for each document, ``weighted`` has
@@ -75,15 +74,17 @@ def source_plan(sized: DataFrame, weighted: DataFrame, repeats: float = 3.0, nea
     and those that a rule in ``extra`` admits once more: they fit in what the
     target still lacks and come early enough. The first document that doesn't
     fit ends a pass. Sources that then lack more than the share ``near`` of
-    their target, as small ones do, get another pass over shorter documents.
+    their target get another pass over shorter documents, until none of these
+    is left that fits.
     """
     rules = "array<struct<size: double, wait: double>>"
     plan = (capped_targets(weighted, repeats)
             .withColumn("epochs", F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0)))
             .withColumn("lacks", F.col("target") - F.col("epochs") * F.col("source_size"))
-            .withColumn("extra", F.array().cast(rules))).transform(checkpointed)
-    for _ in range(passes):
-        short = plan.where(F.col("lacks") > near * F.col("target")).withColumnRenamed("source", "_source")
+            .withColumns({"extra": F.array().cast(rules), "open": F.lit(True)})).transform(checkpointed)
+    while True:
+        short = (plan.where(F.col("open") & (F.col("lacks") > near * F.col("target")))
+                 .withColumnRenamed("source", "_source"))
         if short.isEmpty():
             break
         waiting = (sized.join(short, sized["source"].eqNullSafe(short["_source"]))
@@ -96,9 +97,10 @@ def source_plan(sized: DataFrame, weighted: DataFrame, repeats: float = 3.0, nea
         plan = (plan.join(ends, plan["source"].eqNullSafe(ends["_source"]), "left")
                 .withColumn("extra", F.when(F.col("_wait").isNull(), F.col("extra"))
                             .otherwise(F.concat("extra", rule)))
-                .withColumn("lacks", F.col("lacks") - F.coalesce("_upto", F.lit(0)))
+                .withColumns({"lacks": F.col("lacks") - F.coalesce("_upto", F.lit(0)),
+                              "open": F.col("_wait").isNotNull()})
                 .drop("_source", "_wait", "_upto")).transform(checkpointed)
-    return plan.drop("lacks", "weight")
+    return plan.drop("lacks", "weight", "open")
 
 
 def admitted(size: str, wait: str) -> Column:

@@ -85,6 +85,16 @@ def test_mix_comes_near_targets(spark):
     assert mixing.take_mix(documents(spark, [])).count() == 0
 
 
+def test_long_documents_do_not_keep_a_source_short(spark):
+    sizes = [n for i in range(8) for n in (1, 100 - i)] + [1] * 100  # each long one ends a pass
+    rows = [("a", n, float(i)) for i, n in enumerate(sizes, 1)] + [("b", 1000, 1.0)]
+    weights = [("a", sum(sizes), 100), ("b", 1000, sum(sizes) + 900)]
+    sized = spark.createDataFrame(rows, "source string, size long, wait double")
+    plan = mixing.source_plan(sized, spark.createDataFrame(weights, "source string, source_size long, weight long"))
+    taken = sized.join(plan, "source").where("source = 'a'").select("size", mixing.times_taken("size", "wait").alias("n"))
+    assert 99 <= sum(r.size * r.n for r in taken.collect()) <= 100
+
+
 def test_better_documents_are_drawn_first(spark):
     texts = [sentence(i, 20) if i % 2 else " ".join(w + "###" for w in sentence(i, 20).split()) for i in range(800)]
     sized, _ = mixing.mix_sources(documents(spark, texts, source=["a"] * 800))
