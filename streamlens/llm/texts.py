@@ -6,6 +6,7 @@ binary array over the same bytes, so no Python object is made for each word.
 
 from __future__ import annotations
 
+import ctypes
 import sys
 from collections.abc import Callable, Iterator
 from types import ModuleType
@@ -55,14 +56,19 @@ def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
         None, pa.py_buffer(np.ascontiguousarray(offsets, dtype=np.int64)), pa.py_buffer(data)])
 
 
-def split_words(texts: pa.Array, lower: bool = False) -> tuple[pa.Array, np.ndarray]:
-    """All words (runs of bytes outside :data:`SPACE`) of the texts in order,
+def lower_ascii(data: np.ndarray) -> np.ndarray:
+    """UTF-8 bytes with A to Z in lower case."""
+    return np.where((data >= 0x41) & (data <= 0x5A), data | 0x20, data)
+
+
+def split_words(texts: pa.Array, lower: bool = False, breaks: np.ndarray = SPACE) -> tuple[pa.Array, np.ndarray]:
+    """All words (runs of bytes outside ``breaks``) of the texts in order,
     and the index of each text's first word, with the number of all words.
     ``lower`` puts A to Z in lower case."""
     data, offsets = text_buffer(texts)
     if lower:
-        data = np.where((data >= 0x41) & (data <= 0x5A), data | 0x20, data)
-    solid = ~SPACE[data]
+        data = lower_ascii(data)
+    solid = ~breaks[data]
     begins = solid.copy()
     begins[1:] &= ~solid[:-1]
     inner = offsets[offsets < len(data)]
@@ -74,6 +80,16 @@ def split_words(texts: pa.Array, lower: bool = False) -> tuple[pa.Array, np.ndar
     return words, np.searchsorted(starts, offsets)
 
 
+def release_memory() -> None:
+    """Give memory that a task no longer uses back to the system. Python workers
+    serve many tasks, and each kind of work would else add to what they hold."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux":
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc has it
+        if trim:
+            trim(0)
+
+
 def map_texts(docs: DataFrame, text: str, kernel: Kernel,
               schema: str, columns: dict[str, str]) -> DataFrame:
     """Run a kernel over byte-balanced slices of the documents.
@@ -87,6 +103,7 @@ def map_texts(docs: DataFrame, text: str, kernel: Kernel,
         for batch in batches:
             for part in slices(batch, text):
                 yield work(part)
+        release_memory()
 
     return docs.select(*(F.col(f"`{old}`").alias(new) for new, old in columns.items())).mapInArrow(run, schema)
 
@@ -105,6 +122,7 @@ def keep_texts(docs: DataFrame, text_col: str, kernel: Kernel,
             rows = pa.RecordBatch.from_arrays([pa.array(np.arange(len(text))), text], ["id", "text"])
             for part in slices(rows, "text"):
                 yield batch.slice(part.column("id")[0].as_py(), part.num_rows).filter(verdict(work(part)))
+        release_memory()
 
     return docs.mapInArrow(run, docs.schema)
 
