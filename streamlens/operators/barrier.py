@@ -26,13 +26,3 @@ def evaluate_once(df: DataFrame, passthrough=()) -> DataFrame:
     computed = [c for c in df.columns if c not in passthrough]
     out = df.select(*passthrough, F.inline(F.array(F.struct(*[F.col(c) for c in computed]))))
     return out.select(*df.columns)
-
-
-def materialize(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once as Parquet under the shared checkpoint folder and
-    read it back: later passes read compact columns instead of recomputing
-    ``df``, and the lineage (and its recovery cost) ends here."""
-    from streamlens.session import scratch_path
-    path = scratch_path(df.sparkSession, name)
-    df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)

@@ -33,8 +33,7 @@ def with_watermark_status(df: DataFrame, *, event: str, order: Sequence[str],
                           window_micros: int, disorder_micros: int,
                           lateness_micros: int,
                           chunk_micros: int = MINUTE_MICROS,
-                          carried_max_micros: int | None = None,
-                          materialize: bool = False, prepare=None) -> DataFrame:
+                          carried_max_micros: int | None = None) -> DataFrame:
     """Add ``watermark``, ``window_start``, ``window_end`` and ``status``.
 
     ``event`` is the event-time column (timestamp) and ``order`` the arrival
@@ -42,22 +41,10 @@ def with_watermark_status(df: DataFrame, *, event: str, order: Sequence[str],
     watermark, so filter to the rows the job accepts first.
     ``carried_max_micros`` is the largest event time (epoch micros) of rows
     seen before ``df`` - the high-water mark a streaming job carries from one
-    micro-batch to the next. ``materialize`` and ``prepare`` are passed to
-    :func:`~streamlens.operators.sequence.arrival_scan`; with ``prepare``,
-    ``df`` holds raw rows that ``prepare`` turns into accepted rows after the
-    shuffle.
+    micro-batch to the next.
     """
-    def with_event_us(d):
-        d = prepare(d) if prepare is not None else d
-        return d.withColumn("_ev_us", F.unix_micros(F.col(event)))
-
-    if prepare is None:
-        base, prep = with_event_us(df), None
-    else:
-        base, prep = df, with_event_us
-    scanned = arrival_scan(base, order=order, chunk_micros=chunk_micros,
-                           prior_max={"_prior_us": "_ev_us"}, materialize=materialize,
-                           prepare=prep)
+    scanned = arrival_scan(df.withColumn("_ev_us", F.unix_micros(F.col(event))), order=order,
+                           chunk_micros=chunk_micros, prior_max={"_prior_us": "_ev_us"})
     columns = [c for c in scanned.columns if c not in ("_ev_us", "_prior_us")]
     prior = F.col("_prior_us")
     if carried_max_micros is not None:

@@ -29,7 +29,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamlens.functions.times import bucket_index
-from streamlens.operators.barrier import materialize as materialize_table
 
 HOUR_MICROS = 3_600_000_000
 MINUTE_MICROS = 60_000_000
@@ -42,8 +41,7 @@ def arrival_scan(df: DataFrame, *, keys: Sequence[str] = (),
                  order: Sequence[str], chunk_micros: int = HOUR_MICROS,
                  ordinal: str | None = None,
                  running_sums: dict[str, str] | None = None,
-                 prior_max: dict[str, str] | None = None,
-                 materialize: bool = False, prepare=None) -> DataFrame:
+                 prior_max: dict[str, str] | None = None) -> DataFrame:
     """Add arrival-order scans to ``df``.
 
     ``order`` lists the arrival columns; they must order each key's rows
@@ -57,16 +55,8 @@ def arrival_scan(df: DataFrame, *, keys: Sequence[str] = (),
 
     Keys may be NULL; a NULL key is a group of its own.
 
-    The rows are read twice (local scans and chunk totals). With
-    ``materialize`` they are written once as Parquet to the shared checkpoint
-    folder and both passes read that - use it when producing ``df`` is
-    expensive (parsed JSON).
-
-    ``prepare`` (a function of a DataFrame) runs after the rows are
-    partitioned: raw rows are shuffled once by chunk and parsed there, in
-    parallel, and both passes read the same shuffle output. It must keep the
-    ``order`` columns and the ``_scan_chunk`` column unchanged; the output
-    columns of the scan are then those of ``prepare``'s result.
+    Both passes read one shuffle that holds every column of ``df``, so select
+    what is needed first.
     """
     running_sums = running_sums or {}
     prior_max = prior_max or {}
@@ -78,11 +68,7 @@ def arrival_scan(df: DataFrame, *, keys: Sequence[str] = (),
     if keys:
         staged = staged.withColumn(_KEY, F.struct(*[F.col(k) for k in keys]))
     part = [_KEY, _CHUNK] if keys else [_CHUNK]
-    if materialize:
-        staged = materialize_table(staged, "scan-input")
     staged = staged.repartition(*part)
-    if prepare is not None:
-        staged = prepare(staged)
     out_cols = [c for c in staged.columns if c not in (_KEY, _CHUNK)]
 
     local_w = Window.partitionBy(*part).orderBy(*[F.col(c) for c in order])
@@ -97,10 +83,11 @@ def arrival_scan(df: DataFrame, *, keys: Sequence[str] = (),
         local_cols.append(F.max(src).over(before).alias(f"_l_{out}"))
     local = staged.select("*", *local_cols)
 
-    # Counting the order columns keeps them, like the local pass, in the
-    # shuffle both passes read, so Spark can reuse that one exchange.
+    # The chunk's last row has every column, like the local pass, so both
+    # need the same shuffle and Spark makes it once.
+    rest = [c for c in out_cols if c not in order]
     totals_aggs = [F.count(F.lit(1)).alias("_t_n"),
-                   F.max(F.struct(*[F.col(c) for c in order])).alias("_t_last")]
+                   F.max(F.struct(*[F.col(c) for c in (*order, *rest)])).alias("_t_last")]
     totals_aggs += [F.sum(src).alias(f"_t_{out}") for out, src in running_sums.items()]
     totals_aggs += [F.max(src).alias(f"_t_{out}") for out, src in prior_max.items()]
     totals = staged.groupBy(*part).agg(*totals_aggs)

@@ -11,15 +11,15 @@ past the lateness go to a side output.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streamlens.functions import jsonfields as J
-from streamlens.functions.times import (SECOND_PATTERN, bucket_index, floor_micros, format_utc,
-                                        parse_utc_seconds, utc_date)
+from streamlens.functions.times import (SECOND_PATTERN, floor_micros, format_utc, parse_utc_seconds,
+                                        utc_date)
 from streamlens.operators.barrier import evaluate_once
 from streamlens.operators.ranking import top_n_per_group
 from streamlens.operators.lateness import (DROPPED, LATE, ON_TIME, SECOND,
@@ -46,11 +46,12 @@ def parse_messages(raw: DataFrame, extra=()) -> DataFrame:
     username, reason (first failing check, in :data:`REJECT_REASONS` order),
     plus the ``extra`` input columns unchanged.
     """
+    J.accept_repeated_keys(raw.sparkSession)
     f = J.object_fields(F.col("value"), ("dt", "type", "area", "username"))
     extra = tuple(extra)
     fields = (raw.select("msg_id", "ingest_ts", "value", *extra, f.alias("_f"))
               .select("msg_id", "ingest_ts", "value", *extra,
-                      J.is_json_object(F.col("value")).alias("_is_obj"),
+                      F.col("_f").isNotNull().alias("_is_obj"),
                       J.as_string(F.col("_f.dt")).alias("_dt"),
                       J.as_string(F.col("_f.type")).alias("type"),
                       J.as_string(F.col("_f.area")).alias("area"),
@@ -89,22 +90,15 @@ def report_statuses(accepted: DataFrame, window_micros: int = REPORT_WINDOW,
         disorder_micros=REPORT_DISORDER, lateness_micros=lateness_micros)
 
 
-def raw_report_statuses(raw: DataFrame, window_micros: int = REPORT_WINDOW,
-                        lateness_micros: int = REPORT_LATENESS) -> DataFrame:
-    """:func:`report_statuses` straight from raw messages: the raw rows are
-    shuffled by arrival chunk once and parsed after the shuffle, so both
-    passes of the watermark scan share one scan and one exchange."""
-    return with_watermark_status(
-        raw.select("msg_id", "ingest_ts", "value"), event="event_ts", order=ARRIVAL,
-        window_micros=window_micros, disorder_micros=REPORT_DISORDER,
-        lateness_micros=lateness_micros,
-        prepare=lambda d: accepted_messages(d, extra=("_scan_chunk",)))
-
-
 def read_statuses(spark: SparkSession, folder: str, window_micros: int = REPORT_WINDOW,
-                  lateness_micros: int = REPORT_LATENESS) -> DataFrame:
-    return raw_report_statuses(read_table(spark, folder, "audit_log"), window_micros,
-                               lateness_micros)
+                  lateness_micros: int = REPORT_LATENESS, columns: Sequence[str] = ("type", "area")) -> DataFrame:
+    """:func:`report_statuses` of the topic, with the named fields.
+
+    Messages are parsed in the scan. Both passes of the watermark scan read one
+    shuffle of typed columns, provided that the result uses all of ``columns``.
+    """
+    accepted = read_accepted(spark, folder).select("msg_id", "ingest_ts", "event_ts", *columns)
+    return report_statuses(accepted, window_micros, lateness_micros)
 
 
 def report_from_statuses(statuses: DataFrame) -> DataFrame:
@@ -119,8 +113,8 @@ def report_from_statuses(statuses: DataFrame) -> DataFrame:
 def late_rows_from_statuses(statuses: DataFrame) -> DataFrame:
     """Dropped rows as tab-separated ``event_ms, type, area`` lines."""
     return (statuses.filter(F.col("status") == DROPPED)
-            .select("msg_id", "event_ms", "type", "area",
-                    F.concat_ws("\t", F.col("event_ms").cast("string"), "type", "area").alias("line")))
+            .select("msg_id", F.unix_millis("event_ts").alias("event_ms"), "type", "area",
+                    F.concat_ws("\t", F.unix_millis("event_ts").cast("string"), "type", "area").alias("line")))
 
 
 def documents_from_report(report: DataFrame) -> DataFrame:
@@ -147,7 +141,7 @@ def audit_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 def audit_watermarks(spark: SparkSession, folder: str) -> DataFrame:
     """Watermark seen by each accepted row and its status for 30 s windows."""
-    return (read_statuses(spark, folder)
+    return (read_statuses(spark, folder, columns=())
             .select("msg_id", "event_ts", "watermark", "window_start", "status"))
 
 
@@ -192,7 +186,7 @@ def audit_window_firings(spark: SparkSession, folder: str) -> DataFrame:
 
 def audit_lateness_by_area(spark: SparkSession, folder: str) -> DataFrame:
     """Per area and UTC day: on-time, late and dropped row counts."""
-    s = read_statuses(spark, folder)
+    s = read_statuses(spark, folder, columns=["area"])
     return (s.groupBy("area", utc_date(F.col("event_ts")).alias("day"))
             .agg(*[F.count(F.when(F.col("status") == st, 1)).alias(st)
                    for st in (ON_TIME, LATE, DROPPED)]))
@@ -276,7 +270,7 @@ def audit_key_window_summary(spark: SparkSession, folder: str) -> DataFrame:
 
     Rows dropped under 3 s windows with no allowed lateness are excluded.
     """
-    s = read_statuses(spark, folder, window_micros=3 * SECOND, lateness_micros=0)
+    s = read_statuses(spark, folder, window_micros=3 * SECOND, lateness_micros=0, columns=["username"])
     return (s.filter((F.col("status") != DROPPED) & F.col("username").isNotNull())
             .groupBy("username", "window_start", "window_end")
             .agg(F.count(F.lit(1)).alias("count"), F.min("event_ts").alias("earliest"),
@@ -300,19 +294,13 @@ def moderator_daily_activity(spark: SparkSession, folder: str) -> DataFrame:
 def moderator_sessions(spark: SparkSession, folder: str, gap_seconds: int = 300) -> DataFrame:
     """Sessions per moderator with a five-minute inactivity gap.
 
-    Raw messages are shuffled once by arrival hour and parsed after the
-    shuffle; sessions are built per (moderator, arrival hour) on that
-    partitioning and merged across hours (see ``operators.sessions``), so the
-    moderator holding a large share of the rows is not processed by a single
-    task.
+    Sessions are built per moderator and hour and merged across hours (see
+    ``operators.sessions``), so neither a moderator with a large share of the
+    rows nor a busy hour is processed by a single task.
     """
     from streamlens.operators.sessions import sessions
-    raw = read_table(spark, folder, "audit_log").select("msg_id", "ingest_ts", "value")
-    by_hour = raw.withColumn("_arrival_hour", bucket_index(F.col("ingest_ts"), HOUR_MICROS)) \
-        .repartition("_arrival_hour")
-    a = accepted_messages(by_hour, extra=("_arrival_hour",)).filter(F.col("username").isNotNull())
-    s = sessions(a, keys=["username"], time="event_ts", gap_seconds=gap_seconds, distinct=["type"],
-                 chunk_col="_arrival_hour")
+    a = read_accepted(spark, folder).filter(F.col("username").isNotNull())
+    s = sessions(a, keys=["username"], time="event_ts", gap_seconds=gap_seconds, distinct=["type"])
     return s.select("username", "session_start", "session_end",
                     F.col("rows").alias("actions"), F.col("type_distinct").alias("types"))
 

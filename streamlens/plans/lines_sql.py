@@ -2,7 +2,7 @@
 
 PAYMENTS_CTE = r"""
 WITH split AS (
-  SELECT line_id, ingest_ts, string_split(line, ',') AS f FROM payment_lines
+  SELECT line_id, ingest_ts, string_split(rtrim(line, ','), ',') AS f FROM payment_lines
 ), checked AS (
   SELECT line_id, ingest_ts, f,
     CASE WHEN len(f) <> 2 THEN 'field_count'

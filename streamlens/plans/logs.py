@@ -55,11 +55,12 @@ def parse_logs(raw: DataFrame) -> DataFrame:
     """Messages with their top-level fields: msg_id, ingest_ts, value, is_obj,
     country (countryCode when a JSON string), dt (when a JSON string), and
     data (the elements when data is a JSON array)."""
+    J.accept_repeated_keys(raw.sparkSession)
     f = J.object_fields(F.col("value"), ("dt", "countryCode", "data"))
     staged = raw.select("msg_id", "ingest_ts", "value", f.alias("_f"))
     return evaluate_once(staged.select(
         "msg_id", "ingest_ts", "value",
-        J.is_json_object(F.col("value")).alias("is_obj"),
+        F.col("_f").isNotNull().alias("is_obj"),
         J.as_string(F.col("_f.countryCode")).alias("country"),
         J.as_string(F.col("_f.dt")).alias("dt"),
         J.as_array(F.col("_f.data")).alias("data")), passthrough=("msg_id", "ingest_ts", "value"))

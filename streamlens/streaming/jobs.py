@@ -16,9 +16,10 @@ from streamlens.streaming.io import (folder_stream, read_appended, read_upserted
                                      table_stream)
 from streamlens.tables import read_table
 
-#: CSV files hold strings as they are, edge spaces and quotes included.
+#: CSV files hold strings as they are, edge spaces, quotes and line breaks
+#: included; only an empty string comes back as null.
 CSV_OPTIONS = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false",
-               "ignoreTrailingWhiteSpace": "false"}
+               "ignoreTrailingWhiteSpace": "false", "multiLine": "true"}
 #: Watermark delays on arrival time (the arrival-time streams are close to
 #: ordered; these only bound the state kept for open windows).
 ARRIVAL_DELAY = "1 minute"

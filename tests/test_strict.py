@@ -104,3 +104,33 @@ def test_charge_feed_sets_misfits_apart(spark):
     assert (found[1].amount_cents, found[2].charged_ts, found[2].amount_cents) == (-5, None, None)
     assert sorted(r.value for r in spark.read.text(f"{root}/bad").collect()) == sorted(bad)
     assert spark.table(CHARGES_VIEW).count() == len(good) + len(bad)
+
+
+def test_payment_lines_end_at_their_last_field(spark):
+    from streamlens.plans.payments import parse_payments
+    lines = ["a,7", "a,", "a,7,", "a,7,,", ",7", ",,", "", "a,7,b", "a\nb,7", ",7,"]
+    raw = spark.createDataFrame(list(enumerate(lines)), "line_id long, line string").withColumn("ingest_ts", F.current_timestamp())
+    found = {r.line_id: (r.id, r.money, r.reason) for r in parse_payments(raw).collect()}
+    paid, bad = ("a", 7, None), (None, None, "field_count")
+    assert [found[i] for i in range(len(lines))] == [
+        paid, bad, paid, paid, (None, None, "empty_id"), bad, bad, bad, ("a\nb", 7, None), (None, None, "empty_id")]
+
+
+def test_objects_with_a_repeated_key(spark):
+    from streamlens.plans.logs import clean_elements, parse_logs
+    text = '{"dt":"x","dt":"2024-03-01 00:00:00","type":"a","area":"b","countryCode":"US","data":[{"type":"t","type":"u"}]}'
+    raw = spark.createDataFrame([(1, text)], "msg_id long, value string").withColumn("ingest_ts", F.current_timestamp())
+    row = audit.parse_messages(raw).first()
+    assert (row.reason, format(row.event_ts, "%Y-%m-%d")) == (None, "2024-03-01")
+    elements = clean_elements(parse_logs(raw).withColumn("area", F.lit(None).cast("string"))).collect()
+    assert [(r.type, r.dt) for r in elements] == [("u", "2024-03-01 00:00:00")]
+
+
+def test_csv_streams_keep_line_breaks(spark):
+    from streamlens.streaming.io import folder_stream
+    from streamlens.streaming.jobs import run_to_csv
+    values = [("a\nb", 1), ("c\r\nd", 2), (' "e", ', 3), (None, 4)]
+    drops = scratch_path(spark, "breaks")
+    spark.createDataFrame(values, "id string, n int").write.parquet(drops)
+    back = run_to_csv(spark, folder_stream(spark, drops, "id string, n int"), "breaks-csv")
+    assert sorted(map(tuple, back.collect()), key=lambda r: r[1]) == values
