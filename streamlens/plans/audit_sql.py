@@ -76,6 +76,22 @@ SELECT msg_id, event_ms, type, area,
        CAST(event_ms AS VARCHAR) || chr(9) || type || chr(9) || area AS line
 FROM statuses WHERE status = 'dropped'"""
 
+AUDIT_LATE_REPAIR_SQL = REPORT_STATUSES_CTE + """
+SELECT window_start, type, area, strftime(max(event_ts), '%Y-%m-%d %H:%M:%S') AS time,
+       count(*) FILTER (status <> 'dropped') AS reported, count(*) FILTER (status = 'dropped') AS late, count(*) AS count
+FROM statuses GROUP BY window_start, type, area HAVING count(*) FILTER (status = 'dropped') > 0"""
+
+#: The report after each daily delivery; a delivery ends 15 seconds into the day.
+AUDIT_REPORT_STREAM_SQL = REPORT_STATUSES_CTE + """,
+gained AS (
+  SELECT CAST(ingest_ts - INTERVAL 15 SECOND AS DATE) AS delivery, window_start, window_end, type, area,
+         count(*) AS n, max(event_ts) AS latest
+  FROM statuses WHERE status <> 'dropped' GROUP BY ALL
+)
+SELECT delivery, window_start, window_end, type, area, strftime(max(latest) OVER upto, '%Y-%m-%d %H:%M:%S') AS time,
+       CAST(sum(n) OVER upto AS BIGINT) AS count
+FROM gained WINDOW upto AS (PARTITION BY window_start, type, area ORDER BY delivery)"""
+
 AUDIT_DOCUMENTS_SQL = REPORT_STATUSES_CTE + """,
 report AS (
   SELECT window_start, type, area, strftime(max(event_ts), '%Y-%m-%d %H:%M:%S') AS time,

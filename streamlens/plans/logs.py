@@ -11,16 +11,22 @@ valid from its snapshot time until the next published snapshot, and the
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streamlens.functions import jsonfields as J
 from streamlens.functions.text import comma_items
-from streamlens.functions.times import parse_utc_seconds, utc_date
+from streamlens.functions.times import bucket_index, parse_utc_seconds, utc_date
 from streamlens.operators.barrier import evaluate_once
+from streamlens.session import checkpointed, scratch_path
 from streamlens.tables import read_table
 
 
+DAY_MICROS = 86_400_000_000
+
+
 def area_mapping(snapshots: DataFrame) -> DataFrame:
     """Published snapshots inverted: (snapshot_ts, country_code, area, n_areas).
 
@@ -105,15 +111,54 @@ def log_clean(spark: SparkSession, folder: str) -> DataFrame:
     return cleaned(spark, folder).select("msg_id", "pos", "type", "score", "level", "area", "dt")
 
 
-def cleaned_log_records(spark: SparkSession, folder: str) -> DataFrame:
+def topic_records(rows: DataFrame) -> DataFrame:
     """Cleaned rows as keyed topic records: key ``msg_id:pos``, JSON value
     with every field present (NULL as JSON null)."""
-    c = cleaned(spark, folder)
-    value = F.to_json(F.struct("type", "score", "level", "area", "dt"),
-                      {"ignoreNullFields": "false"})
-    return c.select(F.concat_ws(":", F.col("msg_id").cast("string"),
-                                F.col("pos").cast("string")).alias("key"),
-                    value.alias("value"))
+    value = F.to_json(F.struct("type", "score", "level", "area", "dt"), {"ignoreNullFields": "false"})
+    return rows.select(F.concat_ws(":", F.col("msg_id").cast("string"), F.col("pos").cast("string")).alias("key"),
+                       value.alias("value"))
+
+
+def cleaned_log_records(spark: SparkSession, folder: str) -> DataFrame:
+    """All cleaned rows as records for the cleaned topic."""
+    return topic_records(cleaned(spark, folder))
+
+
+def backfilled(records: DataFrame, mapping: DataFrame) -> DataFrame:
+    """Records without an area whose ``country`` a later snapshot lists, with the
+    ``area`` and ``snapshot_ts`` of the first one that does.
+
+    A listing of a code repairs what arrived since the code was last listed. These
+    spans are cut into days, so a record only meets those of its code and day.
+    """
+    first = mapping.agg(F.min("snapshot_ts")).first()[0]
+    last = F.lag("snapshot_ts").over(Window.partitionBy("country_code").orderBy("snapshot_ts"))
+    start = bucket_index(F.coalesce("since", F.lit(first)), DAY_MICROS)
+    listings = (mapping.select(F.col("country_code").alias("country"), F.col("area").alias("new_area"), "snapshot_ts",
+                               last.alias("since"))
+                .withColumn("day", F.explode(F.sequence(start, bucket_index(F.col("snapshot_ts"), DAY_MICROS)))))
+    missing = (records.where("area is null and country is not null")
+               .withColumn("day", bucket_index(F.greatest("ingest_ts", F.lit(first)), DAY_MICROS)))
+    arrived = (F.col("since").isNull() | (F.col("ingest_ts") >= F.col("since"))) & (F.col("ingest_ts") < F.col("snapshot_ts"))
+    return (missing.join(listings, ["country", "day"]).where(arrived)
+            .withColumn("area", F.col("new_area")).drop("new_area", "since", "day"))
+
+
+def log_area_backfill(spark: SparkSession, folder: str,
+                      publish: Callable[[DataFrame], None] | None = None) -> DataFrame:
+    """Repair records that were published before their country code was mapped.
+
+    ``publish`` receives the repaired records under their old keys, for example
+    to send them to the cleaned topic; without it they go to a folder.
+    """
+    mapping = area_mapping(read_table(spark, folder, "area_snapshots"))
+    repaired = backfilled(cleaned(spark, folder), mapping).transform(checkpointed)
+    records = topic_records(repaired)
+    if publish:
+        publish(records)
+    else:
+        records.write.parquet(scratch_path(spark, "repaired-records"))
+    return repaired.select("msg_id", "pos", F.col("country").alias("country_code"), "area", "snapshot_ts")
 
 
 def log_score_product(spark: SparkSession, folder: str) -> DataFrame:

@@ -53,6 +53,14 @@ SELECT CAST(msg_id AS VARCHAR) || ':' || CAST(pos AS VARCHAR) AS key,
        json_object('type', type, 'score', score, 'level', level, 'area', area, 'dt', dt)::VARCHAR AS value
 FROM cleaned"""
 
+LOG_AREA_BACKFILL_SQL = LOGS_CTE + """
+SELECT e.msg_id, e.pos, e.country AS country_code, m.area, m.snapshot_ts
+FROM elements e LEFT JOIN validity v
+  ON v.country_code = e.country AND e.ingest_ts >= v.snapshot_ts AND (v.valid_to IS NULL OR e.ingest_ts < v.valid_to)
+JOIN mapping m ON m.country_code = e.country AND m.snapshot_ts > e.ingest_ts
+WHERE v.area IS NULL
+QUALIFY row_number() OVER (PARTITION BY e.msg_id, e.pos ORDER BY m.snapshot_ts) = 1"""
+
 LOG_SCORE_PRODUCT_SQL = LOGS_CTE + """
 SELECT area, count(*) AS elements, product(1 - score) AS product
 FROM cleaned WHERE score IS NOT NULL GROUP BY area"""
@@ -129,6 +137,10 @@ FROM adated"""
 ARCHIVE_DAY_COUNTS_SQL = ARCHIVE_CTE + """
 SELECT dt, count(*) AS lines, count(DISTINCT device) AS devices FROM adated GROUP BY dt"""
 
+#: The numbers of files before and after are left out, as they are open.
+ARCHIVE_COMPACTION_SQL = ARCHIVE_CTE + """
+SELECT dt, count(*) AS lines, sum(strlen(line))::BIGINT AS bytes FROM adated GROUP BY dt"""
+
 ARCHIVE_DOCUMENTS_SQL = """
 SELECT CAST(line_id AS VARCHAR) AS doc_id, json_object('data', line)::VARCHAR AS source
 FROM archive_lines WHERE line <> ''"""

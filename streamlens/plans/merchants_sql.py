@@ -34,6 +34,13 @@ MERCHANT_KEYWORD_RULES_SQL = KEYWORDS_CTE + """
 SELECT DISTINCT k.merchant, k.keyword, r.rejection
 FROM keywords k LEFT JOIN rejections r USING (merchant)"""
 
+MERCHANT_SPEND_BY_HOUR_SQL = """
+WITH names AS (SELECT unique_transaction_id, min(merchant_name_v4) AS merchant FROM card_transactions GROUP BY 1)
+SELECT merchant, date_trunc('hour', charged_ts) AS window_start, date_trunc('hour', charged_ts) + INTERVAL 1 HOUR AS window_end,
+       count(*) AS charges, CAST(sum(amount_cents) AS BIGINT) AS spend_cents
+FROM card_charges LEFT JOIN names USING (unique_transaction_id)
+WHERE charged_ts IS NOT NULL AND amount_cents IS NOT NULL GROUP BY 1, 2, 3"""
+
 MERCHANT_TAGGING_SQL = KEYWORDS_CTE + """,
 hits AS (
   SELECT DISTINCT tx.unique_transaction_id, k.merchant, k.keyword

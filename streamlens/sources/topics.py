@@ -38,11 +38,3 @@ def topic_messages(records: DataFrame) -> DataFrame:
     msg_id = F.shiftleft(F.col("partition").cast("long"), 48).bitwiseOR(F.col("offset"))
     return records.select(msg_id.alias("msg_id"), "partition", F.col("timestamp").alias("ingest_ts"),
                           F.col("value").cast("string").alias("value"))
-
-
-def dedup_records(stream: DataFrame, key: str = "key", delay: str = "10 minutes",
-                  time: str = "ingest_ts") -> DataFrame:
-    """Reader-side removal of records re-sent by a retried write: records
-    carry deterministic keys, so one record per key is kept (state expires
-    after ``delay`` of event time)."""
-    return stream.withWatermark(time, delay).dropDuplicatesWithinWatermark([key])

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streamlens.plans.logs import clean_elements, enrich, mapping_validity, parse_logs
+from streamlens.plans.logs import clean_elements, enrich, mapping_validity, parse_logs, topic_records
 
 
 def log_clean_batch(snapshots_path: str, out: str, on_records=None):
@@ -34,19 +34,12 @@ def log_clean_batch(snapshots_path: str, out: str, on_records=None):
             bad.write.mode("overwrite").parquet(f"{out}/quarantine/batch_id={batch_id}")
             if on_records is not None:
                 stored = spark.read.parquet(f"{out}/records/batch_id={batch_id}")
-                on_records(records_of(stored))
+                on_records(topic_records(stored))
         finally:
             messages.unpersist()
     return run
 
 
-def records_of(rows: DataFrame) -> DataFrame:
-    """Cleaned rows as ``key`` (msg_id:pos) and JSON ``value`` records."""
-    value = F.to_json(F.struct("type", "score", "level", "area", "dt"), {"ignoreNullFields": "false"})
-    return rows.select(F.concat_ws(":", F.col("msg_id").cast("string"),
-                                   F.col("pos").cast("string")).alias("key"), value.alias("value"))
-
-
 def run_log_clean(stream: DataFrame, snapshots_path: str, out: str, checkpoint: str,
                   once: bool = True, on_records=None):
     q = (stream.writeStream.option("checkpointLocation", checkpoint)

@@ -4,56 +4,88 @@ Spark's own watermark has one delay, advances only between micro-batches and
 drops late rows silently (see ``jobs.native_report_stream``). The exact mode
 runs in ``foreachBatch``:
 
-1. read the high-water mark (largest accepted event time) saved by earlier
-   batches;
+1. read the high-water mark (largest accepted event time) saved by the batch
+   before;
 2. classify the batch's accepted rows in arrival order, carrying that mark;
-3. write, under the batch id (overwriting on retry): per-window partial
-   counts and latest times, dropped rows for the late-data output, rejected
-   messages for quarantine, and the new high-water mark.
-
-Partial counts are additive and latest times combine by ``max``, so the
-report at any moment is one aggregation over the partials; nothing has to be
-merged in place. Each micro-batch reads only the previous batch's mark.
-Partials accumulate one folder per micro-batch; a long-running job compacts
-them periodically (aggregate and rewrite). Arrival order must not go
-backwards across micro-batches
-(deliver input in arrival order, e.g. ``maxFilesPerTrigger`` over files
-written in order, or one topic partition).
+3. add its counted rows to the totals of their windows, and write those totals,
+   the dropped rows, the rejected messages and the new high-water mark.
+
+Totals lie in folders by day and batch. A batch reads the days that it has rows
+for, and writes only the windows that it changes; the last row of a window is
+its current total. Everything is written under the batch id, so a batch that
+runs again replaces itself. Arrival order must not go backwards across batches
+(deliver input in arrival order, e.g. ``maxFilesPerTrigger`` over files written
+in order, or one topic partition).
+
+Dropped rows are folded back later by :func:`repair_report`.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
-from streamlens.functions.times import SECOND_PATTERN, format_utc
-from streamlens.plans.audit import (REPORT_DISORDER, REPORT_LATENESS, REPORT_WINDOW, ARRIVAL,
-                                    documents_from_report, late_rows_from_statuses,
-                                    parse_messages)
+from streamlens.functions.times import floor_micros, format_utc, utc_date
 from streamlens.operators.lateness import DROPPED, with_watermark_status
+from streamlens.plans.audit import (ARRIVAL, REPORT_DISORDER, REPORT_LATENESS, REPORT_WINDOW,
+                                    documents_from_report, late_rows_from_statuses, parse_messages)
+from streamlens.session import path_exists, scratch_path
+from streamlens.streaming.io import table_stream
 
+#: A row of the report stands for one window, type and area.
+KEY = ["window_start", "type", "area"]
+TOTALS = ("window_start timestamp, window_end timestamp, type string, area string, count long, latest timestamp, "
+          "day date, batch_id long")
+LATE = "msg_id long, event_ms long, type string, area string, line string, batch_id long"
 
-def _previous_mark(spark: SparkSession, state: str, batch_id: int) -> int | None:
-    """The high-water mark written by the previous micro-batch (every batch
-    writes one, and batch ids are consecutive across restarts)."""
-    if batch_id == 0:
-        return None
-    try:
-        row = spark.read.parquet(f"{state}/mark/batch_id={batch_id - 1}").first()
-    except AnalysisException:
-        return None
-    return None if row is None else row[0]
+
+def previous_mark(spark: SparkSession, state: str, batch_id: int) -> int | None:
+    """The high-water mark that the previous batch wrote; batch ids have no gaps."""
+    path = f"{state}/mark/batch_id={batch_id - 1}"
+    return spark.read.parquet(path).first()[0] if path_exists(spark, path) else None
 
 
-def _touched_report(spark: SparkSession, state: str, batch_id: int) -> DataFrame:
-    """Current report rows of the windows this micro-batch changed."""
-    touched = (spark.read.parquet(f"{state}/partials/batch_id={batch_id}")
-               .select("window_start", "type", "area").distinct())
-    return read_report(spark, state).join(touched, ["window_start", "type", "area"], "left_semi")
+def all_totals(spark: SparkSession, state: str) -> DataFrame:
+    """The totals of windows as each batch left those that it changed."""
+    path = f"{state}/totals"
+    return spark.read.schema(TOTALS).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], TOTALS)
 
 
-def exact_report_batch(state: str, on_late=None, on_documents=None):
+def newest(totals: DataFrame) -> DataFrame:
+    """The last total of each window, type and area."""
+    last = Window.partitionBy(*KEY).orderBy(F.desc("batch_id"))
+    return totals.withColumn("_age", F.row_number().over(last)).where("_age = 1").drop("_age")
+
+
+def add_to_totals(counted: DataFrame, state: str, batch_id: int) -> None:
+    """Write the new totals of the windows that a batch has counted rows for."""
+    spark = counted.sparkSession
+    gained = (counted.groupBy("window_start", "window_end", "type", "area")
+              .agg(F.count("*").alias("gained"), F.max("event_ts").alias("gained_latest"))
+              .withColumn("day", utc_date(F.col("window_start")))).persist()
+    try:
+        days = [r.day for r in gained.select("day").distinct().collect()]  # a few, as late rows are rare
+        earlier = newest(all_totals(spark, state).where(F.col("day").isin(days) & (F.col("batch_id") < batch_id))
+                         ).select(*KEY, "count", "latest")
+        (gained.join(earlier, KEY, "left")
+         .select("window_start", "window_end", "type", "area", (F.col("gained") + F.coalesce("count", F.lit(0))).alias("count"),
+                 F.greatest("gained_latest", "latest").alias("latest"), "day", F.lit(batch_id).cast("long").alias("batch_id"))
+         .repartition("day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("day", "batch_id").parquet(f"{state}/totals"))
+    finally:
+        gained.unpersist()
+
+
+def report_rows(totals: DataFrame, *more: str) -> DataFrame:
+    """Totals as rows of the report."""
+    return totals.select(*more, "window_start", "window_end", "type", "area",
+                         format_utc(F.col("latest")).alias("time"), "count")
+
+
+def exact_report_batch(state: str, on_late: Callable[[DataFrame], None] | None = None,
+                       on_documents: Callable[[DataFrame], None] | None = None):
     """``foreachBatch`` function keeping the exact report's outputs under ``state``.
 
     ``on_late(df)`` receives the batch's dropped rows (``msg_id, event_ms,
@@ -68,22 +100,19 @@ def exact_report_batch(state: str, on_late=None, on_documents=None):
         spark = batch.sparkSession
         parsed = parse_messages(batch).persist()
         try:
-            mark = _previous_mark(spark, state, batch_id)
+            mark = previous_mark(spark, state, batch_id)
             accepted = (parsed.filter(F.col("reason").isNull())
-                        .select("msg_id", "ingest_ts", "event_ts", "event_ms", "type", "area", "username"))
+                        .select("msg_id", "ingest_ts", "event_ts", "type", "area"))
             statuses = with_watermark_status(
                 accepted, event="event_ts", order=ARRIVAL, window_micros=REPORT_WINDOW,
                 disorder_micros=REPORT_DISORDER, lateness_micros=REPORT_LATENESS,
                 carried_max_micros=mark).persist()
-            (statuses.filter(F.col("status") != DROPPED)
-             .groupBy("window_start", "window_end", "type", "area")
-             .agg(F.count(F.lit(1)).alias("count"), F.max("event_ts").alias("latest"))
-             .write.mode("overwrite").parquet(f"{state}/partials/batch_id={batch_id}"))
+            add_to_totals(statuses.filter(F.col("status") != DROPPED), state, batch_id)
             (late_rows_from_statuses(statuses)
              .write.mode("overwrite").parquet(f"{state}/late/batch_id={batch_id}"))
             (parsed.filter(F.col("reason").isNotNull()).select("msg_id", "reason", "value")
              .write.mode("overwrite").parquet(f"{state}/rejects/batch_id={batch_id}"))
-            batch_max = accepted.agg(F.max(F.unix_micros("event_ts"))).first()[0]
+            batch_max = statuses.agg(F.max(F.unix_micros("event_ts"))).first()[0]
             new_mark = max([m for m in (mark, batch_max) if m is not None], default=None)
             (spark.createDataFrame([(new_mark,)], "max_us long")
              .write.mode("overwrite").parquet(f"{state}/mark/batch_id={batch_id}"))
@@ -91,7 +120,8 @@ def exact_report_batch(state: str, on_late=None, on_documents=None):
             if on_late is not None:
                 on_late(spark.read.parquet(f"{state}/late/batch_id={batch_id}"))
             if on_documents is not None:
-                on_documents(documents_from_report(_touched_report(spark, state, batch_id)))
+                changed = all_totals(spark, state).where(F.col("batch_id") == batch_id)
+                on_documents(documents_from_report(report_rows(changed)))
         finally:
             parsed.unpersist()
     return run
@@ -110,16 +140,61 @@ def run_exact_report(stream: DataFrame, state: str, checkpoint: str, once: bool
 
 def read_report(spark: SparkSession, state: str) -> DataFrame:
     """The report as of the last completed micro-batch."""
-    partials = spark.read.parquet(f"{state}/partials")
-    return (partials.groupBy("window_start", "window_end", "type", "area")
-            .agg(F.sum("count").alias("count"), F.max("latest").alias("_latest"))
-            .select("window_start", "window_end", "type", "area",
-                    format_utc(F.col("_latest"), SECOND_PATTERN).alias("time"), "count"))
+    return report_rows(newest(all_totals(spark, state)))
+
+
+def read_report_changes(spark: SparkSession, state: str) -> DataFrame:
+    """The rows that each batch changed, as it left them, with its ``batch_id``."""
+    return report_rows(all_totals(spark, state), "batch_id")
 
 
 def read_late_rows(spark: SparkSession, state: str) -> DataFrame:
-    return spark.read.parquet(f"{state}/late").drop("batch_id")
+    path = f"{state}/late"
+    late = spark.read.schema(LATE).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], LATE)
+    return late.drop("batch_id")
 
 
 def read_rejects(spark: SparkSession, state: str) -> DataFrame:
     return spark.read.parquet(f"{state}/rejects").drop("batch_id")
+
+
+def corrected_windows(report: DataFrame, late: DataFrame) -> DataFrame:
+    """Windows that lost rows to lateness, with those rows counted:
+    ``(window_start, type, area, time, reported, late, count)``.
+
+    ``late`` has the late-data topic's columns ``msg_id, event_ms, type, area``;
+    a row that was published twice counts once. Its text line isn't used, as a
+    type or area may hold a tab.
+    """
+    event = F.timestamp_millis("event_ms")
+    missed = (late.dropDuplicates(["msg_id"])
+              .groupBy(floor_micros(event, REPORT_WINDOW).alias("window_start"), "type", "area")
+              .agg(F.count("*").alias("late"), format_utc(F.max(event)).alias("late_time")))
+    return (missed.join(report.select(*KEY, "time", F.col("count").alias("reported")), KEY, "left")
+            .withColumn("reported", F.coalesce("reported", F.lit(0)))
+            .select(*KEY, F.greatest("time", "late_time").alias("time"), "reported", "late",
+                    (F.col("reported") + F.col("late")).alias("count")))
+
+
+def repair_report(spark: SparkSession, state: str, on_documents: Callable[[DataFrame], None]) -> DataFrame:
+    """Fold the late rows so far into the documents of their windows.
+
+    Corrections start from the report's totals, which stay as they are, and never
+    from a corrected document. So a repair can run again at any time: it upserts
+    the same documents, or newer ones if more rows were late.
+    """
+    corrected = corrected_windows(read_report(spark, state), read_late_rows(spark, state))
+    on_documents(documents_from_report(corrected))
+    return corrected
+
+
+def audit_late_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the report over the topic, then repair the windows that lost rows. The
+    documents of both go to one folder, in which a later one replaces an earlier."""
+    state = scratch_path(spark, "repaired-report")
+
+    def upsert(documents: DataFrame) -> None:
+        documents.write.mode("append").parquet(f"{state}/documents")
+
+    run_exact_report(table_stream(spark, folder, "audit_log"), state, f"{state}/checkpoint", on_documents=upsert)
+    return repair_report(spark, state, upsert)

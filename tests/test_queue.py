@@ -2,7 +2,6 @@
 
 import json
 import os
-from collections import Counter
 
 import pytest
 
@@ -23,7 +22,7 @@ class Broker:
         batch = [m for m in waiting if m not in self.given.values()][:limit]
         tags = [len(self.given) + i for i in range(len(batch))]
         self.given.update(zip(tags, batch))
-        return list(zip(tags, batch))
+        return [(tag, message, message) for tag, message in zip(tags, batch)]
 
     def ack(self, tags):
         done = [self.given[t] for t in tags]
@@ -46,8 +45,10 @@ def test_messages_land_before_they_are_acknowledged(spark, tmp_path):
     folder, landing = str(tmp_path), str(tmp_path / "landed")
     with pytest.raises(Exception, match="lost between"):
         ingest_queue(spark, lambda c: Broker(folder, c, "1-12"), landing, 2, batch_size=10)
-    landed = Counter(r.body for r in ingest_queue(spark, lambda c: Broker(folder, c), landing, 2, batch_size=10).collect())
-    assert set(landed) == {m for waiting in messages for m in waiting}
+    rows = ingest_queue(spark, lambda c: Broker(folder, c), landing, 2, batch_size=10).collect()
+    landed = {r.body: r.deliveries for r in rows}
+    assert len(rows) == len(landed) and set(landed) == {m for waiting in messages for m in waiting}
+    assert max(landed.values()) == 2
     assert [m for m, n in landed.items() if n > 1 and not m.startswith("1-1")] == []  # only the lost batch came twice
     assert all(json.loads((tmp_path / f"{c}.json").read_text()) == [] for c in range(2))
-    assert ingest_queue(spark, lambda c: Broker(folder, c), landing, 2).count() == sum(landed.values())
+    assert ingest_queue(spark, lambda c: Broker(folder, c), landing, 2).count() == len(landed)
