@@ -23,8 +23,6 @@ from streamlens.tables import read_table
 #: Pieces packed together. A block leaves at most about one sequence more than
 #: the best packing of all pieces would, one in several thousand.
 BLOCK_PIECES = 20_000
-#: Bins in a row that exchanges couldn't empty, after which a search gives up.
-FUTILE = 50
 
 
 def encode_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int = 0,
@@ -108,49 +106,75 @@ def fewest_bins(lengths: np.ndarray, capacity: int) -> int:
 
 
 def empty_bins(lengths: np.ndarray, bins: np.ndarray, capacity: int) -> np.ndarray:
-    """Exchange lengths between underfull bins until no more can be emptied.
+    """Exchange lengths between underfull bins until no exchange helps.
 
-    From the emptiest bin, one or two lengths go to a fuller bin, against one
-    shorter length or none. Every exchange makes the fuller bin fuller, so the
-    sum of squared fills rises and the search ends. It also ends at the fewest
-    bins possible, or once :data:`FUTILE` bins in a row resist.
+    The fullest bins come first. Each gives up one or two lengths, or none, for a
+    single length of another bin that fills it better, taken from the emptiest
+    that has one. An exchange must raise the sum of squared fills, so the search
+    ends. Free space gathers in the emptiest bins until they have nothing left.
+    It also ends at the fewest bins possible.
     """
     bins = bins.copy()
-    fill = np.bincount(bins, weights=lengths).astype(np.int64)
-    surplus = np.count_nonzero(fill) - fewest_bins(lengths, capacity)
-    items = np.flatnonzero(fill[bins] < capacity)
-    futile = 0
-    for source in np.argsort(fill, kind="stable").tolist():
-        if surplus <= 0 or futile == FUTILE or fill[source] == capacity:
-            break
-        while fill[source]:
-            items = items[fill[bins[items]] < capacity]
-            inside = bins[items] == source
-            own, others = items[inside], items[~inside]
-            fuller = np.flatnonzero((fill < capacity) & (fill > 0))
-            fuller = fuller[fuller != source]
-            # An exchange swaps a length (0: none) for a longer one within its reach.
-            given = np.concatenate([np.zeros(len(fuller), np.int64), lengths[others]])
-            place = np.concatenate([fuller, bins[others]])
-            reach = given + capacity - fill[place]
-            least = np.full(capacity + 1, capacity + 1)
-            np.minimum.at(least, np.minimum(reach, capacity), given)
-            least = np.minimum.accumulate(least[::-1])[::-1]
-            by_length = {int(lengths[i]): int(i) for i in own}  # equal lengths serve alike
-            moves = [(n, (i,)) for n, i in by_length.items()]
-            moves += [(m + n, (i, j)) for (m, i), (n, j) in combinations(by_length.items(), 2)]
-            gain, n, moved = max((n - int(least[n]), n, i) for n, i in moves)
+    fill = np.bincount(bins, weights=lengths).astype(np.int64).tolist()
+    surplus = sum(f > 0 for f in fill) - fewest_bins(lengths, capacity)
+    size = lengths.tolist()
+    inside: dict[int, set[int]] = {b: set() for b, f in enumerate(fill) if 0 < f < capacity}
+    offered: list[set[int]] = [set() for _ in range(capacity + 1)]
+    on_offer = 0  # bit n is set while a length n is offered
+
+    def offer(items: set[int]) -> None:
+        nonlocal on_offer
+        for i in items:
+            offered[size[i]].add(i)
+            on_offer |= 1 << size[i]
+
+    def withdraw(items: set[int]) -> None:
+        nonlocal on_offer
+        for i in items:
+            offered[size[i]].discard(i)
+            if not offered[size[i]]:
+                on_offer &= ~(1 << size[i])
+
+    for i, b in enumerate(bins.tolist()):
+        if b in inside:
+            inside[b].add(i)
+    for items in inside.values():
+        offer(items)
+
+    def exchange(target: int) -> bool:
+        """Make the best exchange for a bin whose own lengths aren't on offer."""
+        nonlocal surplus
+        room = capacity - fill[target]
+        own = {size[i]: i for i in inside[target]}  # equal lengths serve alike
+        given = {0: (), **{m + n: (i, j) for (m, i), (n, j) in combinations(own.items(), 2)}, **{n: (i,) for n, i in own.items()}}
+        gains = ((on_offer & ((2 << min(n + room, capacity)) - 1)).bit_length() - 1 - n for n in given)
+        for gain, n in sorted(zip(gains, given), reverse=True):
             if gain <= 0:
-                break
-            k = int(np.flatnonzero((given == n - gain) & (reach >= n))[0])
-            bins[list(moved)] = place[k]
-            if k >= len(fuller):
-                bins[others[k - len(fuller)]] = source
-            fill[place[k]] += gain
-            fill[source] -= gain
-        emptied = not fill[source]
-        surplus -= emptied
-        futile = 0 if emptied else futile + 1
+                return False
+            taken = min(offered[n + gain], key=lambda i: fill[bins[i]])
+            source = int(bins[taken])
+            if gain > fill[source] - fill[target]:
+                withdraw({taken})
+                offer(set(given[n]))
+                inside[source] = inside[source] - {taken} | set(given[n])
+                inside[target] = inside[target] - set(given[n]) | {taken}
+                bins[taken], bins[list(given[n])] = target, source
+                fill[target] += gain
+                fill[source] -= gain
+                surplus -= fill[source] == 0
+                return True
+        return False
+
+    changed = True
+    while changed and surplus > 0:
+        changed = False
+        for target in sorted(inside, key=lambda b: -fill[b]):
+            if surplus > 0 and 0 < fill[target] < capacity:
+                withdraw(inside[target])
+                while surplus > 0 and fill[target] < capacity and exchange(target):
+                    changed = True
+                if fill[target] < capacity:
+                    offer(inside[target])
     return bins
 
 

@@ -16,9 +16,11 @@ import pyarrow as pa
 
 from streamlens.llm.texts import SPACE, binary_array, process_store, text_buffer
 
-#: First bytes that never begin a white-space or combining character.
+#: First bytes that never begin a white-space or combining character, nor a
+#: special token, which keeps white space before it from being split.
 VISIBLE = np.zeros(256, dtype=bool)
 VISIBLE[[*range(0x21, 0x7F), *range(0xC3, 0xCC), *range(0xCE, 0xE0)]] = True
+VISIBLE[ord("<")] = False
 LETTER = np.zeros(256, dtype=bool)
 LETTER[[*range(0x41, 0x5B), *range(0x61, 0x7B)]] = True
 #: Punctuation that neither begins a contraction nor stands in a special token.

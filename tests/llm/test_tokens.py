@@ -50,6 +50,30 @@ def test_exchanges_empty_a_bin_that_best_fit_leaves():
     assert len(set(bins)) == 3 == packing.fewest_bins(lengths, 12)
 
 
+def test_exchanges_beat_best_fit_on_exact_triples():
+    """Lengths made to fill 600 bins of three, which best fit tears apart."""
+    pick, lengths = np.random.default_rng(0), []
+    while len(lengths) < 1800:
+        a, b = pick.integers(513, 1024, 2)
+        if 512 < 2048 - a - b < 1024:
+            lengths += [a, b, 2048 - a - b]
+    lengths = np.array(lengths)
+    start = packing.best_fit(lengths, 2048)
+    bins = packing.empty_bins(lengths, start, 2048)
+    assert np.bincount(bins, weights=lengths).max() <= 2048
+    assert len(set(bins)) < len(set(start)) - 10
+
+
+def test_special_tokens_after_line_breaks():
+    import pyarrow as pa
+    from streamlens.llm.pieces import piece_encoder
+    path, whole = tokenizer("byte_bpe_50k.json")
+    texts = ["\n\n<|endoftext|>", "a \n\n <|endoftext|>\n\n<b>", "  <x> \n<|endoftext|>"]
+    values, codes, first = piece_encoder(path, "ids")(pa.array(texts))
+    joined = [b"".join(values[c].as_py() for c in codes[a:b]) for a, b in zip(first[:-1], first[1:])]
+    assert [np.frombuffer(x, "<u4").tolist() for x in joined] == [whole.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def test_no_documents(spark):
     path, _ = tokenizer("byte_bpe_50k.json")
     assert count_tokens(documents(spark, []), path).count() == 0
