@@ -82,9 +82,10 @@ def nearest_codes(rows: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame
     """The ``k`` nearest rows of each query by Hamming distance:
     ``(query_id, id, distance, rank)``, the smaller id first among equals.
 
-    Both tables have ``id`` (long) and ``code`` (words of 64 bits, as many in
-    all rows). Rows without an id or code are left out, as is a query's own id.
-    With fewer than ``k`` others there are fewer results. Blocks of rows meet
+    Both tables have ``id`` (long) and ``code`` (words of 64 bits). Rows without
+    an id or code are left out, as are a query's own id and codes of another
+    length. An id with several codes is found by each of them, and as a query
+    has ``k`` results for each. With fewer than ``k`` others there are fewer. Blocks of rows meet
     blocks of queries, each pair in a task of its own, so neither table has to
     fit in one; a query's results from all blocks are then merged.
     """
@@ -93,26 +94,29 @@ def nearest_codes(rows: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame
     code_blocks = max(1, -(-rows.count() // CODE_BLOCK))
     query_blocks = max(1, -(-queries.count() // QUERY_BLOCK))
 
+    keys = ["row_block", "query_block", "words"]
+
     def spread(table: DataFrame, own: str, blocks: int, other: str, others: int) -> DataFrame:
-        return (table.withColumn(own, F.pmod(F.xxhash64("id"), F.lit(blocks)))
+        return (table.withColumn("words", F.size("code")).withColumn(own, F.pmod(F.xxhash64("id"), F.lit(blocks)))
                 .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(others - 1)).cast("array<long>")))
-                .repartition(blocks * others, "row_block", "query_block").groupBy("row_block", "query_block"))
+                .repartition(blocks * others, *keys).groupBy(*keys))
 
     def search(codes: pa.Table, wanted: pa.Table) -> pa.Table:
         if not len(codes) or not len(wanted):
-            return pa.table({"query_id": pa.array([], pa.int64()), "id": pa.array([], pa.int64()),
-                             "distance": pa.array([], pa.int64())})
+            return pa.table({name: pa.array([], pa.int64()) for name in ("query_id", "query_code", "id", "distance")})
         words = [np.array(t["code"].combine_chunks().flatten()).reshape(len(t), -1) for t in (codes, wanted)]
         ids, query_ids = codes["id"].to_numpy(), wanted["id"].to_numpy()
-        query, code, distance = search_codes(words[0], ids, words[1], k + 1)  # one may be the query itself
+        own = int(np.unique(ids, return_counts=True)[1].max())  # so many may be the query itself
+        query, code, distance = search_codes(words[0], ids, words[1], k + own)
         other = query_ids[query] != ids[code]
-        return pa.table({"query_id": query_ids[query[other]], "id": ids[code[other]], "distance": distance[other]})
+        return pa.table({"query_id": query_ids[query[other]], "query_code": wanted["query_code"].to_numpy()[query[other]],
+                         "id": ids[code[other]], "distance": distance[other]})
 
     near = (spread(rows, "row_block", code_blocks, "query_block", query_blocks)
-            .cogroup(spread(queries, "query_block", query_blocks, "row_block", code_blocks))
-            .applyInArrow(search, "query_id long, id long, distance long"))
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("distance", "id"))
-    return near.withColumn("rank", rank).where(F.col("rank") <= k)
+            .cogroup(spread(queries.withColumn("query_code", F.xxhash64("code")), "query_block", query_blocks, "row_block", code_blocks))
+            .applyInArrow(search, "query_id long, query_code long, id long, distance long"))
+    rank = F.row_number().over(Window.partitionBy("query_id", "query_code").orderBy("distance", "id"))
+    return near.withColumn("rank", rank).where(F.col("rank") <= k).drop("query_code")
 
 
 def embedding_neighbours(spark: SparkSession, folder: str, every: int = 50) -> DataFrame:

@@ -19,8 +19,6 @@ from streamlens.tables import read_table
 WORD = r"[^\x20\x09-\x0D]+"
 #: Characters that count against the quality of a text.
 SYMBOLS = "#*$%&|<>!"
-#: Sources up to which a plan, of about 100 bytes each, is sent to all tasks.
-BROADCAST_SOURCES = 100_000
 
 
 def word_count(text: Column) -> Column:
@@ -150,8 +148,6 @@ def take_mix(docs: DataFrame, seed: int = 0, repeats: float = 3.0, id_col: str =
     taken. Draws are made again where the documents lie; only the plan, a row
     for each source, is joined to them."""
     _, plan = mix_sources(docs, seed, repeats, id_col, source_col, text_col)
-    if plan.count() <= BROADCAST_SOURCES:
-        plan = F.broadcast(plan)
     drawn = docs.select(F.struct("*").alias("document"), F.col(source_col).alias("_source"),
                         *size_and_wait(seed, id_col, text_col))
     taken = drawn.join(plan, drawn["_source"].eqNullSafe(plan["source"]))

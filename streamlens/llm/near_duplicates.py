@@ -5,6 +5,7 @@ fragment sees what share of every document lies in it:
 
 1. Fragments find the n-grams that more than one set of them has. A document of
    which too few are shared can't be similar to any other, and most end there.
+   There are as many fragments as the corpus has millions of n-grams to fill.
 2. The others are compared if they share one of their rarest n-grams. A group
    around a common n-gram is first compared with its plainest member; only what
    this leaves apart is compared with the rest of the group.
@@ -25,6 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streamlens.llm.components import connected_components
+from streamlens.llm.running import with_values
 from streamlens.llm.texts import map_texts, slices, split_words
 from streamlens.session import checkpointed
 from streamlens.tables import read_table
@@ -32,7 +34,9 @@ from streamlens.tables import read_table
 #: N-grams are known by checksums of so many bits. Only pairs of sets are ever
 #: compared by them, for which a clash is beyond all odds.
 BITS = 48
-#: Fragments in which overlaps are counted.
+#: N-grams in a fragment, on average, while shared ones are looked for.
+FRAGMENT_GRAMS = 3_000_000
+#: Fragments in which the overlaps of pairs are counted.
 PARTS = 8
 
 
@@ -71,17 +75,19 @@ def gram_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray, np.nd
 
 
 def set_members(docs: DataFrame, size: int, id_col: str, text_col: str) -> DataFrame:
-    """The n-gram set of every document: ``(id, gram_set, n_shingles)``."""
+    """The n-gram set of every document: ``(id, version, gram_set, n_shingles)``.
+    ``version`` is a checksum of the text and tells rows with one id apart."""
     def kernel():
         def work(part: pa.RecordBatch) -> pa.RecordBatch:
             _, _, sets, n = gram_sets(part.column("text"), size)
-            return pa.RecordBatch.from_arrays([part.column("id"), pa.array(sets), pa.array(n)],
-                                              ["id", "gram_set", "n_shingles"])
+            return pa.RecordBatch.from_arrays([part.column("id"), part.column("version"), pa.array(sets), pa.array(n)],
+                                              ["id", "version", "gram_set", "n_shingles"])
         return work
 
     kind = docs.schema[id_col].dataType.simpleString()
-    return map_texts(docs, "text", kernel, f"id {kind}, gram_set long, n_shingles long",
-                     {"id": id_col, "text": text_col})
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).withColumn("version", F.xxhash64("text"))
+    return map_texts(texts, "text", kernel, f"id {kind}, version long, gram_set long, n_shingles long",
+                     {c: c for c in ("id", "version", "text")})
 
 
 def packed(values: np.ndarray, starts: np.ndarray) -> pa.Array:
@@ -181,13 +187,15 @@ def enough(overlap: Column) -> Column:
 def overlaps(pairs: DataFrame, near: DataFrame) -> DataFrame:
     """Add ``overlap``, the number of common n-grams, to pairs with ``a`` and ``b``.
 
-    It is counted in each fragment of ``near`` (id, parts) and then added up.
+    Each fragment of ``near`` (id, parts) counts the overlaps of its n-grams by
+    itself; then they are summed for each pair.
     """
-    left, right = (near.select(F.col("id").alias(x), F.col("parts").alias(f"{x}_parts")) for x in "ab")
-    counts = F.zip_with("a_parts", "b_parts", lambda x, y: F.size(F.array_intersect(x, y)))
-    return (pairs.join(left, "a").join(right, "b")
-            .withColumn("overlap", F.aggregate(counts, F.lit(0), lambda total, n: total + n))
-            .drop("a_parts", "b_parts"))
+    parts = near.select("id", F.posexplode("parts").alias("part", "grams"))
+    left, right = (parts.select(F.col("id").alias(x), "part", F.col("grams").alias(f"{x}_grams")) for x in "ab")
+    common = F.size(F.array_intersect("a_grams", "b_grams"))
+    return (pairs.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+            .join(left, ["a", "part"]).join(right, ["b", "part"])
+            .groupBy(*pairs.columns).agg(F.sum(common).alias("overlap")))
 
 
 def side(rows: DataFrame, name: str, *more: str) -> DataFrame:
@@ -196,21 +204,11 @@ def side(rows: DataFrame, name: str, *more: str) -> DataFrame:
                                  for c in ("id", "n", "shared", *more)))
 
 
-def near_duplicates(docs: DataFrame, size: int = 5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Groups of documents that links of similarity 0.8 or more hold together:
-    ``(doc_id, n_shingles, component_id)``.
-
-    Texts are taken as lower-case words; ``component_id`` is the smallest id
-    that a document reaches. Without words a document has no n-grams and is
-    linked with nothing. One without an id has no component. Repeated rows come
-    out as often as they went in; other columns of ``docs`` are ignored.
-    """
-    members = set_members(docs, size, id_col, text_col).transform(checkpointed)
-    known = members.where("n_shingles > 0 and id is not null")
-    first = known.groupBy("gram_set").agg(F.min("id").alias("id"))
-    fragments = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    near = shared_grams(docs.where(F.col(id_col).isNotNull()), size, text_col, fragments)
-    near = near.join(first, "gram_set").drop("gram_set").transform(checkpointed)
+def similar_sets(docs: DataFrame, grams: int, size: int, text_col: str) -> DataFrame:
+    """Sets linked by a similarity of 0.8 or more: ``(gram_set, component)``, in
+    which a component is one of its sets. ``grams`` is the number of n-grams."""
+    near = shared_grams(docs, size, text_col, max(1, -(-grams // FRAGMENT_GRAMS)))
+    near = near.withColumnRenamed("gram_set", "id").transform(checkpointed)
     rows = near.select(F.explode("rarest").alias("gram"), "id", "n", "shared")
     possible = enough(F.least("a_shared", "b_shared"))
 
@@ -246,27 +244,69 @@ def near_duplicates(docs: DataFrame, size: int = 5, id_col: str = "doc_id", text
                    & enough(reach) & met).select("a", "a_n", "b", "b_n"))
     links = links.unionByName(overlaps(rest, near).where(enough(F.col("overlap"))).select("a", "b"))
 
-    linked = connected_components(links).withColumnRenamed("id", "first_id")
-    return (members.join(first.withColumnRenamed("id", "first_id"), "gram_set", "left")
-            .join(linked, "first_id", "left")
-            .select(F.col("id").alias(id_col), "n_shingles",
-                    F.when(F.col("id").isNull(), None).when(F.col("n_shingles") == 0, F.col("id"))
-                    .otherwise(F.coalesce("component_id", "first_id")).alias("component_id")))
+    return connected_components(links).select(F.col("id").alias("gram_set"), F.col("component_id").alias("component"))
+
+
+def grouped_rows(docs: DataFrame, size: int, id_col: str, text_col: str) -> DataFrame:
+    """Every row's set, and the first row of all that links hold together with it:
+    ``(id, version, n_shingles, first)``, with the ``id`` and ``version`` of that
+    row, the smallest id and null last; null for a row without n-grams."""
+    members = set_members(docs, size, id_col, text_col).transform(checkpointed)
+    known = members.where("n_shingles > 0")
+    place = F.struct(F.col("id").isNull().alias("nameless"), "id", "version")
+    sets = known.groupBy("gram_set").agg(F.min(place).alias("first"), F.count("*").alias("times"),
+                                         F.first("n_shingles").alias("n")).transform(checkpointed)
+    total, grams = sets.agg(F.sum("times"), F.sum("n")).first()
+    if not total:
+        return members.select("id", "version", "n_shingles", F.lit(None).cast(sets.schema["first"].dataType).alias("first"))
+    linked = sets.join(similar_sets(docs, grams, size, text_col), "gram_set", "left")
+    firsts = linked.where("component is not null").groupBy("component").agg(F.min("first").alias("least"))
+    linked = (linked.join(firsts, "component", "left")
+              .select("gram_set", "times", F.coalesce("least", "first").alias("first")).transform(checkpointed))
+    rows = ["id", "version", "n_shingles", "first"]
+    return with_values(known, linked, "gram_set", "times", total).select(rows).unionByName(
+        members.where("n_shingles = 0").withColumn("first", F.lit(None).cast(sets.schema["first"].dataType)).select(rows))
+
+
+def near_duplicates(docs: DataFrame, size: int = 5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Groups of documents that links of similarity 0.8 or more hold together:
+    ``(doc_id, n_shingles, component_id)``.
+
+    Texts are taken as lower-case words; ``component_id`` is the smallest id
+    that a document reaches. Without words a document has no n-grams and is
+    linked with nothing. One without an id has no component. Repeated rows come
+    out as often as they went in; other columns of ``docs`` are ignored.
+    """
+    component = F.when(F.col("id").isNotNull(), F.coalesce("first.id", "id"))
+    return grouped_rows(docs, size, id_col, text_col).select(F.col("id").alias(id_col), "n_shingles",
+                                                             component.alias("component_id"))
 
 
 def keep_distinct(docs: DataFrame, size: int = 5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents, with all their columns, less near-duplicates: of each
     group the one with the smallest id stays.
 
-    Of rows with the same id, or without one but with equal texts, one stays.
+    Rows are judged by their own text: one that shares its id with another row
+    goes only if it is a copy itself, and one without an id stays only if no
+    copy has one. Texts without words are copies of nothing and all stay.
     """
-    groups = near_duplicates(docs, size, id_col, text_col)
-    copies = groups.where(F.col(id_col) != F.col("component_id")).select(id_col).distinct()
-    left = docs.join(copies, id_col, "left_anti").select(docs.columns)
-    text = F.xxhash64(text_col)
-    same_row = Window.partitionBy(id_col, F.when(F.col(id_col).isNull(), text)).orderBy(text)
-    place = "its place among equal rows"
-    return left.withColumn(place, F.row_number().over(same_row)).where(F.col(place) == 1).drop(place)
+    rows = grouped_rows(docs, size, id_col, text_col)
+    stays = F.col("id").eqNullSafe(F.col("first.id")) & (F.col("version") == F.col("first.version"))
+    verdicts = (rows.where("first is not null").groupBy("id", "version")
+                .agg(F.first(stays).alias("stays"), F.count("*").alias("times"))
+                .where("not stays or times > 1").transform(checkpointed))
+    version = "checksum of the text"
+
+    def joined(left: DataFrame, verdict: DataFrame, how: str) -> DataFrame:
+        same = left[id_col].eqNullSafe(verdict["id"]) & (left[version] == verdict["version"])
+        return left.join(verdict, same, how)
+
+    marked = docs.withColumn(version, F.xxhash64(text_col))
+    left = joined(marked, verdicts, "left_anti")
+    repeated = verdicts.where("stays")
+    if not repeated.isEmpty():  # whole rows given more than once, of which one stays
+        left = left.unionByName(joined(marked, repeated, "left_semi").dropDuplicates([id_col, version]))
+    return left.drop(version)
 
 
 def document_duplicates(spark: SparkSession, folder: str) -> DataFrame:

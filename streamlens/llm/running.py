@@ -34,3 +34,16 @@ def running_total(rows: DataFrame, group: list[str], order: list[Column], value:
     summed = laid.withColumn(name, F.sum(value).over(within))
     return (summed.join(ahead, same(summed, ahead, ["_range", *group]))
             .select(*(summed[c] for c in rows.columns), (summed[name] + ahead["_ahead"]).alias(name)))
+
+
+def with_values(rows: DataFrame, values: DataFrame, key: str, times: str, total: int) -> DataFrame:
+    """``rows`` with the columns of ``values``, which has each ``key`` of theirs once.
+
+    ``times`` says how many of the ``total`` rows have a key. Keys of more than a
+    thousandth of them are looked up by broadcast, as there can't be more than a
+    thousand; so no task gets all rows of such a key.
+    """
+    heavy = F.col(times) * 1000 > total
+    often = rows.join(F.broadcast(values.where(heavy).select(key).withColumn("_heavy", F.lit(True))), key, "left")
+    return (often.where("_heavy").join(F.broadcast(values.where(heavy)), key)
+            .unionByName(often.where("_heavy is null").join(values.where(~heavy), key)).drop("_heavy", times))

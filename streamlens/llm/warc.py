@@ -136,12 +136,12 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
 
 def find_revisits(records: DataFrame, least_bytes: int = 0) -> DataFrame:
     """Of records with equal payloads of at least ``least_bytes``, all but the
-    one with the largest id: ``(id, archive, refers_to)``. Records without an
-    id stay responses, as do all that share the largest id."""
+    one with the largest id: ``(id, payload_digest, archive, refers_to)``. Records
+    without an id stay responses, as do all that share the largest id."""
     known = records.where(F.col("id").isNotNull() & (F.col("payload_bytes") >= least_bytes))
     latest = known.groupBy("payload_digest").agg(F.max("id").alias("refers_to"), F.count("*").alias("n"))
     return (known.join(latest.where("n > 1"), "payload_digest").where(F.col("id") != F.col("refers_to"))
-            .select("id", "archive", "refers_to"))
+            .select("id", "payload_digest", "archive", "refers_to"))
 
 
 def normalise_archives(records: DataFrame, revisits: DataFrame, folder: str, target: str, level: int = 6) -> DataFrame:
@@ -155,8 +155,9 @@ def normalise_archives(records: DataFrame, revisits: DataFrame, folder: str, tar
     """
     def rewrite(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         name = key[0].as_py()
-        refers = {record_id(a): record_id(b) for a, b in zip(table["id"].to_pylist(), table["refers_to"].to_pylist())
-                  if b is not None}
+        # By digest too, as pages with one id may have different payloads.
+        refers = {(record_id(a), f"sha1:{digest}"): record_id(b) for a, digest, b in
+                  zip(*(table[c].to_pylist() for c in ("id", "payload_digest", "refers_to"))) if b is not None}
         source, old = fs.FileSystem.from_uri(folder)
         store, new = fs.FileSystem.from_uri(target)
         index, offset = [], 0
@@ -164,8 +165,8 @@ def normalise_archives(records: DataFrame, revisits: DataFrame, folder: str, tar
               store.open_output_stream(f"{new}/{name}", compression=None) as out):
             for headers, block in read_records(io.BufferedReader(gzip.GzipFile(fileobj=packed), 1 << 20)):
                 record = headers["WARC-Record-ID"]
-                if record in refers:
-                    headers |= {"WARC-Type": "revisit", "WARC-Refers-To": refers[record],
+                if original := refers.get((record, headers["WARC-Payload-Digest"])):
+                    headers |= {"WARC-Type": "revisit", "WARC-Refers-To": original,
                                 "WARC-Profile": "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"}
                     block = block[:block.index(b"\r\n\r\n") + 4]
                 member = gzip.compress(format_record(headers, block), level, mtime=0)
@@ -177,9 +178,9 @@ def normalise_archives(records: DataFrame, revisits: DataFrame, folder: str, tar
         return pa.table({"archive": [name]})
 
     fs.FileSystem.from_uri(target)[0].create_dir(fs.FileSystem.from_uri(target)[1])
-    files = records.select("archive").distinct().select(F.lit(None).cast(records.schema["id"].dataType).alias("id"),
-                                                        "archive", F.lit(None).cast(records.schema["id"].dataType)
-                                                        .alias("refers_to"))
+    no_id = F.lit(None).cast(records.schema["id"].dataType)
+    files = records.select("archive").distinct().select(
+        no_id.alias("id"), F.lit(None).cast("string").alias("payload_digest"), "archive", no_id.alias("refers_to"))
     # A fixed number of partitions: by their few bytes, all archives would go to one task.
     return (revisits.unionByName(files).repartition(max(1, files.count()), "archive").groupBy("archive")
             .applyInArrow(rewrite, "archive string").transform(checkpointed))

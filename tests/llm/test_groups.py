@@ -55,7 +55,7 @@ def test_near_duplicates_without_ids_or_rows(spark):
     texts = [sentence(3, 20)] * 4
     docs = documents(spark, texts, doc_id=[None, None, 5, 5])
     assert [r.component_id for r in near_duplicates.near_duplicates(docs).collect()].count(5) == 2
-    assert sorted(str(r.doc_id) for r in near_duplicates.keep_distinct(docs).collect()) == ["5", "None"]
+    assert [r.doc_id for r in near_duplicates.keep_distinct(docs).collect()] == [5]
     assert near_duplicates.near_duplicates(documents(spark, [])).count() == 0
 
 
@@ -138,3 +138,31 @@ def test_archives_hold_every_page(spark):
     assert len(found) == len(pages)
     none = warc.write_archives(table.where("page_id < 0"), f"{root}/none")
     assert warc.normalise_archives(none, warc.find_revisits(none), f"{root}/none", f"{root}/none2").count() == 0
+
+
+def test_rows_are_copies_by_their_own_text(spark):
+    """Rows that share an id, or have none, are judged one by one."""
+    a, b, c = (sentence(i, 30) for i in (1, 2, 3))
+    rows = [(1, a), (2, a), (2, b), (None, a), (None, c), (None, c), (3, ""), (3, ""), (None, None)]
+    docs = documents(spark, [t for _, t in rows], doc_id=[i for i, _ in rows])
+    kept = near_duplicates.keep_distinct(docs)
+    assert kept.columns == docs.columns
+    assert sorted((str(r.doc_id), str(r.text)) for r in kept.collect()) == sorted(
+        [("1", a), ("2", b), ("None", c), ("3", ""), ("3", ""), ("None", "None")])
+
+
+def test_archives_tell_payloads_of_one_id_apart(spark):
+    table = spark.createDataFrame([(5, "u", "same"), (5, "u", "other"), (9, "u", "same")], "page_id long, url string, html string")
+    root = scratch_path(spark, "one-id")
+    records = warc.write_archives(table, f"{root}/raw")
+    done = warc.normalise_archives(records, warc.find_revisits(records), f"{root}/raw", f"{root}/new")
+    found = sorted((r.page, r.record_type, str(r.payload and bytes(r.payload))) for r in warc.read_archives(done, f"{root}/new").collect())
+    assert found == [("5", "response", "b'other'"), ("5", "revisit", "None"), ("9", "response", "b'same'")]
+
+
+def test_ids_with_several_codes_keep_all_neighbours(spark):
+    rows = [(1, [0]), (1, [1]), (2, [3]), (3, [7]), (4, [15]), (5, [0, 0])]
+    codes = spark.createDataFrame(rows, "id long, code array<long>")
+    found = hamming_search.nearest_codes(codes, codes.where("id in (1, 5)"), k=2).collect()
+    assert sorted((r.query_id, r.rank, r.id, r.distance) for r in found) == [
+        (1, 1, 2, 1), (1, 1, 2, 2), (1, 2, 3, 2), (1, 2, 3, 3)]
