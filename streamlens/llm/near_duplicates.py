@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from streamlens.llm.components import connected_components
 from streamlens.llm.running import with_values
-from streamlens.llm.texts import map_texts, slices, split_words
+from streamlens.llm.texts import map_texts, release_memory, slices, split_words
 from streamlens.session import checkpointed
 from streamlens.tables import read_table
 
@@ -35,7 +35,7 @@ from streamlens.tables import read_table
 #: compared by them, for which a clash is beyond all odds.
 BITS = 48
 #: N-grams in a fragment, on average, while shared ones are looked for.
-FRAGMENT_GRAMS = 3_000_000
+FRAGMENT_GRAMS = 2_000_000
 #: Fragments in which the overlaps of pairs are counted.
 PARTS = 8
 
@@ -130,27 +130,35 @@ def shared_grams(docs: DataFrame, size: int, text_col: str, fragments: int) -> D
                     pa.array(used), packed(heads, np.append(np.searchsorted(fragment[begins], used), len(begins))),
                     packed(grams.view(np.uint8).reshape(-1, 8)[:, :BITS // 8],
                            np.append(np.searchsorted(fragment, used), len(grams)))], ["fragment", "heads", "grams"])
+        release_memory()
 
     def share(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         heads = unpacked(table, "heads", np.int64).reshape(-1, 3)
         raw = unpacked(table, "grams", np.uint8).reshape(-1, BITS // 8)
         grams = np.zeros((len(raw), 8), np.uint8)
         grams[:, :BITS // 8] = raw
+        del raw
         grams = grams.view(np.int64).ravel()
         once = np.zeros(len(heads), dtype=bool)  # copies come from several slices
         once[np.unique(heads[:, 0], return_index=True)[1]] = True
-        owner = np.repeat(np.arange(len(heads)), heads[:, 2])
-        grams, owner = grams[once[owner]], owner[once[owner]]
+        owner = np.repeat(np.arange(len(heads), dtype=np.int32), heads[:, 2])
+        if not once.all():
+            grams, owner = grams[once[owner]], owner[once[owner]]
         order = np.argsort(grams)
         grams, owner = grams[order], owner[order]
+        del order
         begins = np.flatnonzero(np.append(True, np.diff(grams) != 0)[:len(grams)])
         times = np.diff(np.append(begins, len(grams)))
-        times = np.repeat(times, times)
-        rows = np.stack([heads[owner, 0], heads[owner, 1], grams, times], axis=1)[times > 1]
+        shared = np.repeat(times > 1, times)
+        grams, owner, times = grams[shared], owner[shared], np.repeat(times[times > 1], times[times > 1])
+        rows = np.stack([heads[owner, 0], heads[owner, 1], grams, times], axis=1)
         bucket = (rows[:, 0].view(np.uint64) % np.uint64(fragments)).astype(np.int32)
         order = np.argsort(bucket, kind="stable")
         used, starts = np.unique(bucket[order], return_index=True)
-        return pa.table({"bucket": pa.array(used), "rows": packed(rows[order], np.append(starts, len(rows)))})
+        blocks = pa.table({"bucket": pa.array(used), "rows": packed(rows[order], np.append(starts, len(rows)))})
+        del heads, once, grams, owner, shared, times, rows, bucket, order
+        release_memory()
+        return blocks
 
     def gather(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         rows = unpacked(table, "rows", np.int64).reshape(-1, 4)
@@ -167,6 +175,8 @@ def shared_grams(docs: DataFrame, size: int, text_col: str, fragments: int) -> D
             cuts = np.searchsorted(ascending, np.arange(1, PARTS) << (BITS - 3))
             found.append((int(rows[a, 0]), n, shared, grams[np.lexsort([grams, times])[:prefix]],
                           np.split(ascending, cuts)))
+        del rows
+        release_memory()
         longs = pa.list_(pa.int64())
         return pa.table({name: pa.array([f[i] for f in found], kind) for i, (name, kind) in enumerate([
             ("gram_set", pa.int64()), ("n", pa.int64()), ("shared", pa.int64()), ("rarest", longs),
