@@ -36,8 +36,9 @@ from streamlens.tables import read_table
 BITS = 48
 #: N-grams in a fragment, on average, while shared ones are looked for.
 FRAGMENT_GRAMS = 2_000_000
-#: Fragments in which the overlaps of pairs are counted.
-PARTS = 8
+#: Fragments in which the overlaps of pairs are counted, a power of two. Each
+#: makes a row for every pair.
+PARTS = 4
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -172,7 +173,7 @@ def shared_grams(docs: DataFrame, size: int, text_col: str, fragments: int) -> D
             grams, times = rows[a:b, 2], rows[a:b, 3]
             prefix = n - -(-4 * n // 5) + 1 - (n - shared)
             ascending = np.sort(grams)
-            cuts = np.searchsorted(ascending, np.arange(1, PARTS) << (BITS - 3))
+            cuts = np.searchsorted(ascending, np.arange(1, PARTS) * ((1 << BITS) // PARTS))
             found.append((int(rows[a, 0]), n, shared, grams[np.lexsort([grams, times])[:prefix]],
                           np.split(ascending, cuts)))
         del rows
