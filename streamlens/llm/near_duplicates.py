@@ -36,8 +36,8 @@ from streamlens.tables import read_table
 BITS = 48
 #: N-grams in a fragment, on average, while shared ones are looked for.
 FRAGMENT_GRAMS = 2_000_000
-#: Fragments in which the overlaps of pairs are counted, a power of two. Each
-#: makes a row for every pair.
+#: Fragments in which the overlaps of pairs are counted. Each makes a row for
+#: every pair.
 PARTS = 4
 
 
