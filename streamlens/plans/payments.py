@@ -15,14 +15,14 @@ from streamlens.tables import read_table
 THRESHOLD = 100
 
 
-def parse_payments(raw: DataFrame) -> DataFrame:
-    """line_id, ingest_ts, id, money, reason (NULL when accepted).
+def parse_payments(raw: DataFrame, keep=("line_id", "ingest_ts")) -> DataFrame:
+    """``keep`` columns, id, money, reason (NULL when accepted).
 
     Fields are not trimmed, and empty ones at the end don't count: ``a,7,`` is a
     payment. Money is an optional ``-`` and ASCII digits that fit a 32-bit integer.
     """
     return parse_delimited(
-        raw, n_fields=2, keep=("line_id", "ingest_ts"), drop_empty_end=True,
+        raw, n_fields=2, keep=keep, drop_empty_end=True,
         checks=[("empty_id", lambda f: field(f, 0) != ""),
                 ("bad_money", lambda f: strict_int(field(f, 1)).isNotNull())],
         outputs={"id": lambda f: field(f, 0), "money": lambda f: strict_int(field(f, 1))})
