@@ -25,6 +25,7 @@ from streamlens.operators.ranking import top_n_per_group
 from streamlens.operators.lateness import (DROPPED, LATE, ON_TIME, SECOND,
                                            with_watermark_status)
 from streamlens.operators.sequence import HOUR_MICROS
+from streamlens.session import checkpointed
 from streamlens.tables import read_table
 
 #: Report parameters: 30 s tumbling windows, 10 s disorder, 30 s lateness.
@@ -435,3 +436,21 @@ def preview(df: DataFrame, rows: int = 20, schema: bool = True) -> DataFrame:
 def preview_parsed(spark: SparkSession, folder: str) -> DataFrame:
     """Parsed audit messages, previewed on the console."""
     return preview(read_accepted(spark, folder))
+
+
+def moderator_action_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Each moderator's actions by type, beside how many their areas would lead one
+    to expect: the share of the type there times the moderator's actions there.
+    Re-sent copies of a message count once."""
+    messages = read_table(spark, folder, "audit_log").groupBy("value").agg(
+        F.min("msg_id").alias("msg_id"), F.min("ingest_ts").alias("ingest_ts"))
+    counts = (accepted_messages(messages).where("username is not null")
+              .groupBy("username", "type", "area").agg(F.count("*").alias("n")).transform(checkpointed))
+    per_area = counts.groupBy("area").agg(F.sum("n").alias("total"))
+    shares = (counts.groupBy("area", "type").agg(F.sum("n").alias("n")).join(per_area, "area")
+              .select("area", "type", (F.col("n") / F.col("total")).alias("share")))
+    expected = (counts.groupBy("username", "area").agg(F.sum("n").alias("n")).join(shares, "area")
+                .groupBy("username", "type").agg(F.sum(F.col("n") * F.col("share")).alias("expected")))
+    actual = counts.groupBy("username", "type").agg(F.sum("n").alias("actions"))
+    return expected.join(actual, ["username", "type"], "left").select(
+        "username", "type", F.coalesce("actions", F.lit(0)).alias("actions"), "expected")

@@ -230,3 +230,9 @@ actions AS (
 )
 SELECT username, day, count(*) AS actions, CAST(median(gap) AS DOUBLE) AS median_gap, max(gap) AS longest_gap
 FROM gaps GROUP BY username, day"""
+
+MODERATOR_ACTION_MIX_SQL = AUDIT_MESSAGES_CTE + """,
+actions AS (SELECT DISTINCT value, username, type, area FROM audit_messages WHERE reason IS NULL AND username IS NOT NULL),
+shares AS (SELECT area, type, count(*) / sum(count(*)) OVER (PARTITION BY area) AS share FROM actions GROUP BY area, type)
+SELECT a.username, s.type, count(*) FILTER (WHERE a.type = s.type) AS actions, sum(s.share)::DOUBLE AS expected
+FROM actions a JOIN shares s USING (area) GROUP BY a.username, s.type"""

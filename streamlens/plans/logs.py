@@ -203,6 +203,23 @@ def area_mapping_changes(spark: SparkSession, folder: str) -> DataFrame:
             .select("snapshot_ts", "country_code", "old_area", "new_area"))
 
 
+def country_code_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """For each published snapshot, the log messages that arrived while it was in
+    effect, and those whose country code it doesn't list: the gap in enrichment."""
+    mapping = area_mapping(read_table(spark, folder, "area_snapshots"))
+    snapshots = mapping.select("snapshot_ts").distinct()
+    times = F.array(*[F.lit(r[0]) for r in snapshots.select(F.unix_micros("snapshot_ts")).collect()]).cast("array<long>")
+    in_effect = F.timestamp_micros(F.array_max(F.filter(times, lambda t: t <= F.unix_micros("ingest_ts"))))
+    codes = (parse_logs(read_table(spark, folder, "country_logs")).where("is_obj")
+             .groupBy(in_effect.alias("snapshot_ts"), F.col("country").alias("country_code")).agg(F.count("*").alias("n")))
+    unmapped = F.col("country_code").isNotNull() & F.col("area").isNull()
+    counted = codes.join(mapping, ["snapshot_ts", "country_code"], "left").groupBy("snapshot_ts").agg(
+        F.sum("n").alias("messages"), F.sum(F.when(unmapped, F.col("n"))).alias("unmapped"),
+        F.count(F.when(unmapped, 1)).alias("unmapped_codes"),
+        F.sum(F.when(F.col("country_code").isNull(), F.col("n"))).alias("no_code"))
+    return snapshots.join(counted, "snapshot_ts", "left").fillna(0)
+
+
 def country_area_current(spark: SparkSession, folder: str) -> DataFrame:
     """Every country code seen in the logs, with message count and its area in
     the newest published snapshot (a broadcast lookup)."""

@@ -97,6 +97,16 @@ SELECT coalesce(cur.snapshot_ts, prev.snapshot_ts) AS snapshot_ts,
 FROM cur FULL JOIN prev ON cur.snapshot_ts = prev.snapshot_ts AND cur.country_code = prev.country_code
 WHERE cur.area IS DISTINCT FROM prev.area"""
 
+COUNTRY_CODE_COVERAGE_SQL = LOGS_CTE + """,
+placed AS (
+  SELECT s.snapshot_ts, m.msg_id, m.country, m.country IN (SELECT country_code FROM mapping d WHERE d.snapshot_ts = s.snapshot_ts) AS listed
+  FROM snaps s LEFT JOIN msgs m ON m.ingest_ts >= s.snapshot_ts AND (s.valid_to IS NULL OR m.ingest_ts < s.valid_to)
+)
+SELECT snapshot_ts, count(msg_id) AS messages, count(*) FILTER (WHERE country IS NOT NULL AND NOT listed) AS unmapped,
+       count(DISTINCT country) FILTER (WHERE NOT listed) AS unmapped_codes,
+       count(msg_id) FILTER (WHERE country IS NULL) AS no_code
+FROM placed GROUP BY snapshot_ts"""
+
 COUNTRY_AREA_CURRENT_SQL = LOGS_CTE + """,
 codes AS (SELECT country AS country_code, count(*) AS messages FROM msgs
           WHERE country IS NOT NULL GROUP BY 1),

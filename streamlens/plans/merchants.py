@@ -10,6 +10,7 @@ for grouping and tokenizing.
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -165,6 +166,43 @@ def merchant_assignment(spark: SparkSession, folder: str) -> DataFrame:
                     "status"))
 
 
+#: Columns of the export with the name that each matcher proposes.
+MATCHERS = ("merchant_name_v1", "merchant_name_v2", "merchant_name_v4", "merchant_name_agg")
+
+
+def matcher_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each matcher names the merchant that the keywords assign. Edge
+    spaces and the case of A-Z don't matter."""
+    def plain(name):
+        return F.translate(trim_spaces(name), string.ascii_uppercase, string.ascii_lowercase)
+
+    assigned = merchant_assignment(spark, folder).where("status = 'assigned'").select("unique_transaction_id", "merchant")
+    names = distinct_transactions(read_transactions(spark, folder)).select("unique_transaction_id", *MATCHERS)
+    counts = []
+    for name in MATCHERS:
+        agrees = plain(F.col(name)) == plain(F.col("merchant"))  # null without a name
+        counts.append(F.struct(F.lit(name).alias("matcher"), F.count_if(agrees).alias("agreed"),
+                               F.count_if(~agrees).alias("disagreed"), F.count_if(agrees.isNull()).alias("missing")))
+    return assigned.join(names, "unique_transaction_id").agg(F.array(*counts).alias("rows")).select(F.inline("rows"))
+
+
+def merchant_keyword_suggestions(spark: SparkSession, folder: str, at_least: int = 5) -> DataFrame:
+    """Words for the rule file: those in ``at_least`` transactions that no keyword
+    reaches, if every transaction with the word names the same merchant (v2)."""
+    name = trim_spaces(F.col("merchant_name_v2"))
+    word = F.explode(F.array_distinct(F.split("description_unmasked", " ")))
+    unmatched = F.col("status") == "unmatched"
+    words = (distinct_transactions(read_transactions(spark, folder))
+             .join(merchant_assignment(spark, folder).select("unique_transaction_id", "status"), "unique_transaction_id")
+             .select(word.alias("keyword"), F.when(name != "", name).alias("name"), unmatched.alias("unmatched"))
+             .where("keyword <> '' and keyword not like '%,%' and keyword not like '%|%'"))
+    found = words.groupBy("keyword").agg(
+        F.min("name").alias("merchant"), F.max("name").alias("other"), F.count_if("unmatched").alias("transactions"),
+        F.count_if(F.col("unmatched") & F.col("name").isNotNull()).alias("named"))
+    return (found.where((F.col("named") >= at_least) & (F.col("merchant") == F.col("other")))
+            .select("keyword", "merchant", "transactions"))
+
+
 def merchant_substring_matches(spark: SparkSession, folder: str) -> DataFrame:
     """Every (transaction, merchant, keyword) whose keyword occurs anywhere in
     the description, case-sensitive, with no word-boundary test."""

@@ -120,3 +120,23 @@ SELECT d.id AS unique_transaction_id, CASE WHEN n = 1 THEN merchant END AS merch
        CASE WHEN n = 1 THEN 'assigned' WHEN n > 1 THEN 'ambiguous'
             WHEN d.id IN (SELECT id FROM matched) THEN 'rejected' ELSE 'unmatched' END AS status
 FROM described d LEFT JOIN best USING (id)"""
+
+MATCHER_SCORECARD_SQL = f"""
+WITH assigned AS (SELECT * FROM ({MERCHANT_ASSIGNMENT_SQL}) WHERE status = 'assigned'),
+names AS (SELECT DISTINCT unique_transaction_id, merchant_name_v1, merchant_name_v2, merchant_name_v4, merchant_name_agg FROM card_transactions),
+long AS (SELECT unnest(['merchant_name_v1', 'merchant_name_v2', 'merchant_name_v4', 'merchant_name_agg']) AS matcher, merchant,
+                unnest([merchant_name_v1, merchant_name_v2, merchant_name_v4, merchant_name_agg]) AS name
+         FROM assigned JOIN names USING (unique_transaction_id))
+SELECT matcher, count(*) FILTER (WHERE lower(trim(name, ' ')) = lower(merchant)) AS agreed,
+       count(*) FILTER (WHERE lower(trim(name, ' ')) <> lower(merchant)) AS disagreed, count(*) FILTER (WHERE name IS NULL) AS missing
+FROM long GROUP BY matcher"""
+
+MERCHANT_KEYWORD_SUGGESTIONS_SQL = f"""
+WITH status AS ({MERCHANT_ASSIGNMENT_SQL}),
+words AS (SELECT DISTINCT unique_transaction_id, nullif(trim(merchant_name_v2, ' '), '') AS name,
+                 unnest(string_split(description_unmasked, ' ')) AS keyword FROM card_transactions)
+SELECT keyword, min(name) AS merchant, count(*) FILTER (WHERE status = 'unmatched') AS transactions
+FROM words JOIN status USING (unique_transaction_id)
+WHERE keyword <> '' AND NOT contains(keyword, ',') AND NOT contains(keyword, '|')
+GROUP BY keyword
+HAVING count(DISTINCT name) = 1 AND count(name) FILTER (WHERE status = 'unmatched') >= 5"""
