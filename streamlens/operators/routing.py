@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -20,6 +20,29 @@ def branch(df: DataFrame, name: str, column: str = "routes") -> DataFrame:
     return df.filter(F.array_contains(column, name)).drop(column)
 
 
+def write_branches(df: DataFrame, column: str, path: str) -> None:
+    """Write the rows of each value of ``column`` to a folder of their own.
+
+    The column stays in the files, as a folder's name can't tell an empty value
+    from a null one; values too long for a name give their checksum instead.
+    """
+    name = F.when(F.octet_length(column) <= 64, F.col(column)).otherwise(F.sha2(column, 256))
+    df.withColumn("folder", name).hint("rebalance", "folder").write.partitionBy("folder").parquet(path)
+
+
+def read_branches(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of all folders that :func:`write_branches` wrote."""
+    return spark.read.parquet(path).drop("folder")
+
+
+def set_apart(df: DataFrame, path: str, reason: str = "reason") -> DataFrame:
+    """Write rows with a ``reason`` for their rejection to a quarantine folder and
+    the others to one of accepted rows, in one pass; returns all as written."""
+    output = F.when(F.col(reason).isNull(), "accepted").otherwise("quarantine")
+    write_branches(df.withColumn("output", output), "output", path)
+    return read_branches(df.sparkSession, path).drop("output")
+
+
 def connect(a: DataFrame, b: DataFrame, map_a: Callable[[DataFrame], DataFrame],
             map_b: Callable[[DataFrame], DataFrame], tag: str = "side") -> DataFrame:
     """Two inputs of different shapes, each mapped by its own function, as one

@@ -25,7 +25,8 @@ from streamlens.operators.ranking import top_n_per_group
 from streamlens.operators.lateness import (DROPPED, LATE, ON_TIME, SECOND,
                                            with_watermark_status)
 from streamlens.operators.sequence import HOUR_MICROS
-from streamlens.session import checkpointed
+from streamlens.operators.routing import read_branches, write_branches
+from streamlens.session import checkpointed, scratch_path
 from streamlens.tables import read_table
 
 #: Report parameters: 30 s tumbling windows, 10 s disorder, 30 s lateness.
@@ -134,10 +135,12 @@ def audit_parsed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def audit_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    """Messages the report cannot use, with the first reason each fails."""
-    return (parse_messages(read_table(spark, folder, "audit_log"))
-            .filter(F.col("reason").isNotNull())
-            .select("msg_id", "reason", "value"))
+    """Messages the report cannot use, with the first reason each fails, as
+    written to the quarantine table."""
+    path = scratch_path(spark, "audit-quarantine")
+    (parse_messages(read_table(spark, folder, "audit_log")).filter(F.col("reason").isNotNull())
+     .select("msg_id", "reason", "value").write.parquet(path))
+    return spark.read.parquet(path)
 
 
 def audit_watermarks(spark: SparkSession, folder: str) -> DataFrame:
@@ -214,7 +217,7 @@ def audit_daily_grid(spark: SparkSession, folder: str) -> DataFrame:
     counts = a.groupBy("day", "type", "area").agg(F.count(F.lit(1)).alias("count"))
     dims = counts.agg(F.collect_set("day").alias("days"), F.collect_set("type").alias("types"),
                       F.collect_set("area").alias("areas"))
-    grid = (dims.select(F.explode("days").alias("day"), "types", "areas")
+    grid = (dims.select(F.explode("days").alias("day"), "types", "areas").repartition("day")
             .select("day", F.explode("types").alias("type"), "areas")
             .select("day", "type", F.explode("areas").alias("area")))
     return (grid.join(counts, ["day", "type", "area"], "left")
@@ -244,8 +247,10 @@ def audit_from_timestamp(spark: SparkSession, folder: str,
 
 
 def audit_route_by_area(spark: SparkSession, folder: str) -> DataFrame:
-    """One branch per area, verbatim; write with ``partitionBy('branch')``."""
-    return read_accepted(spark, folder).select("msg_id", F.col("area").alias("branch"))
+    """Accepted messages written to one output for each area, verbatim."""
+    path = scratch_path(spark, "audit-by-area")
+    write_branches(read_accepted(spark, folder).select("msg_id", F.col("area").alias("branch")), "branch", path)
+    return read_branches(spark, path)
 
 
 def audit_total_per_window(spark: SparkSession, folder: str) -> DataFrame:

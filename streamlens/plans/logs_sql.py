@@ -151,6 +151,21 @@ SELECT dt, count(*) AS lines, count(DISTINCT device) AS devices FROM adated GROU
 ARCHIVE_COMPACTION_SQL = ARCHIVE_CTE + """
 SELECT dt, count(*) AS lines, sum(strlen(line))::BIGINT AS bytes FROM adated GROUP BY dt"""
 
+#: A path is a JSON pointer, which DuckDB reads too.
+ARCHIVE_FIELD_CATALOG_SQL = ARCHIVE_CTE + """
+SELECT path, json_type, count(*) AS lines, min(nullif(dt, '00000000')) AS first_dt, max(nullif(dt, '00000000')) AS last_dt
+FROM (WITH RECURSIVE nodes AS (
+        SELECT line_id, dt, '' AS path, CAST(line AS JSON) AS node FROM adated
+        WHERE CASE WHEN json_valid(line) THEN json_type(line) = 'OBJECT' END
+        UNION ALL
+        SELECT line_id, dt, path || '/' || key, json_extract(node, '/' || key)
+        FROM (SELECT line_id, dt, path, node, replace(replace(unnest(json_keys(node)), '~', '~0'), '/', '~1') AS key
+              FROM nodes WHERE json_type(node) = 'OBJECT'))
+      SELECT dt, path, CASE WHEN json_type(node) IN ('UBIGINT', 'BIGINT', 'HUGEINT', 'DOUBLE') THEN 'number'
+                            WHEN json_type(node) = 'VARCHAR' THEN 'string' ELSE lower(json_type(node)) END AS json_type
+      FROM nodes WHERE path <> '')
+GROUP BY path, json_type"""
+
 ARCHIVE_DOCUMENTS_SQL = """
 SELECT CAST(line_id AS VARCHAR) AS doc_id, json_object('data', line)::VARCHAR AS source
 FROM archive_lines WHERE line <> ''"""

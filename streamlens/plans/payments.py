@@ -9,6 +9,8 @@ from streamlens.functions.numbers import strict_int
 from streamlens.functions.times import utc_date
 from streamlens.operators.ranking import top_n, top_n_per_group
 from streamlens.operators.records import field, parse_delimited
+from streamlens.operators.routing import set_apart
+from streamlens.session import scratch_path
 from streamlens.tables import read_table
 
 #: Payments strictly above this amount are kept by the threshold job.
@@ -35,13 +37,14 @@ def read_payments(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def payment_parse(spark: SparkSession, folder: str) -> DataFrame:
-    """Every payment line, typed, with the reason it was rejected if it was."""
-    return parse_payments(read_table(spark, folder, "payment_lines"))
+    """Every payment line, typed, with the reason it was rejected if it was.
+    Rejected lines are written to an output of their own."""
+    return set_apart(parse_payments(read_table(spark, folder, "payment_lines")), scratch_path(spark, "payments"))
 
 
 def payment_rejects_by_reason(spark: SparkSession, folder: str) -> DataFrame:
     """Rejected payment lines per UTC day and reason."""
-    rejected = payment_parse(spark, folder).filter(F.col("reason").isNotNull())
+    rejected = parse_payments(read_table(spark, folder, "payment_lines")).filter(F.col("reason").isNotNull())
     return rejected.groupBy(utc_date(F.col("ingest_ts")).alias("day"), "reason").agg(F.count("*").alias("lines"))
 
 

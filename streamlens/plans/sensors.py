@@ -10,7 +10,9 @@ from streamlens.functions.numbers import strict_int
 from streamlens.functions.times import format_utc
 from streamlens.operators.folds import even_odd_fold
 from streamlens.operators.records import field, parse_delimited
+from streamlens.operators.routing import set_apart
 from streamlens.operators.sequence import arrival_scan
+from streamlens.session import scratch_path
 from streamlens.tables import read_table
 
 ARRIVAL = ("ingest_ts", "line_id")
@@ -42,8 +44,9 @@ def numbered_readings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sensor_parse(spark: SparkSession, folder: str) -> DataFrame:
-    """Every sensor line, typed, with the reason it was rejected if it was."""
-    return parse_sensors(read_table(spark, folder, "sensor_lines"))
+    """Every sensor line, typed, with the reason it was rejected if it was.
+    Rejected lines are written to an output of their own."""
+    return set_apart(parse_sensors(read_table(spark, folder, "sensor_lines")), scratch_path(spark, "sensors"))
 
 
 def sensor_totals(spark: SparkSession, folder: str) -> DataFrame:
