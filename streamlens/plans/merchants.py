@@ -354,23 +354,21 @@ def side_file_map(spark: SparkSession, folder: str) -> DataFrame:
     a per-partition map over the transactions.
 
     The rules (a small dimension) are written once as a pipe file and added
-    with ``SparkContext.addFile``; each partition loads them once and marks
-    which transactions name a merchant that has a rule and how many keywords
-    it has.
+    with ``SparkContext.addFile``, which takes no local folders on a cluster;
+    each partition loads them once and marks which transactions name a merchant
+    that has a rule and how many keywords it has.
     """
     import pandas as pd
     from pyspark import SparkFiles
 
     path = scratch_path(spark, "side_rules")
     write_pipe_csv(keywords_of(read_rules(spark, folder)), path)
-    spark.sparkContext.addFile(path, recursive=True)
-    name = os.path.basename(path)
+    (file,) = spark.read.text(path).inputFiles()
+    spark.sparkContext.addFile(file)
+    name = os.path.basename(file)
 
     def tag(batches):
-        local = SparkFiles.get(name)
-        parts = [os.path.join(local, f) for f in os.listdir(local) if f.endswith(".csv")]
-        rules = pd.concat([pd.read_csv(p, sep="|", dtype=str, keep_default_na=False)
-                           for p in parts])
+        rules = pd.read_csv(SparkFiles.get(name), sep="|", dtype=str, keep_default_na=False)
         n_keywords = rules.groupby("merchant")["keyword"].nunique()
         for pdf in batches:
             counts = pdf["merchant_name_v4"].map(n_keywords)

@@ -65,3 +65,11 @@ def test_description_counts_from_pipe_export(spark, sf001, tmp_path):
     def norm(df):
         return sorted((tuple(v if v != "" else None for v in r) for r in df.collect()), key=repr)
     assert norm(back) == norm(want)
+
+
+def test_side_file_is_no_folder(spark, sf001, monkeypatch):
+    context, added = spark.sparkContext, []
+    add = context.addFile
+    monkeypatch.setattr(context, "addFile", lambda path, recursive=False: (added.append((path, recursive)), add(path, recursive)))
+    assert merchants.side_file_map(spark, sf001).where("has_rule").count() > 0
+    assert [(path.endswith(".csv"), recursive) for path, recursive in added] == [(True, False)]
