@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamlens.functions.times import format_utc
+from streamlens.operators.barrier import evaluate_once
 from streamlens.plans.audit import accepted_messages
 from streamlens.plans.corpus import whitespace_tokens
 from streamlens.plans.payments import parse_payments
@@ -23,15 +24,37 @@ CSV_OPTIONS = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "fals
 #: Watermark delays on arrival time (the arrival-time streams are close to
 #: ordered; these only bound the state kept for open windows).
 ARRIVAL_DELAY = "1 minute"
+#: Seconds for which the word count keeps a word's arrivals together.
+WORD_SPAN = 600
 
 
 def windowed_word_count_stream(lines: DataFrame) -> DataFrame:
-    """Word counts over 5 s windows sliding every second, on arrival time."""
+    """Word counts over 5 s windows sliding every second, on arrival time.
+
+    The state has a row for each word and span of :data:`WORD_SPAN` seconds, not
+    for each of its many windows: the seconds at which the word arrived. A new
+    occurrence gives all windows anew that start in the span and hold the word.
+    """
     words = (lines.withWatermark("ingest_ts", ARRIVAL_DELAY)
              .select("ingest_ts", F.explode(whitespace_tokens(F.col("line"))).alias("word")))
-    counts = words.groupBy(F.window("ingest_ts", "5 seconds", "1 second").alias("w"), "word").count()
-    return counts.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                         "word", "count")
+    # The last windows of a span reach 4 seconds into the next one.
+    span = F.window("ingest_ts", f"{WORD_SPAN + 4} seconds", f"{WORD_SPAN} seconds")
+    second = F.unix_seconds("ingest_ts") - F.unix_seconds("span.start")
+    seen = (words.select(span.alias("span"), "word", "ingest_ts").select("span", "word", second.cast("int").alias("second"))
+            .groupBy("span", "word").agg(F.collect_list("second").alias("seconds")))
+    inside = F.flatten(F.transform("seconds", lambda s: F.sequence(F.greatest(s - 4, F.lit(0)), F.least(s, F.lit(WORD_SPAN - 1)))))
+    starts = evaluate_once(seen.select("span", "word", F.sort_array(inside).alias("starts")), ("span", "word"))
+    # Equal starts are neighbours: a window's count is the distance to the next other start.
+    size, start = F.size("starts"), F.get("starts", F.col("at"))
+    firsts = F.filter(F.sequence(F.lit(0), size - 1), lambda i: ~F.get("starts", i).eqNullSafe(F.get("starts", i - 1)))
+    bounds = evaluate_once(starts.select("span", "word", "starts", F.concat(firsts, F.array(size)).alias("bounds")),
+                           ("span", "word", "starts"))
+    last = F.size("bounds") - 1
+    windows = bounds.select("span", "word", "starts", F.inline(F.arrays_zip(
+        F.slice("bounds", 1, last).alias("at"), F.slice("bounds", 2, last).alias("end"))).alias("at", "end"))
+    window_start = F.timestamp_seconds(F.unix_seconds("span.start") + start)
+    return windows.select(window_start.alias("window_start"), (window_start + F.expr("interval 5 seconds")).alias("window_end"),
+                          "word", (F.col("end") - F.col("at")).cast("long").alias("count"))
 
 
 def spend_by_window_stream(raw_lines: DataFrame) -> DataFrame:

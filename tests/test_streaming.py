@@ -203,3 +203,25 @@ def test_spend_windows_append_finished_windows_and_quarantine(spark, sf001):
     assert joined.filter(~F.col("total").eqNullSafe(F.col("batch_total"))).count() == 0
     rejected = payments.payment_parse(spark, sf001).filter(F.col("reason").isNotNull()).count()
     assert spark.read.parquet(bad).count() == rejected
+
+
+def test_word_count_keeps_a_row_for_a_word_not_for_its_windows(spark):
+    import datetime as dt
+    from streamlens.streaming.io import read_upserted, run_available
+    from streamlens.streaming.jobs import windowed_word_count_stream
+    start = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
+    drops, out, ckpt = (scratch_path(spark, n) for n in ("span-drops", "span-out", "span-ckpt"))
+    seconds = [100, 100, 102, 300, 599]
+    lines = spark.createDataFrame([(start + dt.timedelta(seconds=s), "a") for s in seconds], "ingest_ts timestamp, line string")
+    lines.coalesce(1).write.parquet(drops)
+    query = run_available(windowed_word_count_stream(folder_stream(spark, drops, lines.schema)), out, ckpt, output_mode="update")
+    assert max(o["numRowsTotal"] for p in query.recentProgress for o in p["stateOperators"]) == 1
+    # Windows reach over the end of the span of 600 seconds.
+    lines = spark.createDataFrame([(start + dt.timedelta(seconds=s), "a") for s in (600, 603, 604)], lines.schema)
+    lines.coalesce(1).write.mode("append").parquet(drops)
+    run_available(windowed_word_count_stream(folder_stream(spark, drops, lines.schema)), out, ckpt, output_mode="update")
+    found = {(r.window_start.replace(tzinfo=None) - dt.datetime(2024, 3, 1)).total_seconds(): r["count"]
+             for r in read_upserted(spark, out, ["window_start", "word"]).collect()}
+    seconds += [600, 603, 604]
+    expected = {s: sum(s <= t < s + 5 for t in seconds) for s in range(90, 610)}
+    assert found == {s: n for s, n in expected.items() if n}
