@@ -98,7 +98,9 @@ def exact_report_batch(state: str, on_late: Callable[[DataFrame], None] | None =
     """
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        parsed = parse_messages(batch).persist()
+        # A rejected message is kept whole, of others only what the report counts.
+        parsed = parse_messages(batch).select("msg_id", "ingest_ts", "event_ts", "type", "area", "reason",
+                                              F.when(F.col("reason").isNotNull(), F.col("value")).alias("value")).persist()
         try:
             mark = previous_mark(spark, state, batch_id)
             accepted = (parsed.filter(F.col("reason").isNull())

@@ -93,3 +93,14 @@ def test_the_next_snapshot_with_a_code_repairs_its_records(spark):
     found = {r.msg_id: (r.area, r.snapshot_ts.day) for r in logs.backfilled(records, mapping).collect()}
     assert found == {0: ("A", 2), 1: ("B", 9), 2: ("B", 9), 4: ("C", 9), 5: ("D", 12)}
     assert logs.backfilled(records, mapping.where("false")).count() == 0
+
+
+def test_the_report_keeps_no_text_of_accepted_messages(spark, monkeypatch):
+    batch, kept = messages(spark, [(0, 1, "a"), (1, 2, None)]), []
+    persist = type(batch).persist
+    monkeypatch.setattr(type(batch), "persist", lambda df, *level: (kept.append(df), persist(df, *level))[1])
+    state = scratch_path(spark, "kept")
+    report.exact_report_batch(state)(batch, 0)
+    texts = {r.msg_id: r.value for df in kept if "value" in df.columns for r in df.collect()}
+    assert texts[0] is None and '"type": null' in texts[1]
+    assert [(r.msg_id, r.value) for r in report.read_rejects(spark, state).collect()] == [(1, texts[1])]
