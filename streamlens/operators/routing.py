@@ -20,14 +20,25 @@ def branch(df: DataFrame, name: str, column: str = "routes") -> DataFrame:
     return df.filter(F.array_contains(column, name)).drop(column)
 
 
+#: Rows that a task sorts by branch and writes.
+ROWS_PER_TASK = 1_000_000
+
+
 def write_branches(df: DataFrame, column: str, path: str) -> None:
-    """Write the rows of each value of ``column`` to a folder of their own.
+    """Write the rows of each value of ``column`` to a folder of their own. A large
+    branch is written by several tasks.
 
     The column stays in the files, as a folder's name can't tell an empty value
     from a null one; values too long for a name give their checksum instead.
     """
     name = F.when(F.octet_length(column) <= 64, F.col(column)).otherwise(F.sha2(column, 256))
-    df.withColumn("folder", name).hint("rebalance", "folder").write.partitionBy("folder").parquet(path)
+    named = df.withColumn("folder", name).persist()
+    try:
+        tasks = named.count() // ROWS_PER_TASK + 1
+        (named.withColumn("_spread", F.monotonically_increasing_id()).repartitionByRange(tasks, "folder", "_spread")
+         .drop("_spread").write.partitionBy("folder").parquet(path))
+    finally:
+        named.unpersist()
 
 
 def read_branches(spark: SparkSession, path: str) -> DataFrame:

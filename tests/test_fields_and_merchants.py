@@ -72,3 +72,11 @@ def test_rejected_rows_are_set_apart(spark, tmp_path):
     path = str(tmp_path / "out")
     assert sorted(map(tuple, set_apart(spark.createDataFrame(rows, "id int, reason string"), path).collect())) == rows
     assert [r.id for r in spark.read.parquet(f"{path}/folder=quarantine").collect()] == [2]
+
+
+def test_a_large_branch_is_written_by_several_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("streamlens.operators.routing.ROWS_PER_TASK", 10)
+    rows = spark.range(0, 100, 1, 2).select("id", F.lit("A").alias("branch"))
+    write_branches(rows, "branch", str(tmp_path / "out"))
+    assert len(glob.glob(str(tmp_path / "out" / "folder=A" / "*.parquet"))) > 5
+    assert sorted(r.id for r in read_branches(spark, str(tmp_path / "out")).collect()) == list(range(100))
