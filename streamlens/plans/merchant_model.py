@@ -31,8 +31,7 @@ def name_parts(text: Column) -> Column:
     words = F.split(letters, " ")
     pairs = F.zip_with(words, F.slice(words, 2, F.size(words)), lambda a, b: F.concat_ws(" ", a, b))
     padded = F.concat(F.lit(" "), letters, F.lit(" "))
-    starts = F.sequence(F.lit(1), F.greatest(F.length(padded) - 2, F.lit(1)))
-    triples = F.transform(starts, lambda i: F.substring(padded, i, F.lit(3)))
+    triples = F.regexp_extract_all(padded, F.lit("(?=(.{3}|^  $))"), F.lit(1))  # at every position; "  " without letters
     return F.array_distinct(F.concat(words, pairs, triples))
 
 
@@ -48,14 +47,19 @@ def predict_merchants(known: DataFrame, unknown: DataFrame) -> DataFrame:
         return unknown.where("false").select("unique_transaction_id", F.lit("").alias("merchant"),
                                              F.lit(0.0).alias("confidence"))
     names = StringIndexer(inputCol="merchant", outputCol="label", stringOrderType="alphabetAsc").fit(known)
-    model = Pipeline(stages=[
-        HashingTF(inputCol="parts", outputCol="present", numFeatures=FEATURES, binary=True),
-        IDF(inputCol="present", outputCol="features"),
-        NaiveBayes(modelType="complement", smoothing=0.1),
-        IndexToString(inputCol="prediction", outputCol="merchant", labels=names.labels),
-    ]).fit(names.transform(known))
-    return model.transform(unknown).select("unique_transaction_id", "merchant",
-                                           F.array_max(vector_to_array("probability")).alias("confidence"))
+    hashed = HashingTF(inputCol="parts", outputCol="present", numFeatures=FEATURES, binary=True)
+    # Learning reads the descriptions more than once; their parts are found once.
+    examples = hashed.transform(names.transform(known)).select("label", "present").persist()
+    try:
+        model = Pipeline(stages=[
+            IDF(inputCol="present", outputCol="features"),
+            NaiveBayes(modelType="complement", smoothing=0.1),
+            IndexToString(inputCol="prediction", outputCol="merchant", labels=names.labels),
+        ]).fit(examples)
+    finally:
+        examples.unpersist()
+    return model.transform(hashed.transform(unknown)).select("unique_transaction_id", "merchant",
+                                                             F.array_max(vector_to_array("probability")).alias("confidence"))
 
 
 def merchant_prediction(spark: SparkSession, folder: str) -> DataFrame:

@@ -80,3 +80,18 @@ def test_a_large_branch_is_written_by_several_tasks(spark, tmp_path, monkeypatch
     write_branches(rows, "branch", str(tmp_path / "out"))
     assert len(glob.glob(str(tmp_path / "out" / "folder=A" / "*.parquet"))) > 5
     assert sorted(r.id for r in read_branches(spark, str(tmp_path / "out")).collect()) == list(range(100))
+
+
+def test_descriptions_are_taken_apart_once_to_learn(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def description(name):
+        read.add(1)
+        return f"POS {name}"
+
+    known = spark.createDataFrame([("ACME",), ("RIVER",), ("HILL",)], "merchant string").withColumn(
+        "description_unmasked", description("merchant"))
+    unknown = spark.createDataFrame([("1", "RIVER 7")], "unique_transaction_id string, description_unmasked string")
+    assert [r.merchant for r in predict_merchants(known, unknown).collect()] == ["RIVER"]
+    assert read.value == 3
