@@ -23,6 +23,7 @@ Dropped rows are folded back later by :func:`repair_report`.
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -38,13 +39,14 @@ from streamlens.streaming.io import table_stream
 KEY = ["window_start", "type", "area"]
 TOTALS = ("window_start timestamp, window_end timestamp, type string, area string, count long, latest timestamp, "
           "day date, batch_id long")
+MARK = "max_us long"
 LATE = "msg_id long, event_ms long, type string, area string, line string, batch_id long"
 
 
 def previous_mark(spark: SparkSession, state: str, batch_id: int) -> int | None:
     """The high-water mark that the previous batch wrote; batch ids have no gaps."""
     path = f"{state}/mark/batch_id={batch_id - 1}"
-    return spark.read.parquet(path).first()[0] if path_exists(spark, path) else None
+    return spark.read.schema(MARK).parquet(path).first()[0] if path_exists(spark, path) else None
 
 
 def all_totals(spark: SparkSession, state: str) -> DataFrame:
@@ -59,23 +61,28 @@ def newest(totals: DataFrame) -> DataFrame:
     return totals.withColumn("_age", F.row_number().over(last)).where("_age = 1").drop("_age")
 
 
-def add_to_totals(counted: DataFrame, state: str, batch_id: int) -> None:
-    """Write the new totals of the windows that a batch has counted rows for."""
-    spark = counted.sparkSession
-    gained = (counted.groupBy("window_start", "window_end", "type", "area")
-              .agg(F.count("*").alias("gained"), F.max("event_ts").alias("gained_latest"))
-              .withColumn("day", utc_date(F.col("window_start")))).persist()
-    try:
-        days = [r.day for r in gained.select("day").distinct().collect()]  # a few, as late rows are rare
-        earlier = newest(all_totals(spark, state).where(F.col("day").isin(days) & (F.col("batch_id") < batch_id))
-                         ).select(*KEY, "count", "latest")
-        (gained.join(earlier, KEY, "left")
-         .select("window_start", "window_end", "type", "area", (F.col("gained") + F.coalesce("count", F.lit(0))).alias("count"),
-                 F.greatest("gained_latest", "latest").alias("latest"), "day", F.lit(batch_id).cast("long").alias("batch_id"))
-         .repartition("day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("day", "batch_id").parquet(f"{state}/totals"))
-    finally:
-        gained.unpersist()
+def totals_in(spark: SparkSession, state: str, folders: list[str]) -> DataFrame:
+    """The totals in these folders, as far as they exist. No other folder is listed."""
+    root = f"{state}/totals"
+    found = [path for path in (f"{root}/{folder}" for folder in folders) if path_exists(spark, path)]
+    return (spark.read.schema(TOTALS).option("basePath", root).parquet(*found) if found
+            else spark.createDataFrame([], TOTALS))
+
+
+def add_to_totals(counted: DataFrame, state: str, batch_id: int, days: list[date]) -> None:
+    """Write the new totals of the windows that a batch has counted rows for. ``days``
+    are those of the windows: a few, as late rows are rare."""
+    window = ["window_start", "window_end", "type", "area"]
+    earlier = totals_in(counted.sparkSession, state, [f"day={day}" for day in days]).where(F.col("batch_id") < batch_id)
+    # A window's total only grows, so its largest is the newest.
+    (counted.select(*window, F.lit(1).alias("gained"), F.lit(0).cast("long").alias("count"), F.col("event_ts").alias("latest"))
+     .unionByName(earlier.select(*window, F.lit(0).alias("gained"), "count", "latest"))
+     .groupBy(*window).agg(F.sum("gained").alias("gained"), F.max("count").alias("before"), F.max("latest").alias("latest"))
+     .where("gained > 0")
+     .select(*window, (F.col("gained") + F.col("before")).alias("count"), "latest",
+             utc_date(F.col("window_start")).alias("day"), F.lit(batch_id).cast("long").alias("batch_id"))
+     .repartition("day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("day", "batch_id").parquet(f"{state}/totals"))
 
 
 def report_rows(totals: DataFrame, *more: str) -> DataFrame:
@@ -98,34 +105,40 @@ def exact_report_batch(state: str, on_late: Callable[[DataFrame], None] | None =
     """
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        # A rejected message is kept whole, of others only what the report counts.
-        parsed = parse_messages(batch).select("msg_id", "ingest_ts", "event_ts", "type", "area", "reason",
-                                              F.when(F.col("reason").isNotNull(), F.col("value")).alias("value")).persist()
+        mark = previous_mark(spark, state, batch_id)
+        rejected = F.col("reason").isNotNull()
+        # Rejected messages go along without an event time, which moves no watermark, so
+        # that all are parsed once. They are kept whole, of others only what the report counts.
+        messages = parse_messages(batch).select(
+            "msg_id", F.when(rejected, F.coalesce("ingest_ts", F.timestamp_seconds(F.lit(0)))).otherwise(F.col("ingest_ts")).alias("ingest_ts"),
+            F.when(~rejected, F.col("event_ts")).alias("event_ts"), "type", "area", "reason",
+            F.when(rejected, F.col("value")).alias("value"))
+        statuses = with_watermark_status(
+            messages, event="event_ts", order=ARRIVAL, window_micros=REPORT_WINDOW,
+            disorder_micros=REPORT_DISORDER, lateness_micros=REPORT_LATENESS,
+            carried_max_micros=mark).drop("ingest_ts", "watermark").persist()
         try:
-            mark = previous_mark(spark, state, batch_id)
-            accepted = (parsed.filter(F.col("reason").isNull())
-                        .select("msg_id", "ingest_ts", "event_ts", "type", "area"))
-            statuses = with_watermark_status(
-                accepted, event="event_ts", order=ARRIVAL, window_micros=REPORT_WINDOW,
-                disorder_micros=REPORT_DISORDER, lateness_micros=REPORT_LATENESS,
-                carried_max_micros=mark).persist()
-            add_to_totals(statuses.filter(F.col("status") != DROPPED), state, batch_id)
-            (late_rows_from_statuses(statuses)
+            accepted = statuses.filter(~rejected)
+            counted = F.col("status") != DROPPED
+            batch_max, days = accepted.agg(
+                F.max(F.unix_micros("event_ts")),
+                F.collect_set(F.when(counted, utc_date(F.col("window_start"))))).first()
+            if days:
+                add_to_totals(accepted.filter(counted), state, batch_id, days)
+            (late_rows_from_statuses(accepted)
              .write.mode("overwrite").parquet(f"{state}/late/batch_id={batch_id}"))
-            (parsed.filter(F.col("reason").isNotNull()).select("msg_id", "reason", "value")
+            (statuses.filter(rejected).select("msg_id", "reason", "value")
              .write.mode("overwrite").parquet(f"{state}/rejects/batch_id={batch_id}"))
-            batch_max = statuses.agg(F.max(F.unix_micros("event_ts"))).first()[0]
-            new_mark = max([m for m in (mark, batch_max) if m is not None], default=None)
-            (spark.createDataFrame([(new_mark,)], "max_us long")
-             .write.mode("overwrite").parquet(f"{state}/mark/batch_id={batch_id}"))
-            statuses.unpersist()
-            if on_late is not None:
-                on_late(spark.read.parquet(f"{state}/late/batch_id={batch_id}"))
-            if on_documents is not None:
-                changed = all_totals(spark, state).where(F.col("batch_id") == batch_id)
-                on_documents(documents_from_report(report_rows(changed)))
         finally:
-            parsed.unpersist()
+            statuses.unpersist()
+        new_mark = max([m for m in (mark, batch_max) if m is not None], default=None)
+        (spark.range(0, 1, 1, 1).select(F.lit(new_mark).cast("long").alias("max_us"))
+         .write.mode("overwrite").parquet(f"{state}/mark/batch_id={batch_id}"))
+        if on_late is not None:
+            on_late(spark.read.schema(LATE).parquet(f"{state}/late/batch_id={batch_id}").drop("batch_id"))
+        if on_documents is not None:
+            changed = totals_in(spark, state, [f"day={day}/batch_id={batch_id}" for day in days])
+            on_documents(documents_from_report(report_rows(changed)))
     return run
 
 

@@ -42,6 +42,23 @@ def messages(spark, rows):
         "msg_id long, ingest_ts timestamp, value string")
 
 
+def test_a_batch_of_the_report_takes_few_jobs(spark):
+    state = scratch_path(spark, "few-jobs")
+    run = report.exact_report_batch(state, on_late=lambda rows: rows.write.mode("append").parquet(f"{state}/topic"),
+                                    on_documents=lambda rows: rows.write.mode("append").parquet(f"{state}/documents"))
+    run(messages(spark, [(0, 1, "a"), (1, 90, "a"), (2, 2, "a")]), 0)
+    second = messages(spark, [(3, 91, "a"), (4, 3, "a"), (5, 200, None)])
+    spark.sparkContext.setJobGroup("second-batch", "a small batch")
+    try:
+        run(second, 1)
+        jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("second-batch")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < len(jobs) <= 16
+    assert [r.msg_id for r in spark.read.parquet(f"{state}/topic").orderBy("msg_id").collect()] == [2, 4]
+    assert [(r.msg_id, r.reason) for r in report.read_rejects(spark, state).collect()] == [(5, "null_type")]
+
+
 def test_totals_and_repairs_can_run_again(spark):
     state = scratch_path(spark, "totals")
     documents = {}
