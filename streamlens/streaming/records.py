@@ -16,6 +16,8 @@ from streamlens.session import path_exists
 
 FIELDS = "type string, score double, level string, area string, dt string"
 STORED = f"record_key string, {FIELDS}, batch_id long"
+#: Records that a task sorts by key to find their copies.
+RECORDS_PER_TASK = 500_000
 
 
 def stored_records(spark: SparkSession, path: str) -> DataFrame:
@@ -25,6 +27,15 @@ def stored_records(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(STORED).parquet(path)
 
 
+def by_key(records: DataFrame) -> DataFrame:
+    """The records with all copies of a key in one partition. A large batch gets more
+    partitions than are usual, so that none holds many more than :data:`RECORDS_PER_TASK`."""
+    partitions = records.count() // RECORDS_PER_TASK + 1
+    if partitions > int(records.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        return records.repartition(partitions, "key")
+    return records.repartition("key")
+
+
 def store_batch(path: str):
     """``foreachBatch`` function that stores the new records among ``key, value``.
 
@@ -35,7 +46,7 @@ def store_batch(path: str):
         spark = batch.sparkSession
         earlier = stored_records(spark, path).where(F.col("batch_id") != batch_id).select(F.col("record_key").alias("key"))
         value = F.from_json("value", FIELDS)
-        new = (batch.where("key is not null").dropDuplicates(["key"]).join(earlier, "key", "left_anti")
+        new = (by_key(batch.where("key is not null")).dropDuplicates(["key"]).join(earlier, "key", "left_anti")
                .select(F.col("key").alias("record_key"), value.alias("value")).select("record_key", "value.*"))
         folder = F.coalesce(F.concat(F.substring("type", 1, 40), F.lit("-"), F.hex(F.crc32("type"))), F.lit("none"))
         (new.withColumn("type_folder", folder).write.mode("overwrite").partitionBy("type_folder")

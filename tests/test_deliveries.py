@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from streamlens.plans import logs
 from streamlens.session import scratch_path
-from streamlens.streaming import report
+from streamlens.streaming import records, report
 from streamlens.streaming.charges import run_merchant_spend
 from streamlens.streaming.io import folder_stream
 from streamlens.streaming.records import read_records, run_record_store, store_batch
@@ -22,8 +22,8 @@ def test_a_record_is_stored_once_however_late_its_copy(spark):
     root = scratch_path(spark, "record-runs")
     runs = [[("1:0", "01"), ("1:0", "01"), ("1:1", "1"), ("2:0", None), ("2:1", "")], [("3:0", "É"), ("1:1", "1")],
             [("1:0", "01"), ("4:0", "é"), ("3:0", "É"), (None, "x")]]
-    for records in runs:
-        rows = spark.createDataFrame([(k, record(t)) for k, t in records], "key string, value string")
+    for run in runs:
+        rows = spark.createDataFrame([(k, record(t)) for k, t in run], "key string, value string")
         rows.write.mode("append").parquet(f"{root}/topic")
         run_record_store(folder_stream(spark, f"{root}/topic", rows.schema), f"{root}/store", f"{root}/checkpoint")
     expected = {("1:0", "01"), ("1:1", "1"), ("2:0", None), ("2:1", ""), ("3:0", "É"), ("4:0", "é")}
@@ -33,6 +33,16 @@ def test_a_record_is_stored_once_however_late_its_copy(spark):
     assert {(r.score, r.level, r.area, r.dt) for r in found} == {(0.5, None, "A", "")}
 
 
+def test_large_batches_of_records_get_more_partitions(spark, monkeypatch):
+    monkeypatch.setattr(records, "RECORDS_PER_TASK", 50)
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rows = spark.range(100 * usual).selectExpr(f"cast(id % {50 * usual} as string) key", "cast(id as string) value")
+    assert records.by_key(rows).rdd.getNumPartitions() == 2 * usual + 1
+    path = scratch_path(spark, "large-batch")
+    store_batch(path)(rows, 0)
+    assert read_records(spark, path).select("record_key").distinct().count() == read_records(spark, path).count() == 50 * usual
+
+
 def messages(spark, rows):
     """(id, event second, type) in arrival order, in 2024."""
     start = dt.datetime(2024, 3, 1, tzinfo=dt.UTC)
