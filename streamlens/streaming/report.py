@@ -10,9 +10,9 @@ runs in ``foreachBatch``:
 3. add its counted rows to the totals of their windows, and write those totals,
    the dropped rows, the rejected messages and the new high-water mark.
 
-Totals lie in folders by day and batch. A batch reads the days that it has rows
-for, and writes only the windows that it changes; the last row of a window is
-its current total. Everything is written under the batch id, so a batch that
+Totals lie in folders by day and batch, sorted by window. A batch reads those of
+the windows that still accept late rows, and writes only the windows that it
+changes; the last row of a window is its current total. Everything is written under the batch id, so a batch that
 runs again replaces itself. Arrival order must not go backwards across batches
 (deliver input in arrival order, e.g. ``maxFilesPerTrigger`` over files written
 in order, or one topic partition).
@@ -23,9 +23,9 @@ Dropped rows are folded back later by :func:`repair_report`.
 from __future__ import annotations
 
 from collections.abc import Callable
-from datetime import date
+from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streamlens.functions.times import floor_micros, format_utc, utc_date
@@ -69,20 +69,39 @@ def totals_in(spark: SparkSession, state: str, folders: list[str]) -> DataFrame:
             else spark.createDataFrame([], TOTALS))
 
 
-def add_to_totals(counted: DataFrame, state: str, batch_id: int, days: list[date]) -> None:
-    """Write the new totals of the windows that a batch has counted rows for. ``days``
-    are those of the windows: a few, as late rows are rare."""
+def open_totals(spark: SparkSession, state: str, mark: int | None) -> DataFrame:
+    """The totals of windows that can still gain rows once ``mark`` was seen: the
+    watermark has not passed them by the allowed lateness, and none is newer."""
+    if mark is None:
+        return totals_in(spark, state, [])
+    closed = mark - REPORT_DISORDER - REPORT_LATENESS - REPORT_WINDOW
+    first, last = ((datetime(1970, 1, 1) + timedelta(microseconds=us)).date() for us in (closed, mark))
+    days = [f"day={first + timedelta(days=n)}" for n in range((last - first).days + 1)]
+    return totals_in(spark, state, days).where(F.col("window_start") > F.timestamp_micros(F.lit(closed)))
+
+
+def add_to_totals(counted: DataFrame, state: str, batch_id: int, mark: int | None) -> tuple[int | None, list[date]]:
+    """Write the new totals of the windows that a batch has counted rows for. Returns
+    their latest event time and their days: a few, as late rows are rare."""
     window = ["window_start", "window_end", "type", "area"]
-    earlier = totals_in(counted.sparkSession, state, [f"day={day}" for day in days]).where(F.col("batch_id") < batch_id)
+    earlier = open_totals(counted.sparkSession, state, mark).where(F.col("batch_id") < batch_id)
+    written = Observation()
+    # Parquet skips pages by their times if these are sorted and stored in this form. Small
+    # pages suit the next batch, which needs the last windows alone.
+    counted.sparkSession.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
     # A window's total only grows, so its largest is the newest.
     (counted.select(*window, F.lit(1).alias("gained"), F.lit(0).cast("long").alias("count"), F.col("event_ts").alias("latest"))
      .unionByName(earlier.select(*window, F.lit(0).alias("gained"), "count", "latest"))
      .groupBy(*window).agg(F.sum("gained").alias("gained"), F.max("count").alias("before"), F.max("latest").alias("latest"))
      .where("gained > 0")
      .select(*window, (F.col("gained") + F.col("before")).alias("count"), "latest",
-             utc_date(F.col("window_start")).alias("day"), F.lit(batch_id).cast("long").alias("batch_id"))
-     .repartition("day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             utc_date(F.col("window_start")).alias("day"))
+     .repartition("day").sortWithinPartitions("day", "window_start")
+     .observe(written, F.max(F.unix_micros("latest")).alias("latest"), F.collect_set("day").alias("days"))
+     .withColumn("batch_id", F.lit(batch_id).cast("long"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("parquet.page.row.count.limit", 1000)
      .partitionBy("day", "batch_id").parquet(f"{state}/totals"))
+    return written.get["latest"], written.get["days"]
 
 
 def report_rows(totals: DataFrame, *more: str) -> DataFrame:
@@ -119,19 +138,15 @@ def exact_report_batch(state: str, on_late: Callable[[DataFrame], None] | None =
             carried_max_micros=mark).drop("ingest_ts", "watermark").persist()
         try:
             accepted = statuses.filter(~rejected)
-            counted = F.col("status") != DROPPED
-            batch_max, days = accepted.agg(
-                F.max(F.unix_micros("event_ts")),
-                F.collect_set(F.when(counted, utc_date(F.col("window_start"))))).first()
-            if days:
-                add_to_totals(accepted.filter(counted), state, batch_id, days)
+            # Dropped rows are older than the mark, so counted ones alone can raise it.
+            latest, days = add_to_totals(accepted.filter(F.col("status") != DROPPED), state, batch_id, mark)
             (late_rows_from_statuses(accepted)
              .write.mode("overwrite").parquet(f"{state}/late/batch_id={batch_id}"))
             (statuses.filter(rejected).select("msg_id", "reason", "value")
              .write.mode("overwrite").parquet(f"{state}/rejects/batch_id={batch_id}"))
         finally:
             statuses.unpersist()
-        new_mark = max([m for m in (mark, batch_max) if m is not None], default=None)
+        new_mark = max([m for m in (mark, latest) if m is not None], default=None)
         (spark.range(0, 1, 1, 1).select(F.lit(new_mark).cast("long").alias("max_us"))
          .write.mode("overwrite").parquet(f"{state}/mark/batch_id={batch_id}"))
         if on_late is not None:

@@ -92,6 +92,22 @@ def test_totals_and_repairs_can_run_again(spark):
         assert sorted(documents.values()) == [1, 1, 2, 4]
 
 
+def test_a_batch_reads_only_totals_that_can_grow(spark):
+    state, start = scratch_path(spark, "open-windows"), 1709251200
+    run = report.exact_report_batch(state)
+    # The second batch adds a late row to a window of the day before; the third is too late for that.
+    for batch_id, rows in enumerate([[(0, 9, "a"), (1, 86380, "a"), (2, 86439, "a")], [(3, 86381, "a")],
+                                     [(4, 86440, "a"), (5, 86382, "a")], [(6, 5, None)]]):
+        run(messages(spark, rows), batch_id)
+        assert report.previous_mark(spark, state, batch_id + 1) == (start + (86439 if batch_id < 2 else 86440)) * 1_000_000
+    seconds = lambda rows: sorted((int(r.window_start.timestamp()) - start, r["count"]) for r in rows.collect())
+    assert seconds(report.read_report(spark, state)) == [(0, 1), (86370, 2), (86430, 2)]
+    before = report.open_totals(spark, state, (start + 86439) * 1_000_000)
+    assert seconds(before) == [(86370, 1), (86370, 2), (86430, 1), (86430, 2)]
+    assert "GreaterThan(window_start" in before._jdf.queryExecution().executedPlan().toString()
+    assert seconds(report.open_totals(spark, state, (start + 86440) * 1_000_000)) == [(86430, 1), (86430, 2)]
+
+
 def test_charges_count_however_late(spark):
     root = scratch_path(spark, "charges")
     names = spark.createDataFrame([("t1", "M"), ("t1", "M"), ("t2", None)],
