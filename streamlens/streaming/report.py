@@ -32,7 +32,7 @@ from streamlens.functions.times import floor_micros, format_utc, utc_date
 from streamlens.operators.lateness import DROPPED, with_watermark_status
 from streamlens.plans.audit import (ARRIVAL, REPORT_DISORDER, REPORT_LATENESS, REPORT_WINDOW,
                                     documents_from_report, late_rows_from_statuses, parse_messages)
-from streamlens.session import path_exists, scratch_path
+from streamlens.session import checkpointed, path_exists, scratch_path
 from streamlens.streaming.io import table_stream
 
 #: A row of the report stands for one window, type and area.
@@ -213,7 +213,8 @@ def repair_report(spark: SparkSession, state: str, on_documents: Callable[[DataF
     from a corrected document. So a repair can run again at any time: it upserts
     the same documents, or newer ones if more rows were late.
     """
-    corrected = corrected_windows(read_report(spark, state), read_late_rows(spark, state))
+    # Both the documents and the caller use the corrections.
+    corrected = checkpointed(corrected_windows(read_report(spark, state), read_late_rows(spark, state)))
     on_documents(documents_from_report(corrected))
     return corrected
 

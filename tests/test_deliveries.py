@@ -108,6 +108,16 @@ def test_a_batch_reads_only_totals_that_can_grow(spark):
     assert seconds(report.open_totals(spark, state, (start + 86440) * 1_000_000)) == [(86430, 1), (86430, 2)]
 
 
+def test_corrections_are_worked_out_once(spark):
+    state, plans = scratch_path(spark, "corrections"), []
+    plan = lambda rows: plans.append(rows._jdf.queryExecution().executedPlan().toString())
+    report.exact_report_batch(state)(messages(spark, [(0, 1, "a"), (1, 100, "a"), (2, 2, "a")]), 0)
+    repaired = report.repair_report(spark, state, plan)
+    plan(repaired)
+    assert len(plans) == 2 and not [p for p in plans if "Join" in p]
+    assert [(r.reported, r.late, r["count"]) for r in repaired.collect()] == [(1, 1, 2)]
+
+
 def test_charges_count_however_late(spark):
     root = scratch_path(spark, "charges")
     names = spark.createDataFrame([("t1", "M"), ("t1", "M"), ("t2", None)],
